@@ -39,6 +39,9 @@ CSV_READ_OPTIONS = {
     "header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": True,
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "emptyValue": "", "mode": "FAILFAST",
+    # Every field is quoted, so no field is ever NULL: a quoted empty field is the empty
+    # string, and the NULL marker is a value that cannot occur in text.
+    "nullValue": "\u0000",
 }
 
 
