@@ -31,6 +31,12 @@ from cadence.operators.relational import (
 
 # Arrival order of log rows: the order a file-by-file loader sees them in.
 PLAY_ORDER = ("arrived_at", "log_file", "ts", "itemInSession")
+# The remaining log columns, which break ties in that order so that serial ids repeat
+# exactly from run to run (tied rows are interchangeable, but ids should not wander).
+TIE_BREAK = (
+    "sessionId", "userId", "song", "artist", "length", "level", "firstName", "lastName", "gender",
+    "location", "userAgent", "auth", "method", "page", "registration", "status",
+)
 
 
 def _no_nan(c: str) -> Column:
@@ -205,5 +211,6 @@ def fact_upsert(log: DataFrame, songs: DataFrame, artists: DataFrame, start: int
     """Exactly one row per play; ids of the lowest exact (title, artist, duration) match or
     NULL; consecutive ids from ``start`` in load order; millisecond start time."""
     matched = lookup_first_match(filter_plays(log), songs, artists)
-    numbered = serial_id(matched, [F.col(c) for c in PLAY_ORDER], start, "_serial")
+    order = [F.col(c).asc_nulls_first() for c in (*PLAY_ORDER, *TIE_BREAK)]
+    numbered = serial_id(matched, order, start, "_serial")
     return numbered.select(*_fact_columns(F.col("_serial"), event_time_millis("ts")))

@@ -41,7 +41,7 @@ def scan_song_files(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     files = (
         spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
-        .option("wholetext", True).text(root)
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("song_file"), "value")
     )
     lines = files.select(
@@ -73,7 +73,7 @@ def scan_first_record(spark: SparkSession, root: str, schema: T.StructType = SON
     first_line = F.substring_index(F.col("value"), "\n", 1)
     return (
         spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
-        .option("wholetext", True).text(root)
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("song_file"), F.from_json(first_line, schema).alias("r"))
         .select("song_file", "r.*")
     )

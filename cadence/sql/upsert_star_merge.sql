@@ -12,7 +12,7 @@ WITH songs AS (
 ), plays AS (
   SELECT * FROM listen_log WHERE page = 'NextSong'
 )
-SELECT row_number() OVER (ORDER BY p.arrived_at, p.log_file, p.ts, p.itemInSession) AS songplay_id,
+SELECT row_number() OVER (ORDER BY p.arrived_at NULLS FIRST, p.log_file NULLS FIRST, p.ts NULLS FIRST, p.itemInSession NULLS FIRST, p.sessionId NULLS FIRST, p.userId NULLS FIRST, p.song NULLS FIRST, p.artist NULLS FIRST, p.length NULLS FIRST, p.level NULLS FIRST, p.firstName NULLS FIRST, p.lastName NULLS FIRST, p.gender NULLS FIRST, p.location NULLS FIRST, p.userAgent NULLS FIRST, p.auth NULLS FIRST, p.method NULLS FIRST, p.page NULLS FIRST, p.registration NULLS FIRST, p.status NULLS FIRST) AS songplay_id,
        make_timestamp(p.ts * 1000) AS start_time,
        CASE WHEN regexp_full_match(trim(p.userId, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(p.userId, ' ') AS INTEGER) END AS user_id,
        p.level, l.ids.song_id AS song_id, l.ids.artist_id AS artist_id, p.sessionId AS session_id,
