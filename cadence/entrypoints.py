@@ -240,7 +240,9 @@ def parquet_readback(spark: SparkSession, root: str) -> DataFrame:
     """The lake songs table written partitioned by (year, artist_id) and read back typed."""
     configure(spark)
     path = new_run_dir(spark, "songs_readback")
-    sinks.write_partitioned(star.songs_distinct(tables.song_records(spark, root)), path, ["year", "artist_id"])
+    sinks.write_partitioned(
+        star.songs_distinct(tables.song_records(spark, root)), path, ["year", "artist_id"], spread="hash"
+    )
     return spark.read.schema(jobs.LAKE_SONGS_SCHEMA).parquet(path).select(
         "song_id", "title", "artist_id", "year", "duration"
     )

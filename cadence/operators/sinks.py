@@ -22,12 +22,26 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], spread: str = "rebalance") -> None:
     """Replace a Parquet dataset partitioned into folders by ``cols``.
 
-    Rows are rebalanced on the partition columns first, so each folder gets few files,
-    and the adaptive planner splits a folder's rows over several tasks when it is large."""
-    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    ``spread`` says how rows reach the writers:
+
+    * ``"rebalance"`` (few, large folders such as a fact by month): rows are rebalanced on
+      the partition columns and the adaptive planner splits a large folder's rows over
+      several tasks, so no single task writes a whole month.
+    * ``"hash"`` (many small folders such as songs by artist): rows are hashed on the
+      partition columns into the session's shuffle partitions, so each folder is written
+      by one task as one file and the folders are spread over every task. Rebalancing here
+      would let the planner merge the small data into one task that writes every folder."""
+    if spread == "rebalance":
+        ready = df.hint("rebalance", *cols)
+    elif spread == "hash":
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ready = df.repartition(n, *cols)
+    else:
+        raise ValueError("spread must be 'rebalance' or 'hash'")
+    ready.write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 CSV_WRITE_OPTIONS = {

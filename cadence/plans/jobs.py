@@ -51,7 +51,7 @@ def run_lake(spark: SparkSession, records: DataFrame, log: DataFrame, out: str)
     The fact is matched against the songs and artists tables as written, read back with
     their declared schemas so partition values keep their types."""
     paths = LakeOutput(*(f"{out}/{t}" for t in ("songs", "artists", "users", "time", "songplays")))
-    sinks.write_partitioned(star.songs_distinct(records), paths.songs, ["year", "artist_id"])
+    sinks.write_partitioned(star.songs_distinct(records), paths.songs, ["year", "artist_id"], spread="hash")
     sinks.write_parquet(star.artists_distinct(records), paths.artists)
     sinks.write_parquet(star.users_distinct(log), paths.users)
     sinks.write_partitioned(star.time_dim(log, "millis"), paths.time, ["year", "month"])
