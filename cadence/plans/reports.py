@@ -143,54 +143,56 @@ def plays_per_user_from_plays(log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- matching rules compared
 
 
-def _rule_counts(plays: DataFrame, fanout: DataFrame, keys: list[tuple[Column, str]], keep_unmatched: bool) -> DataFrame:
-    """plays, matched plays and fact rows of a rule, from per-key catalog fan-out counts."""
-    left = plays.select(*[c.alias(name) for c, name in keys])
-    joined = left.join(fanout, [name for _, name in keys], "left")
+def _rule_counts(keys: DataFrame, fanout: DataFrame, on: list[str], keep_unmatched: bool) -> DataFrame:
+    """plays, matched plays and fact rows of a rule, from plays counted per match key and
+    catalog rows counted per match key."""
+    joined = keys.join(fanout, on, "left")
     n = F.coalesce(F.col("_fanout"), F.lit(0))
     rows = F.greatest(n, F.lit(1)) if keep_unmatched else n
     return joined.agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count(F.when(n > 0, F.lit(1))).alias("matched_plays"),
-        F.sum(rows).cast("bigint").alias("fact_rows"),
+        F.sum("_plays").cast("bigint").alias("plays"),
+        F.sum(F.when(n > 0, F.col("_plays")).otherwise(F.lit(0))).cast("bigint").alias("matched_plays"),
+        F.sum(F.col("_plays") * rows).cast("bigint").alias("fact_rows"),
     )
 
 
 def match_rate_by_rule(log: DataFrame, records: DataFrame) -> DataFrame:
     """For each song-matching rule: plays, plays given a song id, and fact rows produced.
 
-    The catalog is reduced to a count of matching rows per match key, and each play is
-    joined to that count once, so fan-out is counted without building the fan-out rows."""
+    Plays are counted once per (song, artist, length) and the catalog once per match key
+    of each rule; joining the two counts gives every figure without building the fan-out
+    rows, and the plays are read and shuffled once for all four rules."""
     from cadence.operators.relational import song_lookup
     from cadence.plans.star import artists_distinct, artists_first, catalog_pairs, songs_distinct, songs_first
 
-    plays = filter_plays(log).select("song", "artist", "length")
+    per_key = filter_plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_plays"))
     cnt = F.count(F.lit(1)).alias("_fanout")
 
     lake_keys = catalog_pairs(songs_distinct(records), artists_distinct(records)).groupBy(
         F.col("name").alias("artist"), F.col("title").alias("song")
     ).agg(cnt)
-    lake = _rule_counts(plays, lake_keys, [(F.col("artist"), "artist"), (F.col("song"), "song")], False)
+    lake = _rule_counts(
+        per_key.groupBy("song", "artist").agg(F.sum("_plays").alias("_plays")), lake_keys, ["song", "artist"], False
+    )
 
     wh_keys = records.groupBy(F.col("title").alias("song")).agg(cnt)
-    warehouse = _rule_counts(plays, wh_keys, [(F.col("song"), "song")], False)
+    warehouse = _rule_counts(per_key.groupBy("song").agg(F.sum("_plays").alias("_plays")), wh_keys, ["song"], False)
 
     rf_keys = records.groupBy(
         F.col("title").alias("song"), F.col("artist_name").alias("artist"),
         truncate_toward_zero("duration").alias("secs"),
     ).agg(cnt)
-    refresh = _rule_counts(
-        plays, rf_keys, [(F.col("song"), "song"), (F.col("artist"), "artist"), (truncate_toward_zero("length"), "secs")],
-        True,
+    rf_plays = per_key.groupBy("song", "artist", truncate_toward_zero("length").alias("secs")).agg(
+        F.sum("_plays").alias("_plays")
     )
+    refresh = _rule_counts(rf_plays, rf_keys, ["song", "artist", "secs"], True)
 
     up_keys = song_lookup(songs_first(records), artists_first(records)).select(
         F.col("title").alias("song"), F.col("name").alias("artist"), F.col("duration").alias("length"),
         F.lit(1).alias("_fanout"),
     )
-    upsert = _rule_counts(
-        plays, up_keys, [(F.col("song"), "song"), (F.col("artist"), "artist"), (F.col("length"), "length")], True
-    )
+    upsert = _rule_counts(per_key, up_keys, ["song", "artist", "length"], True)
+
     parts = [("lake", lake), ("warehouse", warehouse), ("refresh", refresh), ("upsert", upsert)]
     out = None
     for name, df in parts:
@@ -231,12 +233,11 @@ def approx_session_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> D
 def approx_top_songs(log: DataFrame, share: float = 0.005) -> DataFrame:
     """Heavy hitters: every (song, artist) with at least ``share`` of all plays.
 
-    Counts are exact partial aggregations. The total is a one-row aggregate attached by
-    a broadcast equi-join on a constant key: one row is its proven size, and no task ever
-    holds all the groups."""
+    Counts are exact partial aggregations. The threshold needs the total number of plays,
+    a single number computed first; no task ever holds all the groups."""
     plays = filter_plays(log)
-    counts = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays")).withColumn("_k", F.lit(0))
-    total = plays.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(0))
-    return counts.join(F.broadcast(total), "_k").where(F.col("plays") >= F.lit(share) * F.col("_total")).select(
+    total = plays.count()
+    counts = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    return counts.where(F.col("plays") >= F.lit(share * total)).select(
         "song", "artist", F.col("plays").cast("double").alias("plays")
     )

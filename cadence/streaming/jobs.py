@@ -165,7 +165,7 @@ def dimension_stream(
     play times whose (epoch-nanosecond) key is new into the time table."""
     plays = filter_known_users(log, "bigint")
     state_schema = _schema(USER_STATE)
-    time_schema = _schema(TIME_NANOS + ", batch_id bigint")
+    time_schema = _schema(TIME_NANOS + ", batch_id bigint, event_date date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
@@ -174,20 +174,32 @@ def dimension_stream(
         versions.write_version(merge_users(state, batch), users_root, batch_id)
 
         times = batch.select("ts").distinct().select(
-            epoch_nanos("ts").alias("start_time"), *calendar_parts(event_time_millis("ts"), "monday0")
+            epoch_nanos("ts").alias("start_time"), *calendar_parts(event_time_millis("ts"), "monday0"),
+            F.to_date(event_time_millis("ts")).alias("event_date"),
         )
+        # Time rows are stored by day, so new keys are compared only with the days this
+        # batch touches (a handful of dates), never with the whole table.
+        days = [r[0] for r in times.select("event_date").distinct().collect()]
         try:
-            existing = sp.read.schema(time_schema).parquet(time_root).where(F.col("batch_id") < F.lit(batch_id))
+            existing = sp.read.schema(time_schema).parquet(time_root).where(
+                (F.col("batch_id") < F.lit(batch_id)) & F.col("event_date").isin(days)
+            )
             times = times.join(existing.select("start_time"), "start_time", "left_anti")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-        times.write.mode("overwrite").parquet(f"{time_root}/batch_id={batch_id}")
+        times.write.mode("overwrite").partitionBy("event_date").parquet(f"{time_root}/batch_id={batch_id}")
 
     writer = plays.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, once)
 
 
+def read_time(spark: SparkSession, time_root: str) -> DataFrame:
+    return spark.read.schema(_schema(TIME_NANOS + ", batch_id bigint, event_date date")).parquet(time_root).select(
+        *[f.name for f in _schema(TIME_NANOS).fields]
+    )
+
+
 def read_users(spark: SparkSession, users_root: str, known_users: DataFrame) -> DataFrame:
     state = versions.latest(spark, users_root, _schema(USER_STATE))
     if state is None:
