@@ -149,12 +149,17 @@ def write_keyed(
     df: DataFrame, table: str, path: str, partition_key: Sequence[str], clustering: Sequence[str] = (),
     buckets: int = 16,
 ) -> None:
-    """Lay a table out for one access path: bucketed by its partition key and sorted by
-    partition and clustering key, so a key lookup reads one bucket and skips row groups."""
+    """Lay a table out for one access path, as a catalog table at ``path``.
+
+    Rows are bucketed on the first partition-key column (Spark prunes buckets only on a
+    single bucket column) and sorted by the whole partition key and then the clustering
+    key, so a key lookup reads one bucket and, inside it, only the row groups whose
+    min/max statistics cover the key."""
+    lead = partition_key[0]
     (
-        df.repartition(buckets, *partition_key)
+        df.repartition(buckets, lead)
         .write.mode("overwrite").format("parquet").option("path", path)
-        .bucketBy(buckets, *partition_key).sortBy(*partition_key, *clustering)
+        .bucketBy(buckets, lead).sortBy(*partition_key, *clustering)
         .saveAsTable(table)
     )
 
