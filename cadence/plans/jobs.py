@@ -48,17 +48,16 @@ def run_lake(spark: SparkSession, records: DataFrame, log: DataFrame, out: str)
     """Build the lake star under ``out``; a rerun replaces every table.
 
     songs are partitioned by (year, artist_id); time and songplays by (year, month).
-    The fact is matched against the songs and artists tables as written, read back with
-    their declared schemas so partition values keep their types."""
+    The fact is matched against the same distinct songs and artists rows that were
+    written. They are recomputed from the catalog rather than read back, because the
+    songs table is spread over one folder per (year, artist) and listing and opening
+    those small files costs more than a second distinct over the catalog."""
     paths = LakeOutput(*(f"{out}/{t}" for t in ("songs", "artists", "users", "time", "songplays")))
-    sinks.write_partitioned(star.songs_distinct(records), paths.songs, ["year", "artist_id"], spread="hash")
-    sinks.write_parquet(star.artists_distinct(records), paths.artists)
+    songs, artists = star.songs_distinct(records), star.artists_distinct(records)
+    sinks.write_partitioned(songs, paths.songs, ["year", "artist_id"], spread="hash")
+    sinks.write_parquet(artists, paths.artists)
     sinks.write_parquet(star.users_distinct(log), paths.users)
     sinks.write_partitioned(star.time_dim(log, "millis"), paths.time, ["year", "month"])
-    songs = spark.read.schema(LAKE_SONGS_SCHEMA).parquet(paths.songs).select(
-        "song_id", "title", "artist_id", "year", "duration"
-    )
-    artists = spark.read.schema(LAKE_ARTISTS_SCHEMA).parquet(paths.artists)
     sinks.write_partitioned(star.fact_lake(log, songs, artists), paths.songplays, ["year", "month"])
     return paths
 

@@ -57,7 +57,7 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
     a, b = multiset(spark_rows), multiset(ref_rows)
     only_a, only_b = a - b, b - a
     return (
-        f"spark={sum(a.values())} reference={sum(b.values())}; "
+        f"spark={sum(a.values())} duckdb={sum(b.values())}; "
         f"only in spark ({sum(only_a.values())}): {list(only_a)[:limit]}; "
-        f"only in reference ({sum(only_b.values())}): {list(only_b)[:limit]}"
+        f"only in duckdb ({sum(only_b.values())}): {list(only_b)[:limit]}"
     )

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with DuckDB SQL of its own returns the same rows as that SQL over the same tables."""
 
 import pytest
 
@@ -23,12 +23,12 @@ def _check(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name):
+def test_matches_duckdb_sql(spark, name):
     _check(spark, name, data_dir("sf0.001"))
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, name):
     _check(spark, name, data_dir("odd"))
 
 
