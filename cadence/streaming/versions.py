@@ -7,6 +7,8 @@ overwrites its own version, so replays are harmless; readers take the newest ver
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,18 +24,23 @@ def _versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
         raise
 
 
+_BATCH_DIR = re.compile(r"/batch_id=(\d+)/")
+
+
+def version_ids(versions: DataFrame) -> list[int]:
+    """Batch ids present, from the file listing alone (no file is opened)."""
+    return sorted({int(m.group(1)) for f in versions.inputFiles() for m in [_BATCH_DIR.search(f)] if m})
+
+
 def latest(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
     """The newest version (optionally the newest older than batch ``before``), or None."""
     versions = _versions(spark, root, schema)
     if versions is None:
         return None
-    ids = versions.select("batch_id").distinct()
-    if before is not None:
-        ids = ids.where(F.col("batch_id") < F.lit(before))
-    newest = ids.agg(F.max("batch_id")).first()[0]
-    if newest is None:
+    ids = [i for i in version_ids(versions) if before is None or i < before]
+    if not ids:
         return None
-    return versions.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    return versions.where(F.col("batch_id") == F.lit(ids[-1])).drop("batch_id")
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
