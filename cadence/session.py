@@ -7,11 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Runtime SQL settings every job relies on. All times in the data are UTC, and the
-# adaptive planner is what turns a join into a broadcast only once the real size of
-# a side is known, and splits skewed partitions of hot keys.
+# Runtime SQL settings every job relies on. All times in the data are UTC. Joins are
+# broadcast only by the adaptive planner, after it has measured the side it would send
+# (a plan-time estimate from compressed file sizes can be far too small for a catalog
+# that grows with the data); the adaptive planner also splits skewed partitions.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
