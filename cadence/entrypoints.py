@@ -138,7 +138,8 @@ def lake_star_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the lake star (Parquet, partitioned) and return its song-play fact."""
     configure(spark)
     out = new_run_dir(spark, "lake")
-    paths = jobs.run_lake(spark, tables.song_records(spark, root), tables.listen_log(spark, root), out)
+    base = root.rstrip("/")
+    paths = jobs.lake_job(spark, f"{base}/song_records.parquet", f"{base}/listen_log.parquet", out)
     return jobs.read_lake_songplays(spark, paths.songplays)
 
 

@@ -62,6 +62,26 @@ def run_lake(spark: SparkSession, records: DataFrame, log: DataFrame, out: str)
     return paths
 
 
+def lake_job(spark: SparkSession, catalog_path: str, log_path: str, out: str, source_format: str = "parquet") -> LakeOutput:
+    """The lake load as one entry point: read catalog and log from their locations with
+    declared schemas, then build and write the star under ``out``.
+
+    ``source_format='parquet'`` reads landed tables (``song_records``/``listen_log``
+    layout); ``'json'`` reads raw ``song_data`` and ``log_data`` trees."""
+    from cadence.schemas import LISTEN_LOG, SONG_RECORDS
+    from cadence.sources import files
+
+    if source_format == "parquet":
+        records = spark.read.schema(SONG_RECORDS).parquet(catalog_path)
+        log = spark.read.schema(LISTEN_LOG).parquet(log_path)
+    elif source_format == "json":
+        records = files.scan_song_files(spark, catalog_path)
+        log = files.scan_log_files(spark, log_path)
+    else:
+        raise ValueError("source_format must be 'parquet' or 'json'")
+    return run_lake(spark, records, log, out)
+
+
 def read_lake_songplays(spark: SparkSession, path: str) -> DataFrame:
     cols = [c.strip().split(" ")[0] for c in LAKE_SONGPLAYS_SCHEMA.split(",")]
     return spark.read.schema(LAKE_SONGPLAYS_SCHEMA).parquet(path).select(*cols)

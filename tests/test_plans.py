@@ -9,7 +9,6 @@ import pytest
 from cadence import entrypoints
 from cadence.operators import sinks
 from cadence.plans import jobs, serving
-from cadence.sources import files
 from tests import fixtures
 from tests.compare import data_dir
 
@@ -69,9 +68,8 @@ def test_lake_from_raw_json_trees_equals_lake_from_landed_tables(spark, scratch)
     with open(log_path, "w", encoding="utf-8") as f:
         for r in log.collect():
             f.write(json.dumps({k: r[k] for k in log.columns if k not in ("log_file", "arrived_at")}) + "\n")
-    raw_cat = files.scan_song_files(spark, f"{scratch}/raw/song_data")
-    raw_log = files.scan_log_files(spark, f"{scratch}/raw/log_data")
-    a = jobs.read_lake_songplays(spark, jobs.run_lake(spark, raw_cat, raw_log, f"{scratch}/a").songplays)
+    a_paths = jobs.lake_job(spark, f"{scratch}/raw/song_data", f"{scratch}/raw/log_data", f"{scratch}/a", "json")
+    a = jobs.read_lake_songplays(spark, a_paths.songplays)
     b = jobs.read_lake_songplays(spark, jobs.run_lake(spark, cat, log, f"{scratch}/b").songplays)
     key = lambda df: sorted(map(tuple, df.drop("songplay_id").collect()))
     assert key(a) == key(b) and len(key(a)) == 7
