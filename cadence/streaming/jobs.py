@@ -216,28 +216,58 @@ PLAY_STATE = (
 )
 
 
-def serving_stream(spark: SparkSession, rows: DataFrame, table_root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def serving_stream(
+    spark: SparkSession, rows: DataFrame, table_root: str, checkpoint: str, once: bool = True,
+    compact_every: int = 8,
+) -> StreamingQuery:
     """Merge each batch of CSV event rows into the (session, item) lookup table.
 
-    The table keeps each row's position (file, line), so the row written last wins no
-    matter in which batch it arrives."""
+    Rows keep their position (file, line), so the row written last wins in whichever
+    batch it arrives. A batch writes only its own latest row per key (a delta under
+    ``<table_root>/runs``); every ``compact_every`` batches the newest base and the deltas
+    since are merged into a new base under ``<table_root>/bases``. A batch therefore costs
+    in proportion to its own rows, and readers merge one base with a few deltas."""
     schema = _schema(PLAY_STATE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        extract = serving.event_extract(batch, keep_position=True)
-        fresh = _with_position(extract)
-        previous = versions.latest(sp, table_root, schema, before=batch_id)
-        merged = fresh if previous is None else previous.unionByName(fresh)
-        keep = merged.groupBy("session_id", "item_in_session").agg(
-            F.max(F.struct("csv_file", "line_no", "artist", "song", "length")).alias("_r")
-        ).select("session_id", "item_in_session", "_r.artist", "_r.song", "_r.length", "_r.csv_file", "_r.line_no")
-        versions.write_version(keep, table_root, batch_id)
+        delta = _latest_per_key(_with_position(serving.event_extract(batch, keep_position=True)))
+        versions.write_version(delta, f"{table_root}/runs", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            versions.write_version(_merged(sp, table_root, schema, batch_id), f"{table_root}/bases", batch_id)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, once)
 
 
+def _latest_per_key(df: DataFrame) -> DataFrame:
+    return df.groupBy("session_id", "item_in_session").agg(
+        F.max(F.struct("csv_file", "line_no", "artist", "song", "length")).alias("_r")
+    ).select("session_id", "item_in_session", "_r.artist", "_r.song", "_r.length", "_r.csv_file", "_r.line_no")
+
+
+def _merged(spark: SparkSession, table_root: str, schema, upto: int | None = None) -> DataFrame | None:
+    """The newest base (at or before ``upto``) merged with the deltas written after it."""
+    base_ids, base = [], None
+    bases = versions.all_versions(spark, f"{table_root}/bases", schema)
+    if bases is not None:
+        base_ids = [i for i in versions.version_ids(bases) if upto is None or i <= upto]
+    base_id = base_ids[-1] if base_ids else -1
+    if base_ids:
+        base = bases.where(F.col("batch_id") == F.lit(base_id)).drop("batch_id")
+    runs = versions.all_versions(spark, f"{table_root}/runs", schema)
+    parts = [] if base is None else [base]
+    if runs is not None:
+        keep = F.col("batch_id") > F.lit(base_id)
+        if upto is not None:
+            keep = keep & (F.col("batch_id") <= F.lit(upto))
+        parts.append(runs.where(keep).drop("batch_id"))
+    if not parts:
+        return None
+    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest_per_key(union)
+
+
 def _with_position(extract: DataFrame) -> DataFrame:
     """play_information rows with the position of the row that produced them."""
     from cadence.functions.columns import strict_decimal, strict_int
@@ -252,5 +282,5 @@ def _with_position(extract: DataFrame) -> DataFrame:
 
 
 def read_serving(spark: SparkSession, table_root: str) -> DataFrame:
-    state = versions.latest(spark, table_root, _schema(PLAY_STATE))
+    state = _merged(spark, table_root, _schema(PLAY_STATE))
     return state.select("session_id", "item_in_session", "artist", "song", "length")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+def all_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
     try:
         return spark.read.schema(full).parquet(root)
@@ -34,7 +34,7 @@ def version_ids(versions: DataFrame) -> list[int]:
 
 def latest(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
     """The newest version (optionally the newest older than batch ``before``), or None."""
-    versions = _versions(spark, root, schema)
+    versions = all_versions(spark, root, schema)
     if versions is None:
         return None
     ids = [i for i in version_ids(versions) if before is None or i < before]

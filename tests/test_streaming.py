@@ -74,11 +74,11 @@ def test_users_stream_equals_batch_upsert(spark, scratch):
     assert sj.read_time(spark, f"{scratch}/time").count() == 5
 
 
-@pytest.mark.parametrize("split", [2, 4])
-def test_serving_stream_latest_row_wins(spark, scratch, split):
+@pytest.mark.parametrize("split,compact_every", [(2, 8), (4, 1), (4, 2)])
+def test_serving_stream_latest_row_wins(spark, scratch, split, compact_every):
     rows = fixtures.csv_rows(spark)
     waves = [rows.where(F.col("line_no") <= split), rows.where(F.col("line_no") > split)]
     _run_in_waves(waves, f"{scratch}/in", lambda: sj.serving_stream(
-        spark, csv_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck"))
+        spark, csv_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", compact_every=compact_every))
     expected = serving.play_information(serving.event_extract(rows, keep_position=True))
     assert _same(sj.read_serving(spark, f"{scratch}/out"), expected)
