@@ -13,15 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.columns import truncate_utf8
 from cadence.operators import quality, sinks
+from cadence.operators.merge import insert_ignore, upsert_columns
 from cadence.operators.relational import average_plays_per_user as _average
-from cadence.operators.relational import filter_plays
+from cadence.operators.relational import filter_known_users, filter_plays
 from cadence.plans import audits, jobs, reports, serving, star
-from cadence.schemas import EVENT_JSON_PATHS, STAGING_EVENTS, STAGING_SONGS, TEXT_WIDTH, WAREHOUSE_TABLES
+from cadence.schemas import (
+    EVENT_JSON_PATHS, EXTRACT_FIELDS, STAGING_EVENTS, STAGING_SONGS, TEXT_WIDTH, WAREHOUSE_TABLES,
+)
 from cadence.session import configure, new_run_dir
 from cadence.sources import tables
 from cadence.sources.staging import stage_by_name, stage_by_paths, stage_reload
-from cadence.functions.columns import truncate_utf8
 
 
 def _namespace(label: str) -> str:
@@ -100,10 +103,8 @@ def time_dim_from_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def known_users_insert_new(spark: SparkSession, root: str) -> DataFrame:
     """Insert-or-ignore listeners seen in plays into the users table, written as a new table."""
-    from cadence.operators.merge import insert_ignore
-
     log, known = tables.listen_log(spark, root), tables.known_users(spark, root)
-    batch = star.filter_known_users(log, "bigint").select(
+    batch = filter_known_users(log, "bigint").select(
         "user_id", *star.PLAY_ORDER, F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     )
@@ -113,10 +114,8 @@ def known_users_insert_new(spark: SparkSession, root: str) -> DataFrame:
 
 def known_users_level_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the users table: latest level for everyone, new listeners inserted."""
-    from cadence.operators.merge import upsert_columns
-
     log, known = tables.listen_log(spark, root), tables.known_users(spark, root)
-    batch = star.filter_known_users(log, "bigint").select(
+    batch = filter_known_users(log, "bigint").select(
         "user_id", *star.PLAY_ORDER, F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     )
@@ -397,8 +396,6 @@ def extract_csv_write(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     path = new_run_dir(spark, "extract_csv")
     extract = _extract(spark, root)
-    from cadence.schemas import EXTRACT_FIELDS
-
     sinks.write_csv_quoted(extract.select(*EXTRACT_FIELDS), path)
     return sinks.read_csv_quoted(spark, path, EXTRACT_FIELDS)
 

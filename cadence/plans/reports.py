@@ -9,11 +9,12 @@ very popular song does not concentrate work in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import event_time_millis, is_play, trimmed_int, truncate_toward_zero
-from cadence.operators.relational import filter_known_users, filter_plays
+from cadence.operators.relational import filter_known_users, filter_plays, song_lookup
+from cadence.plans.star import artists_distinct, artists_first, catalog_pairs, songs_distinct, songs_first
 
 
 def distinct_plays(log: DataFrame) -> DataFrame:
@@ -162,9 +163,6 @@ def match_rate_by_rule(log: DataFrame, records: DataFrame) -> DataFrame:
     Plays are counted once per (song, artist, length) and the catalog once per match key
     of each rule; joining the two counts gives every figure without building the fan-out
     rows, and the plays are read and shuffled once for all four rules."""
-    from cadence.operators.relational import song_lookup
-    from cadence.plans.star import artists_distinct, artists_first, catalog_pairs, songs_distinct, songs_first
-
     per_key = filter_plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_plays"))
     cnt = F.count(F.lit(1)).alias("_fanout")
 

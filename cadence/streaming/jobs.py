@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cadence.functions.columns import epoch_nanos, event_time_millis, calendar_parts, is_play
+from pyspark.sql.types import StructType
+
+from cadence.functions.columns import (
+    calendar_parts, epoch_nanos, event_time_millis, is_play, strict_decimal, strict_int,
+)
 from cadence.operators.relational import filter_known_users
 from cadence.plans import serving, star
 from cadence.schemas import LISTEN_LOG
@@ -72,9 +76,7 @@ HOURLY_SCHEMA = "window_start timestamp, plays bigint"
 
 
 def read_plays_per_hour(spark: SparkSession, sink: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return versions.latest(spark, sink, _parse_datatype_string(HOURLY_SCHEMA))
+    return versions.latest(spark, sink, StructType.fromDDL(HOURLY_SCHEMA))
 
 
 # ---------------------------------------------------------------- distinct events
@@ -110,10 +112,8 @@ USER_STATE = (
 TIME_NANOS = "start_time bigint, hour int, day int, week int, month int, year int, weekday int"
 
 
-def _schema(ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
 
 
 def seed_users(known_users: DataFrame) -> DataFrame:
@@ -270,8 +270,6 @@ def _merged(spark: SparkSession, table_root: str, schema, upto: int | None = Non
 
 def _with_position(extract: DataFrame) -> DataFrame:
     """play_information rows with the position of the row that produced them."""
-    from cadence.functions.columns import strict_decimal, strict_int
-
     typed = extract.select(
         strict_int("sessionId").alias("session_id"), strict_int("itemInSession").alias("item_in_session"),
         "artist", "song", strict_decimal("length", "decimal(18,5)").alias("length"), "csv_file", "line_no",

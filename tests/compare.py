@@ -61,3 +61,14 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
         f"only in spark ({sum(only_a.values())}): {list(only_a)[:limit]}; "
         f"only in duckdb ({sum(only_b.values())}): {list(only_b)[:limit]}"
     )
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

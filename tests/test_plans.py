@@ -10,7 +10,7 @@ from cadence import entrypoints
 from cadence.operators import sinks
 from cadence.plans import jobs, serving
 from tests import fixtures
-from tests.compare import data_dir
+from tests.compare import data_dir, plan_text
 
 READ_ONLY = [
     "plays_per_user", "top_songs_by_plays", "daily_active_listeners", "level_changes", "session_summary",
@@ -22,7 +22,7 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 @pytest.mark.parametrize("name", READ_ONLY)

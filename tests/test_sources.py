@@ -11,6 +11,7 @@ from cadence.schemas import EVENT_JSON_PATHS, EXTRACT_FIELDS, LOG_JSON, SONG_JSO
 from cadence.sources import files
 from cadence.sources.staging import stage_by_paths
 from tests import fixtures
+from tests.compare import plan_text
 
 
 def _write(path, lines):
@@ -89,7 +90,7 @@ def test_partitioned_write_keeps_types_and_prunes(spark, scratch):
     back = files.scan_parquet(spark, path, spark.createDataFrame([], schema).schema)
     assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(map(tuple, df.collect()))
     pruned = back.where(F.col("year") == 0)
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(pruned)
     assert "PartitionFilters: [isnotnull(year" in plan
     assert pruned.count() == 1
 
