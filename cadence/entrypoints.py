@@ -450,3 +450,8 @@ def lookup_song_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Listeners of the song with the most listeners in songs_played, by user id."""
     table = serving.songs_played(_extract(spark, root))
     return serving.lookup_song_listeners(table, serving.busiest(table, ["song"]))
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly listeners and the share who return the following week."""
+    return reports.listener_retention(tables.listen_log(spark, root))

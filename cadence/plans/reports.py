@@ -239,3 +239,19 @@ def approx_top_songs(log: DataFrame, share: float = 0.005) -> DataFrame:
     return counts.where(F.col("plays") >= F.lit(share * total)).select(
         "song", "artist", F.col("plays").cast("double").alias("plays")
     )
+
+
+def listener_retention(log: DataFrame) -> DataFrame:
+    """Per calendar week (Monday start, UTC): identified listeners who played music, how
+    many of them play again the following week, and that share.
+
+    Built from distinct (listener, week) pairs joined to the same pairs a week later, so
+    the join moves one row per listener and week, however active the listener is."""
+    active = filter_known_users(log, "bigint").select(
+        "user_id", F.to_date(F.date_trunc("week", event_time_millis("ts"))).alias("week_start")
+    ).distinct()
+    next_week = active.select("user_id", F.date_sub("week_start", 7).alias("week_start"), F.lit(1).alias("_back"))
+    joined = active.join(next_week, ["user_id", "week_start"], "left")
+    return joined.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("active_listeners"), F.count("_back").alias("retained_next_week")
+    ).withColumn("retention", F.col("retained_next_week") / F.col("active_listeners"))
