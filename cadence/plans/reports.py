@@ -2,9 +2,10 @@
 catalog covers it.
 
 "Identical rows count once" means exact copies of a log line (a file written twice) are
-removed by comparing every column before counting. Every report is a grouped
-aggregation that combines partially before its shuffle, so a very active listener or a
-very popular song does not concentrate work in one task.
+removed by comparing every column before counting. The reports are grouped aggregations
+that combine partially before their shuffle, and the one ordered history (level changes)
+windows per listener and hour, so a very active listener or a very popular song does not
+concentrate work in one task.
 """
 
 from __future__ import annotations
