@@ -33,12 +33,19 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Insert-or-ignore: existing rows stay; a new key takes its first batch row."""
+def new_keys_only(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows insert-or-ignore adds: the first batch row of each key the target lacks.
+
+    Appending these to the target is the whole merge, so an insert-only table never has
+    to be rewritten."""
     cols = [c for c in target.columns if c not in keys]
     fresh = first_per_key(batch, keys, order, cols)
-    new_only = fresh.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(new_only.select(*target.columns))
+    return fresh.join(target.select(*keys), list(keys), "left_anti").select(*target.columns)
+
+
+def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Insert-or-ignore: existing rows stay; a new key takes its first batch row."""
+    return target.unionByName(new_keys_only(target, batch, keys, order))
 
 
 def upsert_columns(

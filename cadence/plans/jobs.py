@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import quality, sinks
-from cadence.operators.merge import insert_ignore, upsert_columns
+from cadence.operators.merge import new_keys_only, upsert_columns
 from cadence.operators.relational import filter_known_users
 from cadence.plans import serving, star
 from cadence.schemas import (
@@ -188,11 +188,12 @@ def run_upsert(
     if existing_users is not None and users_table.isEmpty():
         sinks.replace_table(spark, t + "users", existing_users.select(*users_table.columns))
 
-    songs = insert_ignore(
+    # Songs, artists and time only ever gain keys: append the new ones, rewrite nothing.
+    sinks.insert_select(spark, t + "songs", new_keys_only(
         spark.table(t + "songs"),
         star.first_records(records).select("song_id", "title", "artist_id", "year", "duration", "song_file"),
         ["song_id"], ["song_file"],
-    )
+    ))
     artists_batch = star.first_records(records).select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), "song_file",
@@ -200,9 +201,13 @@ def run_upsert(
     artists_batch = artists_batch.withColumns({
         c: F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(F.col(c)) for c in ("latitude", "longitude")
     })
-    artists = insert_ignore(spark.table(t + "artists"), artists_batch, ["artist_id"], ["song_file"])
-    songs = sinks.replace_table(spark, t + "songs", songs)
-    artists = sinks.replace_table(spark, t + "artists", artists)
+    sinks.insert_select(
+        spark, t + "artists", new_keys_only(spark.table(t + "artists"), artists_batch, ["artist_id"], ["song_file"])
+    )
+    sinks.insert_select(
+        spark, t + "time", new_keys_only(spark.table(t + "time"), star.time_dim(log, "nanos"), ["start_time"], [])
+    )
+    songs, artists = spark.table(t + "songs"), spark.table(t + "artists")
 
     plays = filter_known_users(log, "bigint").select(
         "user_id", *star.PLAY_ORDER, F.col("firstName").alias("first_name"),
@@ -211,9 +216,6 @@ def run_upsert(
     users = upsert_columns(spark.table(t + "users"), plays, ["user_id"], ["level"], list(star.PLAY_ORDER))
     sinks.replace_table(spark, t + "users", users)
 
-    time_rows = insert_ignore(spark.table(t + "time"), star.time_dim(log, "nanos"), ["start_time"], [])
-    sinks.replace_table(spark, t + "time", time_rows)
-
     start = spark.table(t + "songplays").agg(F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0] + 1
     fact = star.fact_upsert(log, songs, artists.select("artist_id", "name"), start)
     sinks.insert_select(spark, t + "songplays", fact)
