@@ -53,42 +53,54 @@ def first_record_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songs_dim_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Songs dimension as distinct catalog rows (lake, warehouse and refresh loads);
+    a revised song appears once per version."""
     return star.songs_distinct(tables.song_records(spark, root))
 
 
 def songs_dim_first(spark: SparkSession, root: str) -> DataFrame:
+    """Songs dimension with one row per song id: the first file's first record wins,
+    as insert-or-ignore loading keeps it."""
     return star.songs_first(tables.song_records(spark, root))
 
 
 def artists_dim_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension as distinct catalog rows: an artist with two location spellings appears twice."""
     return star.artists_distinct(tables.song_records(spark, root))
 
 
 def artists_dim_first(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension with one row per artist id from its first catalog file; missing coordinates are NULL."""
     return star.artists_first(tables.song_records(spark, root))
 
 
 def users_dim_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension as distinct profile rows of plays, id as given: a level change gives a second row."""
     return star.users_distinct(tables.listen_log(spark, root))
 
 
 def users_dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension of the warehouse: distinct profile rows of identified listeners, id as a trimmed integer."""
     return star.users_warehouse(tables.listen_log(spark, root))
 
 
 def users_dim_current(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension with one row per listener: first-seen profile, latest subscription level, in load order."""
     return star.users_current(tables.listen_log(spark, root))
 
 
 def time_dim_millis(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension of the lake: one row per distinct play instant (epoch ms), weekday Sunday = 1."""
     return star.time_dim(tables.listen_log(spark, root), "millis")
 
 
 def time_dim_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension of the warehouse: one row per distinct whole-second play time, weekday Sunday = 0."""
     return star.time_dim(tables.listen_log(spark, root), "seconds")
 
 
 def time_dim_nanos(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension of the row-wise load: epoch-nanosecond key, weekday Monday = 0."""
     return star.time_dim(tables.listen_log(spark, root), "nanos")
 
 
@@ -189,6 +201,7 @@ def star_schema_create(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_rate_by_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, matched plays and fact rows under each of the four song-matching rules."""
     return reports.match_rate_by_rule(tables.listen_log(spark, root), tables.song_records(spark, root))
 
 
@@ -311,18 +324,22 @@ def quality_widths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog ids whose records disagree: songs with several versions, artists with several locations."""
     return audits.catalog_conflicts(tables.song_records(spark, root))
 
 
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per log file: its date, arrival time, rows, rows from earlier days and time span."""
     return audits.late_file_report(tables.listen_log(spark, root))
 
 
 def duplicate_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per log file: lines, distinct lines and exact repeats, to size de-duplication."""
     return audits.duplicate_log_lines(tables.listen_log(spark, root))
 
 
 def source_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every input file of catalog, log and CSV with the rows read from it, to audit a load."""
     return audits.source_file_manifest(
         tables.song_records(spark, root), tables.listen_log(spark, root), tables.event_csv_rows(spark, root)
     )
@@ -332,46 +349,57 @@ def source_file_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_songs_by_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most played (song, artist) pairs as the log names them, repeated lines counted once."""
     return reports.top_songs(tables.listen_log(spark, root), 10)
 
 
 def daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and distinct identified listeners per UTC day."""
     return reports.daily_active_listeners(tables.listen_log(spark, root))
 
 
 def plays_by_hour_and_level(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per UTC hour of day and subscription level."""
     return reports.plays_by_hour_and_level(tables.listen_log(spark, root))
 
 
 def level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every play at which a listener's subscription level differs from their previous play."""
     return reports.level_changes(tables.listen_log(spark, root))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per session: listener, events, plays, distinct songs and time span."""
     return reports.session_summary(tables.listen_log(spark, root))
 
 
 def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
+    """(song, artist) pairs the catalog lacks or names differently, with plays and listeners, to guide catalog fixes."""
     return reports.unmatched_plays(tables.listen_log(spark, root), tables.song_records(spark, root))
 
 
 def artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and distinct identified listeners per artist name as played."""
     return reports.artist_play_counts(tables.listen_log(spark, root))
 
 
 def table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first twenty plays in time order, for a quick look at a load."""
     return reports.table_preview(tables.listen_log(spark, root), 20)
 
 
 def approx_listeners_per_song(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per (song, artist) from mergeable sketches."""
     return reports.approx_listeners_per_song(tables.listen_log(spark, root))
 
 
 def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of plays per session, per level."""
     return reports.approx_session_length_quantiles(tables.listen_log(spark, root))
 
 
 def approx_top_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Every (song, artist) holding at least half a percent of all plays, with its play count."""
     return reports.approx_top_songs(tables.listen_log(spark, root))
 
 
@@ -401,10 +429,12 @@ def extract_csv_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows of the consolidated CSV extract (no header line counted)."""
     return serving.extract_row_count(_extract(spark, root))
 
 
 def extract_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Extract rows a lookup table had to skip, per table, with the first field that failed."""
     return serving.extract_rejects(_extract(spark, root))
 
 
