@@ -19,14 +19,18 @@ def _payload(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[s
     return [c for c in df.columns if c not in keys and c not in order]
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str] | None = None) -> DataFrame:
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str] | None = None
+) -> DataFrame:
     """One row per key: the row that comes first in ``order`` (ties broken by the values)."""
     cols = list(cols) if cols is not None else _payload(df, keys, order)
     picked = df.groupBy(*keys).agg(F.min(F.struct(*order, *cols)).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str] | None = None) -> DataFrame:
+def last_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str] | None = None
+) -> DataFrame:
     """One row per key: the row that comes last in ``order`` (ties: the greater values)."""
     cols = list(cols) if cols is not None else _payload(df, keys, order)
     picked = df.groupBy(*keys).agg(F.max(F.struct(*order, *cols)).alias("_row"))
@@ -76,7 +80,8 @@ def upsert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order:
     """Last write wins per key: the latest batch row replaces the stored row."""
     cols = [c for c in target.columns if c not in keys]
     latest = last_per_key(batch, keys, order, cols).withColumn("_in_batch", F.lit(True))
-    merged = target.join(latest.select(*keys, "_in_batch", *[F.col(c).alias(f"_b_{c}") for c in cols]), list(keys), "full")
+    renamed = latest.select(*keys, "_in_batch", *[F.col(c).alias(f"_b_{c}") for c in cols])
+    merged = target.join(renamed, list(keys), "full")
     return merged.select(
         *keys, *[F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
     )

@@ -34,7 +34,8 @@ def filter_plays(events: DataFrame) -> DataFrame:
 
 def filter_known_users(events: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Plays by identified listeners: the trimmed user id is an integer, added as ``user_id``."""
-    return filter_plays(events).withColumn("user_id", trimmed_int("userId", id_type)).where(F.col("user_id").isNotNull())
+    with_id = filter_plays(events).withColumn("user_id", trimmed_int("userId", id_type))
+    return with_id.where(F.col("user_id").isNotNull())
 
 
 def filter_nonempty(df: DataFrame, column: str) -> DataFrame:

@@ -140,7 +140,9 @@ def replace_table(
     return written
 
 
-def load_fact(spark: SparkSession, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+def load_fact(
+    spark: SparkSession, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
     """Replace all fact rows with a caller's query result, inserted by position."""
     return replace_table(spark, table, df, check)
 

@@ -49,7 +49,9 @@ def catalog_conflicts(records: DataFrame) -> DataFrame:
         ).where(F.col("versions") > 1).select(F.lit(kind).alias("kind"), "id", "versions", "records")
 
     songs = conflicts("song", "song_id", ["title", "artist_id", "year", "duration"])
-    artists = conflicts("artist", "artist_id", ["artist_name", "artist_location", "artist_latitude", "artist_longitude"])
+    artists = conflicts(
+        "artist", "artist_id", ["artist_name", "artist_location", "artist_latitude", "artist_longitude"]
+    )
     return songs.unionByName(artists)
 
 

@@ -62,7 +62,9 @@ def run_lake(spark: SparkSession, records: DataFrame, log: DataFrame, out: str)
     return paths
 
 
-def lake_job(spark: SparkSession, catalog_path: str, log_path: str, out: str, source_format: str = "parquet") -> LakeOutput:
+def lake_job(
+    spark: SparkSession, catalog_path: str, log_path: str, out: str, source_format: str = "parquet"
+) -> LakeOutput:
     """The lake load as one entry point: read catalog and log from their locations with
     declared schemas, then build and write the star under ``out``.
 
@@ -240,7 +242,9 @@ SERVING_LAYOUT = {
 }
 
 
-def run_serving(spark: SparkSession, csv_rows: DataFrame, namespace: str, root: str, buckets: int = 16) -> ServingOutput:
+def run_serving(
+    spark: SparkSession, csv_rows: DataFrame, namespace: str, root: str, buckets: int = 16
+) -> ServingOutput:
     """Consolidate CSV event rows into the extract (written as quoted CSV) and load the
     three lookup tables, each bucketed on its partition key and sorted for its lookup."""
     sinks.create_namespace(spark, namespace, f"{root}/_namespace")

@@ -81,7 +81,7 @@ def level_changes(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     windowed per (listener, time bucket) and the first play of a bucket is compared
     with the last level of the listener's previous non-empty bucket, found from a small
     per-bucket aggregate."""
-    order = [F.col("ts").asc_nulls_first(), F.col("sessionId").asc_nulls_first(), F.col("itemInSession").asc_nulls_first()]
+    order = [F.col(c).asc_nulls_first() for c in ("ts", "sessionId", "itemInSession")]
     plays = (
         filter_known_users(log.distinct(), "bigint")
         .select("user_id", "ts", "sessionId", "itemInSession", "level")
@@ -225,7 +225,9 @@ def approx_session_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> D
     )
     return qs.select(
         "level",
-        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("_values").alias("plays"))).alias("_z"),
+        F.explode(F.arrays_zip(
+            F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("_values").alias("plays")
+        )).alias("_z"),
     ).select("level", F.col("_z.q").cast("double").alias("q"), F.col("_z.plays").cast("bigint").alias("plays"))
 
 

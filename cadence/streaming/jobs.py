@@ -56,7 +56,9 @@ def read_fact(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- plays per hour
 
 
-def plays_per_hour_stream(spark: SparkSession, log: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def plays_per_hour_stream(
+    spark: SparkSession, log: DataFrame, sink: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
     """Plays per event hour; after every batch the full, updated table is published as a
     new version. The state holds one count per hour seen, so it stays small."""
     counts = (
@@ -82,7 +84,9 @@ def read_plays_per_hour(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- distinct events
 
 
-def distinct_events_stream(spark: SparkSession, log: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def distinct_events_stream(
+    spark: SparkSession, log: DataFrame, sink: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
     """Deliver log rows with repeated lines removed, appending one folder per batch.
 
     Repeated lines are copies of a line within one log file (the file name is part of
