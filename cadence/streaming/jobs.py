@@ -129,18 +129,34 @@ def seed_users(known_users: DataFrame) -> DataFrame:
     )
 
 
-def merge_users(state: DataFrame, plays: DataFrame) -> DataFrame:
-    """Fold plays into the users state.
+USER_DELTA = (
+    "user_id bigint, b_first struct<arrived_at:timestamp,log_file:string,ts:bigint,itemInSession:bigint,"
+    "firstName:string,lastName:string,gender:string,level:string>, "
+    "b_last struct<arrived_at:timestamp,log_file:string,ts:bigint,itemInSession:bigint,level:string>"
+)
 
-    Each user keeps the order values of the first and last play seen so far, so the
-    merge is commutative: a late or replayed file can never replace a newer level, and
-    a new user's profile is always that of its earliest play in load order."""
+
+def user_delta(plays: DataFrame) -> DataFrame:
+    """Per user in a set of plays: order values and profile of the first play, and of the
+    last play with its level. Deltas combine by min/max, in any order."""
     order = list(star.PLAY_ORDER)
-    batch = plays.groupBy("user_id").agg(
+    return plays.groupBy("user_id").agg(
         F.min(F.struct(*order, "firstName", "lastName", "gender", "level")).alias("b_first"),
         F.max(F.struct(*order, "level")).alias("b_last"),
     )
-    j = state.join(batch, "user_id", "full")
+
+
+def combine_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("user_id").agg(F.min("b_first").alias("b_first"), F.max("b_last").alias("b_last"))
+
+
+def merge_users(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """Fold a users delta into the users state.
+
+    Each user keeps the order values of the first and last play seen so far, so the
+    merge is commutative: a late or replayed file can never replace a newer level, and
+    a new user's profile is always that of its earliest play in load order."""
+    j = state.join(delta, "user_id", "full")
 
     def least(a, b):
         return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.least(a, b))
@@ -161,21 +177,44 @@ def merge_users(state: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
+def _users_now(spark: SparkSession, users_root: str, known_users: DataFrame, upto: int | None = None) -> DataFrame:
+    """The users table as of batch ``upto``: the newest compacted base (or the known users)
+    with the deltas written after it folded in."""
+    state_schema, delta_schema = _schema(USER_STATE), _schema(USER_DELTA)
+    bases = versions.all_versions(spark, f"{users_root}/bases", state_schema)
+    base_ids = [] if bases is None else [i for i in versions.version_ids(bases) if upto is None or i <= upto]
+    base_id = base_ids[-1] if base_ids else -1
+    if base_ids:
+        state = bases.where(F.col("batch_id") == F.lit(base_id)).drop("batch_id")
+    else:
+        state = seed_users(known_users)
+    runs = versions.all_versions(spark, f"{users_root}/runs", delta_schema)
+    if runs is None:
+        return state
+    keep = F.col("batch_id") > F.lit(base_id)
+    if upto is not None:
+        keep = keep & (F.col("batch_id") <= F.lit(upto))
+    return merge_users(state, combine_deltas(runs.where(keep).drop("batch_id")))
+
+
 def dimension_stream(
     spark: SparkSession, log: DataFrame, known_users: DataFrame, users_root: str, time_root: str,
-    checkpoint: str, once: bool = True,
+    checkpoint: str, once: bool = True, compact_every: int = 8,
 ) -> StreamingQuery:
     """Fold each batch of newly arrived log files into the users table and insert the
-    play times whose (epoch-nanosecond) key is new into the time table."""
+    play times whose (epoch-nanosecond) key is new into the time table.
+
+    A batch writes only its per-user delta (``<users_root>/runs``); every
+    ``compact_every`` batches the deltas are folded into a new full table
+    (``<users_root>/bases``), so a batch costs in proportion to its own plays."""
     plays = filter_known_users(log, "bigint")
-    state_schema = _schema(USER_STATE)
     time_schema = _schema(TIME_NANOS + ", batch_id bigint, event_date date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        previous = versions.latest(sp, users_root, state_schema, before=batch_id)
-        state = seed_users(known_users) if previous is None else previous
-        versions.write_version(merge_users(state, batch), users_root, batch_id)
+        versions.write_version(user_delta(batch), f"{users_root}/runs", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            versions.write_version(_users_now(sp, users_root, known_users, batch_id), f"{users_root}/bases", batch_id)
 
         times = batch.select("ts").distinct().select(
             epoch_nanos("ts").alias("start_time"), *calendar_parts(event_time_millis("ts"), "monday0"),
@@ -205,10 +244,7 @@ def read_time(spark: SparkSession, time_root: str) -> DataFrame:
 
 
 def read_users(spark: SparkSession, users_root: str, known_users: DataFrame) -> DataFrame:
-    state = versions.latest(spark, users_root, _schema(USER_STATE))
-    if state is None:
-        state = seed_users(known_users)
-    return state.select("user_id", "first_name", "last_name", "gender", "level")
+    return _users_now(spark, users_root, known_users).select("user_id", "first_name", "last_name", "gender", "level")
 
 
 # ---------------------------------------------------------------- serving upsert

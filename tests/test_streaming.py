@@ -60,11 +60,13 @@ def test_distinct_events_stream_removes_repeated_lines(spark, scratch):
     assert sj.read_distinct_events(spark, f"{scratch}/out").count() == 7
 
 
-def test_users_stream_equals_batch_upsert(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 8])
+def test_users_stream_equals_batch_upsert(spark, scratch, compact_every):
     waves = _waves(spark)
     known = fixtures.known_users(spark)
     _run_in_waves(waves, f"{scratch}/in", lambda: sj.dimension_stream(
-        spark, log_stream(spark, f"{scratch}/in"), known, f"{scratch}/users", f"{scratch}/time", f"{scratch}/ck"))
+        spark, log_stream(spark, f"{scratch}/in"), known, f"{scratch}/users", f"{scratch}/time", f"{scratch}/ck",
+        compact_every=compact_every))
     got = sj.read_users(spark, f"{scratch}/users", known)
     plays = star.filter_known_users(waves[0].unionByName(waves[1]), "bigint").select(
         "user_id", *star.PLAY_ORDER, F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
