@@ -13,7 +13,8 @@ KNOWN_PLAYS = """
 
 def test_approx_listeners_within_five_percent(spark):
     folder = data_dir("sf0.01")
-    got = {(r["song"], r["artist"]): r["listeners"] for r in entrypoints.approx_listeners_per_song(spark, folder).collect()}
+    rows = entrypoints.approx_listeners_per_song(spark, folder).collect()
+    got = {(r["song"], r["artist"]): r["listeners"] for r in rows}
     _, exact = duckdb_rows(
         "SELECT song, artist, count(DISTINCT TRY_CAST(trim(userId, ' ') AS BIGINT))" + KNOWN_PLAYS + "GROUP BY 1, 2",
         folder,
@@ -25,7 +26,8 @@ def test_approx_listeners_within_five_percent(spark):
 
 def test_approx_session_quantiles_within_one_percent_of_rank(spark):
     folder = data_dir("sf0.01")
-    got = {(r["level"], r["q"]): r["plays"] for r in entrypoints.approx_session_length_quantiles(spark, folder).collect()}
+    rows = entrypoints.approx_session_length_quantiles(spark, folder).collect()
+    got = {(r["level"], r["q"]): r["plays"] for r in rows}
     _, rows = duckdb_rows(
         "SELECT level, count(*) AS n FROM listen_log WHERE page = 'NextSong' AND sessionId IS NOT NULL "
         "GROUP BY sessionId, level", folder)
@@ -45,7 +47,9 @@ def test_approx_session_quantiles_within_one_percent_of_rank(spark):
 def test_approx_top_songs_keeps_every_heavy_hitter(spark):
     folder = data_dir("sf0.01")
     got = {(r["song"], r["artist"]): r["plays"] for r in entrypoints.approx_top_songs(spark, folder).collect()}
-    _, counts = duckdb_rows("SELECT song, artist, count(*) FROM listen_log WHERE page = 'NextSong' GROUP BY 1, 2", folder)
+    _, counts = duckdb_rows(
+        "SELECT song, artist, count(*) FROM listen_log WHERE page = 'NextSong' GROUP BY 1, 2", folder
+    )
     total = sum(c for _, _, c in counts)
     exact = {(s, a): c for s, a, c in counts}
     for key, c in exact.items():

@@ -33,13 +33,16 @@ def test_upsert_columns_updates_only_level(spark):
         [(1, "Changed", "paid", 5), (1, "Changed", "free", 2), (2, "Bo", "free", 1), (2, "Bo2", "paid", 3)],
         "user_id long, name string, level string, o int",
     )
-    merged = {r["user_id"]: (r["name"], r["level"]) for r in upsert_columns(target, batch, ["user_id"], ["level"], ["o"]).collect()}
+    rows = upsert_columns(target, batch, ["user_id"], ["level"], ["o"]).collect()
+    merged = {r["user_id"]: (r["name"], r["level"]) for r in rows}
     assert merged == {1: ("Ann", "paid"), 2: ("Bo", "paid"), 3: ("Cy", None)}
 
 
 def test_upsert_rows_last_write_wins(spark):
     target = spark.createDataFrame([(9, 0, "Old")], "s int, i int, song string")
-    batch = spark.createDataFrame([(9, 0, "Noon", 4), (9, 0, "Dusk", 5), (8, 1, "New", 1)], "s int, i int, song string, n int")
+    batch = spark.createDataFrame(
+        [(9, 0, "Noon", 4), (9, 0, "Dusk", 5), (8, 1, "New", 1)], "s int, i int, song string, n int"
+    )
     got = sorted(map(tuple, upsert_rows(target, batch, ["s", "i"], ["n"]).collect()))
     assert got == [(8, 1, "New"), (9, 0, "Dusk")]
 
