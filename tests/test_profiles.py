@@ -80,5 +80,6 @@ def test_serving_tables_on_fixture(spark):
     assert info.count() == 4
     assert serving.user_plays(extract).count() == 4
     assert serving.songs_played(extract).count() == 4
-    hit = serving.lookup_session_item(info, info.sparkSession.createDataFrame([(9, 0)], "session_id int, item_in_session int"))
+    params = info.sparkSession.createDataFrame([(9, 0)], "session_id int, item_in_session int")
+    hit = serving.lookup_session_item(info, params)
     assert [r["song"] for r in hit.collect()] == ["Dusk"]

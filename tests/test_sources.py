@@ -56,7 +56,10 @@ def test_log_tree_carries_file_and_arrival(spark, scratch):
 def test_csv_tree_reads_every_directory(spark, scratch):
     header = ",".join(["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level",
                        "location", "method", "page", "registration", "sessionId", "song", "status", "ts", "userId"])
-    row = '"Ash","Logged In","Ann","F","0","Lee","200.25","free","Oslo, NO","PUT","NextSong","1.5E12","7","Dawn","200","1","1"'
+    row = (
+        '"Ash","Logged In","Ann","F","0","Lee","200.25","free","Oslo, NO","PUT","NextSong",'
+        '"1.5E12","7","Dawn","200","1","1"'
+    )
     _write(f"{scratch}/event_data/2018-11/a.csv", [header, row])
     _write(f"{scratch}/event_data/2018-12/deeper/b.csv", [header, row, row.replace('"Ash"', '""')])
     df = files.scan_csv_tree(spark, f"{scratch}/event_data")
@@ -74,7 +77,8 @@ def test_quoted_csv_round_trip_is_exact(spark, scratch):
     sinks.write_csv_quoted(df, path)
     back = sinks.read_csv_quoted(spark, path, EXTRACT_FIELDS)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
-    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    parts = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in parts)
     assert text.startswith('"artist","firstName"') or text.startswith("artist,firstName")
     assert '"say ""hi"""' in text
 

@@ -45,7 +45,8 @@ def test_lake_fact_without_its_arbitrary_ids(spark):
     assert fact.select("songplay_id").distinct().count() == fact.count()
     sql_text = """
     WITH plays AS (SELECT * FROM listen_log WHERE page = 'NextSong'),
-    artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location, artist_latitude, artist_longitude FROM song_records),
+    artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location, artist_latitude, artist_longitude
+                FROM song_records),
     songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records)
     SELECT p.ts AS start_time, p.userId AS user_id, s.song_id, a.artist_id, p.sessionId AS session_id, p.location,
            p.userAgent AS user_agent, CAST(year(make_timestamp(p.ts * 1000)) AS INTEGER) AS year,
