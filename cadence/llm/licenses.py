@@ -14,26 +14,21 @@ from cadence.llm.license_rules import Signature, signatures
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A word is a run of ASCII letters and digits and of all non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+OTHERS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
+
 
 # Phrases whose every occurrence is counted, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Every signature's match holds one of these; other texts are not looked at further.
-NOTICE_WORDS = (
-    "licen", "copyleft", "public domain", "publicdomain", "gpl", "gfdl", "mpl", "cddl", "eupl", "lppl", "pddl", "odbl",
-    "bsd", "apache", "cc0", "cc by", "cc-by", "creative", "permission", "redistribution", "reserved", "wtfpl", "fuck",
-    "advertising", "altered", "encumbered", "evil", "endorse", "proprietary", "classpath", "cecill", "mulan", "polyform",
-    "rail", "sspl", "consortium", "same terms as perl", "openssl", "commons clause", "sublicense",
-)
+# Only a text that holds one of these is looked at further.
+NOTICE_WORDS = ("licen", "reserved", "domain", "copyleft", "gpl", "commons", "permi", "cc0", "cc by", "proprietary")
 
 _PLACES = "array<struct<start:int,stop:int>>"
 
 
-def word_text(text: Column) -> Column:
-    """The text's words, A-Z in lower case, joined by single spaces."""
-    return F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), BETWEEN, " "))
+def spaced_words(text: Column) -> Column:
+    """The text with A-Z in lower case and a space for every character outside words."""
+    return F.translate(F.coalesce(text, F.lit("")), UPPER + OTHERS, LOWER + " " * len(OTHERS))
 
 
 def whole_words(pattern: str) -> str:
@@ -74,15 +69,13 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", rules: list[Signature
     same result. A null or empty text has no words and no notices. An existing column
     ``licenses`` is replaced.
     """
-    text = docs[text_col]
-    lower = F.lower(text)
+    others = [docs[c] for c in docs.columns if c.lower() != "licenses"]
+    spaced = docs.select(*others, spaced_words(docs[text_col]).alias("_s"))
     worth_it = F.lit(False)
     for word in NOTICE_WORDS:
-        worth_it = worth_it | lower.contains(word)
-    words = F.when(worth_it, word_text(text)).otherwise(F.lit(""))
-    base = docs.select(*[docs[c] for c in docs.columns if c.lower() != "licenses"],
-                       F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("_n"),
-                       F.coalesce(words, F.lit("")).alias("_w"))
+        worth_it = worth_it | F.col("_s").contains(word)
+    base = spaced.withColumn("_n", F.regexp_count("_s", F.lit("[^ ]+")).cast("long")).withColumn(
+        "_w", F.when(worth_it, F.trim(F.regexp_replace("_s", " +", " "))).otherwise(F.lit("")))
 
     counted = F.expr("flatten(array(" + ",".join(
         f"transform({places('_w', repr(whole_words(phrase)))}, p -> struct('{label}' as label, p.start, p.stop))"
@@ -110,7 +103,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", rules: list[Signature
         .withColumn("_kept", kept)
     )
     result = F.struct(F.col("_n").alias("n_words"), F.col("_w").alias("words"), F.col("_phrases").alias("phrases"), F.col("_kept").alias("notices"))
-    return steps.withColumn("licenses", result).drop("_n", "_w", "_phrases", "_rules", "_found", "_kept")
+    return steps.withColumn("licenses", result).drop("_s", "_n", "_w", "_phrases", "_rules", "_found", "_kept")
 
 
 def word_index(words: Column, start: Column) -> Column:

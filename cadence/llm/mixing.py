@@ -14,24 +14,29 @@ its own, so texts are not shuffled.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.llm.shared_tables import stored
+from cadence.llm.text_arrays import marks_per_text, words_per_text
 
-WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 1000
+SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
-def word_count(text: Column) -> Column:
-    """Number of runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+@F.arrow_udf(T.StructType([T.StructField("words", T.LongType()), T.StructField("ends", T.LongType())]))
+def text_size(texts: pa.Array) -> pa.Array:
+    """Runs of characters other than ASCII white space, and sentence ends; 0 for null."""
+    words, ends = words_per_text(texts), marks_per_text(texts, SENTENCE_END)
+    return pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(ends, pa.int64())], ["words", "ends"])
 
 
-def prose_weight(text: Column, size: Column) -> Column:
+def prose_weight(size: Column) -> Column:
     """Quality weight from 0.25 to 1: full for text with a sentence end in every 25 words."""
-    ends = F.coalesce(F.regexp_count(text, F.lit("[.!?]")), F.lit(0))
-    return F.lit(0.25) + F.lit(0.75) * F.least(F.lit(1.0), ends * 25.0 / F.greatest(size, F.lit(1)))
+    return 0.25 + 0.75 * F.least(F.lit(1.0), size["ends"] * 25.0 / F.greatest(size["words"], F.lit(1)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: float) -> DataFrame:
@@ -71,13 +76,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words get a target of 0. An existing column ``mix`` is replaced; an empty table gives
     an empty result.
     """
-    size = word_count(docs[text_col])
     own = F.when(docs[id_col].isNull(), F.xxhash64(docs[text_col])).otherwise(F.xxhash64(docs[id_col]))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own), 11)
     u = (bits.cast("double") + 0.5) / float(1 << 53)
     # u ** (1 / weight) falls as -ln(u) / weight grows and stays between 0 and 1.
-    order = 1.0 - F.pow(u, 1.0 / prose_weight(docs[text_col], size))
-    measured = docs.withColumn("mix", F.struct(size.alias("size"), order.alias("order")))
+    sized = docs.withColumn("mix", text_size(docs[text_col]))
+    order = 1.0 - F.pow(u, 1.0 / prose_weight(F.col("mix")))
+    measured = sized.withColumn("mix", F.struct(F.col("mix.words").alias("size"), order.alias("order")))
 
     narrow = stored(measured.select(F.col(source_col).alias("source"), "mix.size", "mix.order"), "mix_sizes")
     totals = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))

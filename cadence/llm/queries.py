@@ -6,10 +6,10 @@ Each function takes a session and the folder that holds the tables as Parquet da
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import jaccard_join, licenses, mixing, sharding, url_filter
+from cadence.llm import bpe, jaccard_join, language, licenses, mixing, neighbours, sharding, text_search, toxicity, url_filter
 from cadence.session import configure, new_run_dir
 
 
@@ -66,3 +66,58 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, own)), ",").alias("labels"),
         F.coalesce(F.expr("array_max(transform(notices, d -> d.priority)) / 4.0D"), F.lit(0.0)).alias("score"))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again, and digest both."""
+    vocabulary = bpe.Vocabulary(spark)
+    coded = _table(spark, root, "documents").select("doc_id", vocabulary.encode(F.col("text")).alias("ids"))
+    back = coded.withColumn("bytes", vocabulary.decode(F.col("ids")))
+    return back.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents outside the fold held out for measuring."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    wanted = labels.where(_fold(5) != 0).where("toxic is not null").select("doc_id", "toxic")
+    labelled = docs.select("doc_id", "text").join(wanted, "doc_id")
+    return toxicity.ToxicityModel.fit(labelled, "doc_id", "text", "toxic")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is, and which of its sentences are."""
+    model = toxicity_model(spark, root)
+    scored = _table(spark, root, "documents").select("doc_id", model.score(F.col("text")).alias("found"))
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.sentences")
+
+
+def language_model(spark: SparkSession, root: str) -> language.LanguageModel:
+    """Learned from the documents outside the fold held out for measuring."""
+    docs = _table(spark, root, "documents").where(_fold(3) != 1)
+    return language.LanguageModel.fit(docs, "doc_id", "text", "lang")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document by its letters."""
+    model = language_model(spark, root)
+    judged = _table(spark, root, "documents").select("doc_id", model.predict(F.col("text")).alias("found"))
+    return judged.select("doc_id", (_fold(3) == 1).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), "vec_id", "embedding", "vec_id % 20 = 0")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match every hundredth one's most telling words best."""
+    return text_search.search_similar(_table(spark, root, "documents"), "doc_id", "text", "doc_id % 100 = 0")

@@ -130,3 +130,22 @@ def text_groups(column, most_bytes: int):
         stop = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most_bytes, "right")) - 1)
         yield at, min(stop, n)
         at = min(stop, n)
+
+
+def marks_per_text(column, is_mark: np.ndarray) -> np.ndarray:
+    """How many bytes of each text the 256-entry table ``is_mark`` picks out."""
+    data, bounds = utf8(column)
+    return np.diff(np.searchsorted(np.flatnonzero(is_mark[data]), bounds))
+
+
+def words_per_text(column, separators=ASCII_SPACES) -> np.ndarray:
+    """How many runs of bytes other than the separators each text holds."""
+    data, bounds = utf8(column)
+    word = np.ones(256, bool)
+    word[list(separators)] = False
+    word = word[data]
+    start = word.copy()
+    start[1:] &= ~word[:-1]
+    first = bounds[:-1][bounds[:-1] < bounds[1:]]
+    start[first] = word[first]
+    return np.diff(np.searchsorted(np.flatnonzero(start), bounds))
