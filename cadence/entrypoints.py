@@ -114,14 +114,15 @@ def time_dim_from_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def known_users_insert_new(spark: SparkSession, root: str) -> DataFrame:
-    """Insert-or-ignore listeners seen in plays into the users table, written as a new table."""
+    """Insert-or-ignore listeners seen in plays into the users table, in place of the old one."""
     log, known = tables.listen_log(spark, root), tables.known_users(spark, root)
     batch = filter_known_users(log, "bigint").select(
         "user_id", *star.PLAY_ORDER, F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     )
-    merged = insert_ignore(known, batch, ["user_id"], list(star.PLAY_ORDER))
-    return _write_new(spark, merged, "users_insert_new")
+    return _merged_in_place(
+        spark, known, lambda users: insert_ignore(users, batch, ["user_id"], list(star.PLAY_ORDER))
+    )
 
 
 def known_users_level_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -131,15 +132,19 @@ def known_users_level_upsert(spark: SparkSession, root: str) -> DataFrame:
         "user_id", *star.PLAY_ORDER, F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     )
-    merged = upsert_columns(known, batch, ["user_id"], ["level"], list(star.PLAY_ORDER))
-    return _write_new(spark, merged, "users_level_upsert")
+    return _merged_in_place(
+        spark, known, lambda users: upsert_columns(users, batch, ["user_id"], ["level"], list(star.PLAY_ORDER))
+    )
 
 
-def _write_new(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write a merged table to a new location and return it read back (never in place)."""
-    path = new_run_dir(spark, label)
-    df.write.mode("error").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+def _merged_in_place(spark: SparkSession, known: DataFrame, merge) -> DataFrame:
+    """Store the known users as a catalog table, merge into it and return the table by name."""
+    out, namespace = new_run_dir(spark, "users"), _namespace("users")
+    table = f"{namespace}.users"
+    sinks.create_namespace(spark, namespace, f"{out}/_namespace")
+    known.write.option("path", f"{out}/users").saveAsTable(table)
+    sinks.replace_table(spark, table, merge(spark.table(table)))
+    return spark.table(table)
 
 
 # ---------------------------------------------------------------- facts and whole loads
@@ -438,48 +443,61 @@ def extract_rejects(spark: SparkSession, root: str) -> DataFrame:
     return serving.extract_rejects(_extract(spark, root))
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, key: list[str], clustering: list[str]) -> DataFrame:
+def _keyed(spark: SparkSession, root: str, name: str) -> str:
+    """Build one lookup table and store it for its key; returns its name in the catalog."""
     configure(spark)
+    build, key, clustering = jobs.SERVING_LAYOUT[name]
     path = new_run_dir(spark, name)
     table = f"{_namespace('serving')}.{name}"
     sinks.create_namespace(spark, table.split(".")[0], f"{path}/_namespace")
-    sinks.write_keyed(df, table, f"{path}/{name}", key, clustering)
-    return spark.table(table)
+    sinks.write_keyed(build(_extract(spark, root)), table, f"{path}/{name}", key, clustering)
+    return table
 
 
 def play_information(spark: SparkSession, root: str) -> DataFrame:
     """(session, item) lookup table, stored bucketed on its key."""
-    return _stored(spark, serving.play_information(_extract(spark, root)), "play_information",
-                   ["session_id", "item_in_session"], [])
+    return sinks.read_keyed(spark, _keyed(spark, root, "play_information"))
 
 
 def user_plays(spark: SparkSession, root: str) -> DataFrame:
     """(user, session) lookup table, stored bucketed on its key and sorted by item."""
-    return _stored(spark, serving.user_plays(_extract(spark, root)), "user_plays",
-                   ["user_id", "session_id"], ["item_in_session"])
+    return sinks.read_keyed(spark, _keyed(spark, root, "user_plays"))
 
 
 def songs_played(spark: SparkSession, root: str) -> DataFrame:
     """song lookup table, stored bucketed on the song and sorted by user id."""
-    return _stored(spark, serving.songs_played(_extract(spark, root)), "songs_played", ["song"], ["user_id"])
+    return sinks.read_keyed(spark, _keyed(spark, root, "songs_played"))
+
+
+def _looked_up(spark: SparkSession, root: str, name: str, pick, lookup) -> DataFrame:
+    """Store a lookup table, pick a key from it, and read that key's one bucket by value."""
+    table = _keyed(spark, root, name)
+    params = pick(sinks.read_keyed(spark, table))
+    key = params.first()
+    if key is None:
+        return lookup(sinks.read_keyed(spark, table).limit(0), params)
+    return lookup(sinks.read_keyed(spark, table, **key.asDict()), spark.createDataFrame([key], params.schema))
 
 
 def lookup_session_item(spark: SparkSession, root: str) -> DataFrame:
     """Point lookup in play_information for the busiest session's first item."""
-    table = serving.play_information(_extract(spark, root))
-    return serving.lookup_session_item(table, serving.busiest_session_item(table))
+    return _looked_up(spark, root, "play_information", serving.busiest_session_item, serving.lookup_session_item)
 
 
 def lookup_user_session(spark: SparkSession, root: str) -> DataFrame:
     """Plays of the busiest (user, session) pair in user_plays, in item order."""
-    table = serving.user_plays(_extract(spark, root))
-    return serving.lookup_user_session(table, serving.busiest(table, ["user_id", "session_id"]))
+    return _looked_up(spark, root, "user_plays", lambda t: serving.busiest(t, ["user_id", "session_id"]),
+                      serving.lookup_user_session)
 
 
 def lookup_song_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Listeners of the song with the most listeners in songs_played, by user id."""
-    table = serving.songs_played(_extract(spark, root))
-    return serving.lookup_song_listeners(table, serving.busiest(table, ["song"]))
+    return _looked_up(spark, root, "songs_played", lambda t: serving.busiest(t, ["song"]), serving.lookup_song_listeners)
+
+
+def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Idle time between each listener's sessions."""
+    return reports.session_gaps(tables.listen_log(spark, root))
 
 
 def listener_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -90,13 +90,15 @@ def upsert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order:
 def serial_id(df: DataFrame, order: Sequence[str | Column], start: int | Column = 1, name: str = "id") -> DataFrame:
     """Consecutive ids ``start, start + 1, ...`` in ``order``, without a one-task global sort.
 
-    Rows are range-partitioned on the order and the layout is checkpointed so every
-    partition keeps its index; each partition numbers its own rows and adds the running
-    total of the earlier partitions' counts (one small row per partition, broadcast)."""
+    Rows are range-partitioned and sorted, and every partition counts its rows off while the
+    layout is checkpointed, so the numbers hold for good; the running total of the earlier
+    partitions' counts (one small row per partition, broadcast) is added."""
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    # The upper bits of this id are the partition, the lower 33 the row's place in it.
+    ranged = df.repartitionByRange(buckets, *order).sortWithinPartitions(*order)
+    ranged = ranged.withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranged = ranged.withColumn("_bucket", F.shiftright("_place", 33))
     counts = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
@@ -104,10 +106,10 @@ def serial_id(df: DataFrame, order: Sequence[str | Column], start: int | Column
             F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     start_col = start if isinstance(start, Column) else F.lit(start)
+    in_bucket = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (start_col - 1 + F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_bucket", "_rn", "_offset")
+        ranged.join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, (start_col + F.col("_offset") + in_bucket).cast("bigint"))
+        .drop("_bucket", "_place", "_offset")
     )

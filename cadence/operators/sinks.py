@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,15 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
 
 
 def create_tables(spark: SparkSession, namespace: str, specs: Sequence[TableSpec], root: str) -> None:
-    """Create a namespace and its empty typed tables if absent (idempotent)."""
+    """Create a namespace and its empty typed tables if absent (idempotent).
+
+    A table that is created starts in a version folder of its own, so the files of an
+    earlier, dropped table under the same root never show up in it."""
     create_namespace(spark, namespace, f"{root}/_namespace")
     for spec in specs:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{spec.name}` ({spec.ddl}) USING parquet "
-            f"LOCATION '{root}/{spec.name}'"
+            f"LOCATION '{_fresh_version(f'{root}/{spec.name}')}'"
         )
 
 
@@ -119,25 +123,47 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
+def _fresh_version(base: str) -> str:
+    return f"{base}/_v-{uuid.uuid4().hex[:12]}"
+
+
+@dataclass
+class NewVersion:
+    """Rows written beside a live table, which does not show them before ``repoint``."""
+
+    table: str
+    path: str
+    rows: DataFrame
+
+
+def write_version(spark: SparkSession, table: str, df: DataFrame) -> NewVersion:
+    """Write ``df`` (by position, in the table's types) to a fresh folder beside the table."""
+    target = spark.table(table).schema
+    typed = df.toDF(*target.fieldNames()).select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+    path = _fresh_version(table_location(spark, table).rstrip("/").split("/_v-")[0])
+    typed.write.mode("error").parquet(path)
+    return NewVersion(table, path, spark.read.schema(target).parquet(path))
+
+
+def repoint(spark: SparkSession, version: NewVersion) -> None:
+    """Make a written version the table's content."""
+    spark.sql(f"ALTER TABLE {version.table} SET LOCATION '{version.path}'")
+    spark.catalog.refreshTable(version.table)
+
+
 def replace_table(
     spark: SparkSession, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None
 ) -> DataFrame:
     """Replace a table's rows without a window in which it is empty or half written.
 
-    The new rows (by position, in the table's types) are written to a fresh version
-    folder beside the current one and read back; ``check`` may raise to abort, leaving the
-    table untouched; only then is the table repointed. Returns the new rows as read back."""
-    target = spark.table(table).schema
-    typed = df.toDF(*target.fieldNames()).select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
-    base = table_location(spark, table).rstrip("/").split("/_v-")[0]
-    fresh = f"{base}/_v-{uuid.uuid4().hex[:12]}"
-    typed.write.mode("error").parquet(fresh)
-    written = spark.read.schema(target).parquet(fresh)
+    The new rows are written beside the current ones and read back; ``check`` may raise to
+    abort, leaving the table untouched; only then is the table repointed. Returns the new
+    rows as read back."""
+    version = write_version(spark, table, df)
     if check is not None:
-        check(written)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
-    spark.catalog.refreshTable(table)
-    return written
+        check(version.rows)
+    repoint(spark, version)
+    return version.rows
 
 
 def load_fact(
@@ -147,17 +173,24 @@ def load_fact(
     return replace_table(spark, table, df, check)
 
 
+KEY_HASH = "key_hash"
+
+
 def write_keyed(
     df: DataFrame, table: str, path: str, partition_key: Sequence[str], clustering: Sequence[str] = (),
-    buckets: int = 16,
+    buckets: int | None = None,
 ) -> None:
     """Lay a table out for one access path, as a catalog table at ``path``.
 
-    Rows are bucketed on the first partition-key column (Spark prunes buckets only on a
-    single bucket column) and sorted by the whole partition key and then the clustering
-    key, so a key lookup reads one bucket and, inside it, only the row groups whose
-    min/max statistics cover the key."""
+    Rows are bucketed on the whole partition key, so one value of a key's first column,
+    however frequent, is spread over all buckets. Spark prunes buckets on a single column
+    only, so a key of several columns is stored with its hash, ``key_hash``, which
+    ``read_keyed`` leaves out. Rows are sorted by the partition key and then the clustering
+    key. ``buckets`` defaults to the session's shuffle partitions, which grow with the data."""
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lead = partition_key[0]
+    if len(partition_key) > 1:
+        df, lead = df.withColumn(KEY_HASH, F.xxhash64(*partition_key)), KEY_HASH
     (
         df.repartition(buckets, lead)
         .write.mode("overwrite").format("parquet").option("path", path)
@@ -166,6 +199,19 @@ def write_keyed(
     )
 
 
+def read_keyed(spark: SparkSession, table: str, **key: object) -> DataFrame:
+    """A keyed table's rows, or those of one partition key given by value
+    (columns in the key's order): one bucket is read."""
+    rows = spark.table(table)
+    if key:
+        values = {c: F.lit(v).cast(rows.schema[c].dataType) for c, v in key.items()}
+        for c, v in values.items():
+            rows = rows.where(F.col(c) == v)
+        if KEY_HASH in rows.columns:
+            rows = rows.where(F.col(KEY_HASH) == F.xxhash64(*values.values()))
+    return rows.drop(KEY_HASH)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str, properties: dict | None = None) -> None:
     """Deliver a table to a relational database over JDBC (``mode``: overwrite or append)."""
     if mode not in ("overwrite", "append"):

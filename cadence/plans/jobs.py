@@ -147,27 +147,27 @@ def run_refresh(
     spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str, root: str,
     minimum: int = 1, time_mode: str = "replace",
 ) -> DataFrame:
-    """Hourly full reload: restage, replace the fact and dimensions, then gate on row counts.
+    """Hourly full reload: restage, build all five star tables, check them, then replace them.
 
-    Every replacement is written beside the live table and checked before the table is
-    repointed, so a failed run never leaves a table empty. ``time_mode='append'`` keeps
+    Every table is written beside its live one and all five are checked before the first is
+    repointed, so a failed run leaves the whole star as it was. ``time_mode='append'`` keeps
     appending time rows on every run, as a scheduler that never clears them would."""
+    if time_mode not in ("replace", "append"):
+        raise ValueError("time_mode must be 'replace' or 'append'")
     sinks.create_tables(spark, namespace, REFRESH_TABLES, root)
     stage_sources(spark, namespace, records, log, replace=True)
     t = f"{namespace}."
-
-    def at_least(name: str):
-        def check(df: DataFrame) -> None:
-            quality.gate(spark, quality.check_min_rows({name: df}, minimum), f"{name} before replace")
-        return check
-
-    fact = sinks.load_fact(spark, t + "songplays", star.fact_refresh(log, records), at_least("songplays"))
-    built = refresh_tables(fact, records, log)
-    for name in ("users", "songs", "artists"):
-        sinks.load_dimension(spark, t + name, built[name], "replace")
-    sinks.load_dimension(spark, t + "time", built["time"], time_mode)
-    report = quality.check_min_rows({n: spark.table(t + n) for n in REFRESH_NAMES}, minimum)
-    quality.gate(spark, report, "row-count gate")
+    versions = {"songplays": sinks.write_version(spark, t + "songplays", star.fact_refresh(log, records))}
+    built = refresh_tables(versions["songplays"].rows, records, log)
+    for name in REFRESH_NAMES[1:]:
+        versions[name] = sinks.write_version(spark, t + name, built[name])
+    report = quality.check_min_rows({name: v.rows for name, v in versions.items()}, minimum)
+    quality.gate(spark, report, "row counts before replacing")
+    for name, version in versions.items():
+        if name == "time" and time_mode == "append":
+            sinks.load_dimension(spark, t + name, version.rows, "append")
+        else:
+            sinks.repoint(spark, version)
     return spark.table(t + "songplays")
 
 
@@ -243,7 +243,7 @@ SERVING_LAYOUT = {
 
 
 def run_serving(
-    spark: SparkSession, csv_rows: DataFrame, namespace: str, root: str, buckets: int = 16
+    spark: SparkSession, csv_rows: DataFrame, namespace: str, root: str, buckets: int | None = None
 ) -> ServingOutput:
     """Consolidate CSV event rows into the extract (written as quoted CSV) and load the
     three lookup tables, each bucketed on its partition key and sorted for its lookup."""

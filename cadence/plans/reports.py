@@ -203,12 +203,12 @@ def match_rate_by_rule(log: DataFrame, records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- estimates over the whole log
 
 
-def approx_listeners_per_song(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct identified listeners per (song, artist), by HyperLogLog++ sketches
-    that merge partially on the map side."""
+def approx_listeners_per_song(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct identified listeners per (song, artist), by sketches that merge
+    partially on the map side. A sketch is exact for few listeners and grows with them."""
     plays = filter_known_users(log, "bigint")
     return plays.groupBy("song", "artist").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("listeners")
     )
 
 
@@ -249,12 +249,42 @@ def listener_retention(log: DataFrame) -> DataFrame:
     many of them play again the following week, and that share.
 
     Built from distinct (listener, week) pairs joined to the same pairs a week later, so
-    the join moves one row per listener and week, however active the listener is."""
+    the join moves one row per listener and week, however active the listener is. The last
+    week has no following week in the log, so its two follow-up columns are null."""
     active = filter_known_users(log, "bigint").select(
         "user_id", F.to_date(F.date_trunc("week", event_time_millis("ts"))).alias("week_start")
     ).distinct()
     next_week = active.select("user_id", F.date_sub("week_start", 7).alias("week_start"), F.lit(1).alias("_back"))
     joined = active.join(next_week, ["user_id", "week_start"], "left")
-    return joined.groupBy("week_start").agg(
+    weeks = joined.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("active_listeners"), F.count("_back").alias("retained_next_week")
-    ).withColumn("retention", F.col("retained_next_week") / F.col("active_listeners"))
+    )
+    followed = F.col("week_start") < F.max("week_start").over(Window.partitionBy())  # one row per week
+    return weeks.select(
+        "week_start", "active_listeners", F.when(followed, F.col("retained_next_week")).alias("retained_next_week"),
+        F.when(followed, F.col("retained_next_week") / F.col("active_listeners")).alias("retention"),
+    )
+
+
+def session_gaps(log: DataFrame) -> DataFrame:
+    """Per identified listener: sessions, and the distribution of idle time between them.
+
+    A session lasts from its first to its last event. Idle time runs from the latest end of
+    the listener's earlier sessions to the next start, and is 0 where sessions overlap. The
+    log is reduced to one row per session before any listener's rows meet."""
+    user = trimmed_int("userId", "bigint")
+    sessions = log.where(F.col("sessionId").isNotNull()).select(user.alias("user_id"), "sessionId", "ts").where(
+        "user_id is not null"
+    ).groupBy("user_id", "sessionId").agg(F.min("ts").alias("start"), F.max("ts").alias("stop"))
+    # Of sessions that start together the longest counts first; all others then have no idle time.
+    order = Window.partitionBy("user_id").orderBy("start", F.desc("stop"), "sessionId")
+    before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    idle = sessions.withColumn("idle", F.greatest(F.col("start") - before, F.when(before.isNotNull(), 0)))
+    ranked = idle.withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("idle").asc_nulls_last())))
+    ranked = ranked.withColumn("n", F.count("idle").over(Window.partitionBy("user_id")))
+    return ranked.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.min("idle").alias("min_idle_ms"),
+        F.max(F.when(F.expr("place = (n + 1) div 2"), F.col("idle"))).alias("median_idle_ms"),
+        F.max(F.when(F.expr("place = (9 * n + 9) div 10"), F.col("idle"))).alias("p90_idle_ms"),
+        F.max("idle").alias("max_idle_ms"), F.avg("idle").alias("mean_idle_ms"),
+    )

@@ -89,7 +89,7 @@ def scan_csv_tree(spark: SparkSession, root: str, multiline: bool = False) -> Da
         spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
         .option("header", True).option("escape", '"').option("quote", '"')
         .option("multiLine", multiline).option("encoding", "UTF-8")
-        .option("emptyValue", "").option("nullValue", None)
+        .option("emptyValue", "").option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
     )

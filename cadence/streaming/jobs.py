@@ -179,10 +179,11 @@ def merge_users(state: DataFrame, delta: DataFrame) -> DataFrame:
 
 def _users_now(spark: SparkSession, users_root: str, known_users: DataFrame, upto: int | None = None) -> DataFrame:
     """The users table as of batch ``upto``: the newest compacted base (or the known users)
-    with the deltas written after it folded in."""
+    with the deltas written after it folded in. Only bases older than ``upto`` are used, so a
+    replayed compaction never reads the base that it overwrites."""
     state_schema, delta_schema = _schema(USER_STATE), _schema(USER_DELTA)
     bases = versions.all_versions(spark, f"{users_root}/bases", state_schema)
-    base_ids = [] if bases is None else [i for i in versions.version_ids(bases) if upto is None or i <= upto]
+    base_ids = [] if bases is None else [i for i in versions.version_ids(bases) if upto is None or i < upto]
     base_id = base_ids[-1] if base_ids else -1
     if base_ids:
         state = bases.where(F.col("batch_id") == F.lit(base_id)).drop("batch_id")
@@ -287,11 +288,11 @@ def _latest_per_key(df: DataFrame) -> DataFrame:
 
 
 def _merged(spark: SparkSession, table_root: str, schema, upto: int | None = None) -> DataFrame | None:
-    """The newest base (at or before ``upto``) merged with the deltas written after it."""
+    """The newest base (older than ``upto``, which a replay overwrites) merged with the deltas after it."""
     base_ids, base = [], None
     bases = versions.all_versions(spark, f"{table_root}/bases", schema)
     if bases is not None:
-        base_ids = [i for i in versions.version_ids(bases) if upto is None or i <= upto]
+        base_ids = [i for i in versions.version_ids(bases) if upto is None or i < upto]
     base_id = base_ids[-1] if base_ids else -1
     if base_ids:
         base = bases.where(F.col("batch_id") == F.lit(base_id)).drop("batch_id")

@@ -4,6 +4,7 @@ tolerances; and the schema-creation job against the tables it must create."""
 import math
 
 from cadence import entrypoints
+from cadence.plans import reports
 from tests.compare import data_dir, duckdb_rows
 
 KNOWN_PLAYS = """
@@ -70,3 +71,20 @@ def test_star_schema_create_makes_seven_typed_tables(spark):
     assert described["staging_songs"]["row_count"] == n_cat[0][0]
     assert all(described[t]["row_count"] == 0 for t in ("songplays", "users", "songs", "artists", "time"))
     assert "`registration` float" in described["staging_events"]["columns"]
+
+
+def test_small_groups_of_listeners_are_estimated_closely(spark):
+    plays = spark.range(20_000).selectExpr("id AS song_no", "explode(sequence(0L, 1 + id % 18)) AS k").selectExpr(
+        "concat('s', song_no) AS song", "'a' AS artist", "'NextSong' AS page", "cast(song_no * 31 + k * 7919 AS string) AS userId")
+    found = reports.approx_listeners_per_song(plays).selectExpr("listeners", "2 + cast(substring(song, 2) AS long) % 18 AS exact")
+    assert found.count() == 20_000
+    assert found.where("abs(listeners - exact) > 0.05 * exact").count() == 0
+
+
+def test_session_gaps_by_hand(spark):
+    # Listener 1: sessions 0-10, 15-20, 12-13 (inside nothing) and 18-30; listener 2: one session.
+    rows = [("1", 1, 0), ("1", 1, 10), (" 1", 2, 15), ("1", 2, 20), ("1", 3, 12), ("1", 3, 13), ("1", 4, 18), ("1", 4, 30),
+            ("2", 5, 7), ("", 6, 1), ("1", None, 99)]
+    log = spark.createDataFrame(rows, "userId string, sessionId long, ts long")
+    got = {r["user_id"]: tuple(r)[1:] for r in reports.session_gaps(log).collect()}
+    assert got == {1: (4, 0, 2, 2, 2, 4 / 3), 2: (1, None, None, None, None, None)}

@@ -33,7 +33,7 @@ def test_warehouse_reset_makes_loads_repeatable(spark, scratch):
     fact = jobs.run_warehouse(spark, cat, log, ns, f"{scratch}/a")
     assert fact.count() == 8
     assert fact.where(F.col("songplay_id").isNotNull()).count() == 0
-    assert jobs.run_warehouse(spark, cat, log, ns, f"{scratch}/b").count() == 8
+    assert jobs.run_warehouse(spark, cat, log, ns, f"{scratch}/a").count() == 8
     assert spark.table(f"{ns}.staging_events").count() == 6
     assert spark.table(f"{ns}.users").count() == 3
     assert spark.table(f"{ns}.time").count() == 3
@@ -51,6 +51,17 @@ def test_refresh_gate_fails_without_emptying_tables(spark, scratch):
     assert spark.table(f"{ns}.songplays").count() == 6
 
 
+def test_refresh_with_an_empty_catalog_leaves_every_table(spark, scratch):
+    cat, log = fixtures.catalog(spark), fixtures.log(spark)
+    ns = _ns("rf")
+    jobs.run_refresh(spark, cat, log, ns, f"{scratch}/rf")
+    before = {n: spark.table(f"{ns}.{n}").count() for n in jobs.REFRESH_NAMES}
+    with pytest.raises(QualityError):
+        jobs.run_refresh(spark, cat.limit(0), log, ns, f"{scratch}/rf")
+    assert {n: spark.table(f"{ns}.{n}").count() for n in jobs.REFRESH_NAMES} == before
+    assert min(before.values()) > 0
+
+
 def test_refresh_time_append_mode_grows(spark, scratch):
     cat, log = fixtures.catalog(spark), fixtures.log(spark)
     ns = _ns("rf")
@@ -86,6 +97,6 @@ def test_serving_job_writes_extract_and_keyed_tables(spark, scratch):
     assert lines.count("\n") == 6  # header plus five rows
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED {ns}.play_information").collect()
     text = " ".join(f"{r[0]} {r[1]}" for r in detail)
-    assert "Bucket Columns" in text and "session_id" in text
+    assert "Bucket Columns" in text and "key_hash" in text
     hit = spark.table(f"{ns}.play_information").where("session_id = 9 AND item_in_session = 0")
     assert [r["song"] for r in hit.collect()] == ["Dusk"]

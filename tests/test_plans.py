@@ -47,7 +47,7 @@ def test_key_lookup_reads_one_bucket(spark, scratch):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        hit = spark.table(f"{ns}.play_information").where("session_id = 9 AND item_in_session = 0")
+        hit = sinks.read_keyed(spark, f"{ns}.play_information", session_id=9, item_in_session=0)
         plan = _plan(hit)
     finally:
         spark.conf.set(key, before)
@@ -73,3 +73,12 @@ def test_lake_from_raw_json_trees_equals_lake_from_landed_tables(spark, scratch)
     b = jobs.read_lake_songplays(spark, jobs.run_lake(spark, cat, log, f"{scratch}/b").songplays)
     key = lambda df: sorted(map(tuple, df.drop("songplay_id").collect()))
     assert key(a) == key(b) and len(key(a)) == 7
+
+
+def test_a_busy_user_is_spread_over_buckets(spark, scratch):
+    ns = "spread_" + os.path.basename(scratch).replace("-", "_")
+    sinks.create_namespace(spark, ns, f"{scratch}/ns")
+    plays = spark.range(400).selectExpr("15 AS user_id", "int(id) AS session_id", "0 AS item_in_session")
+    sinks.write_keyed(plays, f"{ns}.plays", f"{scratch}/plays", ["user_id", "session_id"], ["item_in_session"], buckets=8)
+    assert len(spark.table(f"{ns}.plays").inputFiles()) == 8
+    assert sinks.read_keyed(spark, f"{ns}.plays", user_id=15, session_id=7).collect() == [(15, 7, 0)]
