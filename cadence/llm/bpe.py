@@ -29,7 +29,7 @@ from cadence.llm.text_arrays import as_text_array, list_array
 # The split pattern that belongs to the vocabulary files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Each worker remembers so many pre-tokens and words, none of LONG characters or more.
-KNOWN_PIECES, KNOWN_WORDS, LONG = 500_000, 300_000, 100
+KNOWN_PIECES, KNOWN_WORDS, LONG = 300_000, 100_000, 100
 
 
 _BIT = [1 << i for i in range(1024)]

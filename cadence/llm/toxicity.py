@@ -20,6 +20,7 @@ from cadence.llm.text_arrays import WordReader, as_text_array, mix, text_groups,
 SLOT_BITS = 18
 STEMS = (4, 6)
 GROUP_BYTES = 4 << 20
+FIT_BYTES = 1 << 20
 # Words are runs of letters, digits and non-ASCII bytes; sentences end at . ! ? and line ends.
 NOT_WORD = [b for b in range(128) if not chr(b).isalnum()]
 SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
@@ -83,31 +84,39 @@ def fit_weights(table: pa.Table, steps: int, least_docs: int, penalty: float) ->
     unexplained toxic documents a feature must account for to get any weight.
     """
     weights, bias = np.zeros(1 << SLOT_BITS), -6.0
-    if not len(table):
-        return {"weights": weights.astype(np.float32), "bias": np.array([bias])}
-    label = table.column("label").to_numpy().astype(float)
-    slots, first, bounds, _ = sentences(WordReader(NOT_WORD), table.column("text"))
-    if not len(slots):
-        return {"weights": weights.astype(np.float32), "bias": np.array([bias])}
-    count = np.diff(np.append(first, len(slots)))  # features per sentence
-    sentence = np.repeat(np.arange(len(first)), count)
-    text = np.searchsorted(bounds, sentence, "right") - 1
-    pairs = np.unique(slots * len(label) + text)
-    spread = np.bincount(pairs // len(label), minlength=1 << SLOT_BITS)
-    toxic = np.bincount(pairs // len(label), weights=label[pairs % len(label)], minlength=1 << SLOT_BITS)
-    known = spread >= least_docs
+    texts, reader = as_text_array(table.column("text")), WordReader(NOT_WORD)
+    label = np.array(table.column("label").to_pylist(), float)
+    groups = list(text_groups(texts, FIT_BYTES))
+    spread, toxic = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
+    for a, b in groups:
+        slots, first, bounds, _ = sentences(reader, texts[a:b])
+        ends = np.append(first, len(slots))[bounds]
+        for i, (x, y) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
+            held = np.unique(slots[x:y])
+            spread[held] += 1
+            toxic[held] += label[a + i]
     # Start from how much likelier toxic documents are to hold the feature; one that they
     # hold no more often than others do has nothing to learn.
     rate = (toxic + 0.5) / (label.sum() + 1) * (len(label) - label.sum() + 1) / (spread - toxic + 0.5)
-    weights[known] = np.maximum(np.log(rate[known]) - 1.0, 0.0)
-    use = weights[slots] > 0
-    slots, sentence = slots[use], sentence[use]
+    weights = np.where(spread >= least_docs, np.maximum(np.log(rate) - 1.0, 0.0), 0.0)
+    # Only those features are kept of the texts, so the sample takes little memory.
+    kept, counts, ends = [np.zeros((2, 0), np.int64)], 0, [np.zeros(1, np.int64)]
+    for a, b in groups:
+        slots, first, bounds, _ = sentences(reader, texts[a:b])
+        use = np.flatnonzero(weights[slots] > 0)
+        kept.append(np.stack([slots[use], np.searchsorted(first, use, "right") - 1 + counts]))
+        ends.append(bounds[1:] + counts)
+        counts += len(first)
+    slots, sentence = np.concatenate(kept, axis=1)
+    bounds = np.concatenate(ends)
+    if not counts:
+        return {"weights": weights.astype(np.float32), "bias": np.array([bias])}
     slot, slots = np.unique(slots, return_inverse=True)
     own = weights[slot]
-    text = np.searchsorted(bounds, np.arange(len(first)), "right") - 1
+    text = np.searchsorted(bounds, np.arange(counts), "right") - 1
     moment, square = np.zeros(len(own) + 1), np.zeros(len(own) + 1)
     for step in range(1, steps + 1):
-        p = _sigmoid(np.bincount(sentence, own[slots], len(first)) + bias)
+        p = _sigmoid(np.bincount(sentence, own[slots], counts) + bias)
         none = combine(p, bounds)
         some = np.maximum(-np.expm1(none), 1e-9)
         # d log-likelihood / d z of a sentence: p for a document of label 1, scaled by how
