@@ -2,20 +2,19 @@
 
 Each match of the split pattern (a pre-token) is encoded by itself. Its next merge comes
 from a queue of one bucket per rank: a bucket holds the linked-list positions at which a
-pair of that rank stands, and a three-level bitmap over the ranks finds the lowest bucket in
-use by its first set bit. Positions whose pair has changed meanwhile are skipped when they
-come up. A pre-token of n bytes takes about n steps, however long it is.
+pair of that rank stands, and a bitmap of two levels over the ranks finds the lowest bucket
+in use by its first set bit. Positions whose pair has changed meanwhile are skipped when they
+come up. A long pre-token of n bytes takes about n steps, however long it is; the short ones
+of many texts share one queue, so a step merges a pair in all pre-tokens that hold it.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
+import sys
 import zlib
-from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +23,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.llm.text_arrays import as_text_array, list_array
+from cadence.llm.text_arrays import as_text_array, list_array, text_groups
 
 # The split pattern that belongs to the vocabulary files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Each worker remembers so many pre-tokens and words, none of LONG characters or more.
-KNOWN_PIECES, KNOWN_WORDS, LONG = 300_000, 100_000, 100
+# Pre-tokens of LONG bytes or more have a queue of their own; a worker remembers about
+# KNOWN_PIECES of the others. Texts are encoded in groups of about GROUP_BYTES.
+LONG, KNOWN_PIECES, GROUP_BYTES = 100, 300_000, 8 << 20
 
 
 _BIT = [1 << i for i in range(1024)]
@@ -95,40 +95,138 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class RankQueue:
+    """Positions in one bucket per rank, with a two-level bitmap of the ranks in use."""
+
+    def __init__(self):
+        self.buckets: dict[int, list[int]] = {}
+        self.words: dict[int, int] = {}
+        self.used = 0
+
+    def add(self, positions: np.ndarray, rank_at: np.ndarray) -> None:
+        """Put each position in the bucket of its rank."""
+        buckets = self.buckets
+        for rank, position in zip(rank_at[positions].tolist(), positions.tolist()):
+            if rank in buckets:
+                buckets[rank].append(position)
+            else:
+                buckets[rank] = [position]
+                word = rank >> 8
+                self.words[word] = self.words.get(word, 0) | _BIT[rank & 255]
+                self.used |= _BIT[word]
+
+    def lowest(self) -> int | None:
+        """The lowest rank in use, by the first set bit of each level."""
+        if not self.used:
+            return None
+        word = (self.used & -self.used).bit_length() - 1
+        bits = self.words[word]
+        return (word << 8) + (bits & -bits).bit_length() - 1
+
+    def take(self, rank: int) -> list[int]:
+        """Empty the bucket of a rank."""
+        word = rank >> 8
+        self.words[word] &= ~_BIT[rank & 255]
+        if not self.words[word]:
+            self.used &= ~_BIT[word]
+        return self.buckets.pop(rank)
+
+
 class Encoder:
     """Encodes texts with the ranks of a vocabulary that holds every single byte."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.split = regex.compile(SPLIT).findall
-        # A single space with other characters on both sides always begins a pre-token, so
-        # texts without longer white space around spaces can be cut there and the parts
-        # looked up whole.
-        self.mixed_space = re.compile(r" \s|\s ").search
-        self.piece_ids = lru_cache(KNOWN_PIECES)(self.encode_piece)
-        self.word_ids = lru_cache(KNOWN_WORDS)(self.encode_word)
-
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        """Token ids of one pre-token."""
-        data = piece.encode("utf-8")
-        known = self.ranks.get(data)
-        return (known,) if known is not None else tuple(merge_by_rank(data, self.ranks))
-
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Token ids of a space and what follows it up to the next."""
-        return tuple(self.encode_part(" " + word))
-
-    def encode_part(self, text: str) -> list[int]:
-        return [i for piece in self.split(text)
-                for i in (self.piece_ids(piece) if len(piece) < LONG else self.encode_piece(piece))]
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a whole text, as int32."""
-        if self.mixed_space(text):
-            return np.array(self.encode_part(text), np.int32)
-        first, *rest = text.split(" ")
-        words = (self.word_ids(word) if len(word) < LONG else self.encode_word(word) for word in rest)
-        return np.fromiter(chain(self.encode_part(first), chain.from_iterable(words)), np.int32)
+        self.known: dict[str, bytes] = {}
+        # The id of the slots that stand between pre-tokens; no pair holds it.
+        self.gap = max(ranks.values()) + 1
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        merges = [(ranks[token[:cut]] * (self.gap + 1) + ranks[token[cut:]], rank)
+                  for token, rank in ranks.items() for cut in range(1, len(token))
+                  if token[:cut] in ranks and token[cut:] in ranks]
+        self.pairs, self.pair_ranks = np.array(sorted(merges), np.int64).reshape(-1, 2).T.copy()
+
+    def rank_of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks at which neighbouring tokens merge; -1 for those that never do."""
+        if not len(self.pairs):
+            return np.full(len(left), _NO_PAIR)
+        wanted = left * (self.gap + 1) + right
+        at = np.minimum(self.pairs.searchsorted(wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], _NO_PAIR)
+
+    def merge_many(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids (int32, as bytes) of many short pre-tokens, which share one queue.
+
+        Their bytes lie in one linked list with a gap around each. A step takes the bucket of
+        the lowest rank and merges its leftmost pair in every pre-token; further pairs of the
+        same rank in a pre-token stay in the bucket, as a merge can make a pair of lower rank.
+        """
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(lengths + 1)
+        token = self.byte_ids[np.frombuffer(b"\0" + b"\0".join(pieces) + b"\0", np.uint8)]
+        token[0] = token[ends] = self.gap
+        owner = np.repeat(np.arange(len(pieces) + 1), np.concatenate([[1], lengths + 1]))
+        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        pair = np.append(self.rank_of_pairs(token[:-1], token[1:]), _NO_PAIR)
+        queue = RankQueue()
+        queue.add(np.flatnonzero(pair >= 0), pair)
+        while (rank := queue.lowest()) is not None:
+            at = np.array(queue.take(rank))
+            at = at[pair[at] == rank]  # the others have changed since
+            if len(at) > 1:
+                at.sort()
+                further = np.zeros(len(at), bool)
+                np.equal(owner[at[1:]], owner[at[:-1]], out=further[1:])
+                if further.any():
+                    queue.add(at[further], pair)
+                    at = at[~further]
+            elif not len(at):
+                continue
+            gone = after[at]
+            end = after[gone]
+            after[at], before[end], token[at] = end, at, rank
+            token[gone] = pair[gone] = _NO_PAIR
+            left, right = np.concatenate([before[at], at]), np.concatenate([at, end])
+            pair[left] = new = self.rank_of_pairs(token[left], token[right])
+            queue.add(left[new >= 0], pair)
+        kept = (token >= 0) & (token < self.gap)
+        stops = np.cumsum(kept)[ends] * 4
+        ids = token[kept].astype(np.int32).tobytes()
+        return [ids[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
+
+    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """Token ids (int32, as bytes) of different pre-tokens."""
+        found = list(map(self.known.get, pieces))
+        short = []
+        for i, ids in enumerate(found):
+            if ids is None:
+                data = pieces[i].encode("utf-8")
+                if (rank := self.ranks.get(data)) is not None:
+                    found[i] = self.known[pieces[i]] = rank.to_bytes(4, sys.byteorder)
+                elif len(data) >= LONG:
+                    found[i] = np.array(merge_by_rank(data, self.ranks), np.int32).tobytes()
+                else:
+                    short.append((i, data))
+        if short:
+            for (i, _), ids in zip(short, self.merge_many([data for _, data in short])):
+                found[i] = self.known[pieces[i]] = ids
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of whole texts, as int32, and how many each text has."""
+        split = [pa.array(self.split(text.as_py()), pa.string()) for text in texts]
+        coded = pa.concat_arrays(split).dictionary_encode()
+        ids = self.piece_ids(coded.dictionary.to_pylist())
+        piece = coded.indices.to_numpy()
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        first, sizes = (np.cumsum(size) - size)[piece], size[piece]
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(first - stops[:-1], sizes) + np.arange(stops[-1])
+        bounds = np.cumsum([0, *map(len, split)])
+        return np.frombuffer(b"".join(ids), np.int32)[places], np.diff(stops[bounds])
 
 
 def read_ranks(file: bytes) -> dict[bytes, int]:
@@ -159,9 +257,10 @@ class Vocabulary:
             encoder = Vocabulary._encoders.get(key)
             if encoder is None:
                 encoder = Vocabulary._encoders[key] = Encoder(read_ranks(file.value))
-            found = [encoder.encode(t) for t in as_text_array(texts).to_pylist()]
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
-            return list_array(np.concatenate([np.zeros(0, np.int32), *found]), bounds)
+            texts = as_text_array(texts)
+            found = [encoder.encode(texts[a:b]) for a, b in text_groups(texts, GROUP_BYTES)]
+            values, sizes = ([np.concatenate(x) for x in zip(*found)] if found else (np.zeros(0, np.int32), []))
+            return list_array(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
         return F.arrow_udf(ids, T.ArrayType(T.IntegerType()))(text)
 
