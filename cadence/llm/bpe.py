@@ -262,7 +262,9 @@ class Vocabulary:
             values, sizes = ([np.concatenate(x) for x in zip(*found)] if found else (np.zeros(0, np.int32), []))
             return list_array(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
-        return F.arrow_udf(ids, T.ArrayType(T.IntegerType()))(text)
+        # Deterministic functions are copied into every expression over their result, such as
+        # ``decode``, and would run once for each.
+        return F.arrow_udf(ids, T.ArrayType(T.IntegerType())).asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the tokens stand for; empty for null."""
