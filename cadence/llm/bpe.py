@@ -29,7 +29,7 @@ from cadence.llm.text_arrays import as_text_array, list_array, text_groups
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pre-tokens of LONG bytes or more have a queue of their own; a worker remembers about
 # KNOWN_PIECES of the others. Texts are encoded in groups of about GROUP_BYTES.
-LONG, KNOWN_PIECES, GROUP_BYTES = 100, 300_000, 8 << 20
+LONG, KNOWN_PIECES, GROUP_BYTES = 100, 300_000, 2 << 20
 
 
 _BIT = [1 << i for i in range(1024)]
