@@ -210,6 +210,16 @@ def match_rate_by_rule(spark: SparkSession, root: str) -> DataFrame:
     return reports.match_rate_by_rule(tables.listen_log(spark, root), tables.song_records(spark, root))
 
 
+def catalog_coverage_by_artist(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each artist's plays that the catalog covers under each matching rule."""
+    return reports.catalog_coverage_by_artist(tables.listen_log(spark, root), tables.song_records(spark, root))
+
+
+def star_play_report(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners by month, artist and song, with subtotals."""
+    return reports.star_play_report(tables.listen_log(spark, root), tables.song_records(spark, root))
+
+
 def plays_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Plays per listener of the row-wise fact (one fact row per play)."""
     return reports.plays_per_user_from_plays(tables.listen_log(spark, root))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import event_time_millis, is_play, trimmed_int, truncate_toward_zero
-from cadence.operators.relational import filter_known_users, filter_plays, song_lookup
+from cadence.operators.relational import filter_known_users, filter_plays, lookup_first_match, song_lookup
 from cadence.plans.star import artists_distinct, artists_first, catalog_pairs, songs_distinct, songs_first
 
 
@@ -158,48 +158,81 @@ def _rule_counts(keys: DataFrame, fanout: DataFrame, on: list[str], keep_unmatch
     )
 
 
+def _catalog_keys(records: DataFrame) -> dict[str, DataFrame]:
+    """Per song-matching rule: its match keys, named as plays name them, and how many catalog
+    rows (``_fanout``) a play with that key finds."""
+    cnt = F.count(F.lit(1)).alias("_fanout")
+    title, name = F.col("title").alias("song"), F.col("artist_name").alias("artist")
+    return {
+        "lake": catalog_pairs(songs_distinct(records), artists_distinct(records)).groupBy(
+            title, F.col("name").alias("artist")).agg(cnt),
+        "warehouse": records.groupBy(title).agg(cnt),
+        "refresh": records.groupBy(title, name, truncate_toward_zero("duration").alias("secs")).agg(cnt),
+        "upsert": song_lookup(songs_first(records), artists_first(records)).select(
+            title, F.col("name").alias("artist"), F.col("duration").alias("length"), F.lit(1).alias("_fanout")),
+    }
+
+
+def _plays_per_key(log: DataFrame) -> DataFrame:
+    """Plays counted once per artist, song and length."""
+    per_key = filter_plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_plays"))
+    return per_key.withColumn("secs", truncate_toward_zero("length"))
+
+
 def match_rate_by_rule(log: DataFrame, records: DataFrame) -> DataFrame:
     """For each song-matching rule: plays, plays given a song id, and fact rows produced.
 
     Plays are counted once per (song, artist, length) and the catalog once per match key
     of each rule; joining the two counts gives every figure without building the fan-out
     rows, and the plays are read and shuffled once for all four rules."""
-    per_key = filter_plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_plays"))
-    cnt = F.count(F.lit(1)).alias("_fanout")
-
-    lake_keys = catalog_pairs(songs_distinct(records), artists_distinct(records)).groupBy(
-        F.col("name").alias("artist"), F.col("title").alias("song")
-    ).agg(cnt)
-    lake = _rule_counts(
-        per_key.groupBy("song", "artist").agg(F.sum("_plays").alias("_plays")), lake_keys, ["song", "artist"], False
-    )
-
-    wh_keys = records.groupBy(F.col("title").alias("song")).agg(cnt)
-    warehouse = _rule_counts(per_key.groupBy("song").agg(F.sum("_plays").alias("_plays")), wh_keys, ["song"], False)
-
-    rf_keys = records.groupBy(
-        F.col("title").alias("song"), F.col("artist_name").alias("artist"),
-        truncate_toward_zero("duration").alias("secs"),
-    ).agg(cnt)
-    rf_plays = per_key.groupBy("song", "artist", truncate_toward_zero("length").alias("secs")).agg(
-        F.sum("_plays").alias("_plays")
-    )
-    refresh = _rule_counts(rf_plays, rf_keys, ["song", "artist", "secs"], True)
-
-    up_keys = song_lookup(songs_first(records), artists_first(records)).select(
-        F.col("title").alias("song"), F.col("name").alias("artist"), F.col("duration").alias("length"),
-        F.lit(1).alias("_fanout"),
-    )
-    upsert = _rule_counts(per_key, up_keys, ["song", "artist", "length"], True)
-
-    parts = [("lake", lake), ("warehouse", warehouse), ("refresh", refresh), ("upsert", upsert)]
+    per_key = _plays_per_key(log)
     out = None
-    for name, df in parts:
-        df = df.select(F.lit(name).alias("rule"), "plays", "matched_plays", "fact_rows")
-        out = df if out is None else out.unionByName(df)
+    for rule, keys in _catalog_keys(records).items():
+        on = [c for c in keys.columns if c != "_fanout"]
+        plays = per_key.groupBy(*on).agg(F.sum("_plays").alias("_plays"))
+        counts = _rule_counts(plays, keys, on, keep_unmatched=rule in ("refresh", "upsert"))
+        counts = counts.select(F.lit(rule).alias("rule"), "plays", "matched_plays", "fact_rows")
+        out = counts if out is None else out.unionByName(counts)
     return out
 
 
+def catalog_coverage_by_artist(log: DataFrame, records: DataFrame) -> DataFrame:
+    """Per artist as played: plays, and the share of them that each song-matching rule finds
+    in the catalog. Plays without an artist form one row.
+
+    The joins see one row per artist, song and length, and each catalog key once, so they
+    never multiply rows."""
+    matched = _plays_per_key(log)
+    rules = _catalog_keys(records)
+    for rule, keys in rules.items():
+        on = [c for c in keys.columns if c != "_fanout"]
+        matched = matched.join(keys.withColumnRenamed("_fanout", rule), on, "left")
+    found = [F.sum(F.when(F.col(rule).isNotNull(), F.col("_plays")).otherwise(0)).alias(rule) for rule in rules]
+    per_artist = matched.groupBy("artist").agg(F.sum("_plays").alias("plays"), *found)
+    return per_artist.select("artist", "plays", *[(F.col(rule) / F.col("plays")).alias(rule) for rule in rules])
+
+
+def star_play_report(log: DataFrame, records: DataFrame) -> DataFrame:
+    """Plays and distinct listeners in total, per month, per artist and per song of a month.
+
+    Songs are matched as in the row-wise fact; plays without a match have null ids. ``grain``
+    tells a null id from a subtotal. Plays are counted per listener before the subtotals, so
+    a busy listener or month is no hot spot."""
+    songs, artists = songs_first(records), artists_first(records)
+    plays = lookup_first_match(filter_plays(log), songs, artists).select(
+        F.trunc(event_time_millis("ts"), "month").alias("_month"), "artist_id", "song_id",
+        trimmed_int("userId", "int").alias("user_id"))
+    per_user = plays.groupBy("_month", "artist_id", "song_id", "user_id").agg(F.count(F.lit(1)).alias("_plays"))
+    totals = per_user.rollup("_month", "artist_id", "song_id").agg(
+        F.grouping_id().alias("_level"), F.sum("_plays").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    grain = F.when(F.col("_level") == 7, "all").when(F.col("_level") == 3, "month").when(
+        F.col("_level") == 1, "artist").otherwise("song")
+    names = artists.select("artist_id", F.col("name").alias("artist_name"))
+    return totals.join(names, "artist_id", "left").join(songs.select("song_id", "title"), "song_id", "left").select(
+        grain.alias("grain"), F.year("_month").alias("year"), F.month("_month").alias("month"),
+        "artist_id", "song_id", "artist_name", "title", "plays", "listeners")
+
+
 # ---------------------------------------------------------------- estimates over the whole log
 
 
