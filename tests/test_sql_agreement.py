@@ -11,6 +11,7 @@ ODD_NAMES = [
     "users_dim_current", "known_users_level_upsert", "known_users_insert_new", "level_changes",
     "session_summary", "unmatched_plays", "top_songs_by_plays", "upsert_star_merge", "hourly_refresh_load",
     "play_information", "extract_rejects", "event_staging_load", "catalog_conflicts", "duplicate_log_lines",
+    "catalog_coverage_by_artist", "star_play_report",
 ]
 
 
