@@ -19,7 +19,7 @@ class Signature(NamedTuple):
 
 # label; priority; keyword; pattern
 _HAND_WRITTEN = r"""
-mit; 4; sublicense; permission is hereby granted free of charge to any person obtaining a copy of this software
+mit; 4; permission; permission is hereby granted free of charge to any person obtaining a copy of this software
 mit; 4; sublicense; to use copy modify merge publish distribute sublicense and or sell copies
 mit; 3; mit; spdx license identifier mit
 mit; 3; mit; (?:released|licen[sc]ed|distributed|available|published) under (?:the )?(?:terms of the )?mit(?: licen[sc]e)?

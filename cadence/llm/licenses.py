@@ -20,9 +20,6 @@ OTHERS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 # Phrases whose every occurrence is counted, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Only a text that holds one of these is looked at further.
-NOTICE_WORDS = ("licen", "reserved", "domain", "copyleft", "gpl", "commons", "permi", "cc0", "cc by", "proprietary")
-
 _PLACES = "array<struct<start:int,stop:int>>"
 
 
@@ -71,18 +68,16 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", rules: list[Signature
     """
     others = [docs[c] for c in docs.columns if c.lower() != "licenses"]
     spaced = docs.select(*others, spaced_words(docs[text_col]).alias("_s"))
-    worth_it = F.lit(False)
-    for word in NOTICE_WORDS:
-        worth_it = worth_it | F.col("_s").contains(word)
     base = spaced.withColumn("_n", F.regexp_count("_s", F.lit("[^ ]+")).cast("long")).withColumn(
-        "_w", F.when(worth_it, F.trim(F.regexp_replace("_s", " +", " "))).otherwise(F.lit("")))
+        "_w", F.trim(F.regexp_replace("_s", " {2,}", " ")))
 
     counted = F.expr("flatten(array(" + ",".join(
-        f"transform({places('_w', repr(whole_words(phrase)))}, p -> struct('{label}' as label, p.start, p.stop))"
+        f"if(contains(_w, '{phrase}'), transform({places('_w', repr(whole_words(phrase)))}, p -> struct('{label}' as label, p.start, p.stop)),"
+        " cast(array() as array<struct<label:string,start:int,stop:int>>))"
         for phrase, label in PHRASES.items()) + "))")
     found = F.expr(f"""
       array_sort(flatten(transform(
-        flatten(transform(filter(_rules, g -> contains(_w, g.keyword)), g -> g.rules)),
+        filter(flatten(transform(filter(_rules, g -> contains(_w, g.keyword)), g -> g.rules)), r -> _w rlike r.pattern),
         r -> transform({places('_w', 'r.pattern')},
                        p -> struct(p.start as start, -p.stop as before, -r.priority as rank, r.label as label)))))""")
     # In order of start, longest first: a match lies within an earlier one exactly if that
@@ -95,11 +90,10 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", rules: list[Signature
           transform(a.reach, (e, i) -> if(i = 4 + d.rank, greatest(e, -d.before), e)) as reach,
           concat(a.kept, array(struct(d.start as start, -d.before as stop, -d.rank as priority, d.label as label))) as kept)),
         a -> a.kept)""")
-    nothing = F.col("_w") == ""
     steps = (
-        base.withColumn("_phrases", F.when(nothing, F.expr("cast(array() as array<struct<label:string,start:int,stop:int>>)")).otherwise(counted))
+        base.withColumn("_phrases", counted)
         .withColumn("_rules", _grouped(rules or signatures()))
-        .withColumn("_found", F.when(nothing, F.expr("cast(array() as array<struct<start:int,before:int,rank:int,label:string>>)")).otherwise(found))
+        .withColumn("_found", found)
         .withColumn("_kept", kept)
     )
     result = F.struct(F.col("_n").alias("n_words"), F.col("_w").alias("words"), F.col("_phrases").alias("phrases"), F.col("_kept").alias("notices"))

@@ -26,6 +26,17 @@ def test_notices_and_suppression(spark):
     assert scan_licenses(frame.limit(0)).count() == 0
 
 
+def test_short_notices_without_the_word_licence(spark):
+    # Notices made up for the test.
+    texts = {"Released under Apache 2.0": "apache-2.0", "BSD 3-Clause": "bsd-3-clause", "WTFPL": "wtfpl", "MPL 2.0": "mpl-2.0",
+             "Under the same terms as Perl itself": "perl", "(CC) BY-SA 4.0": "cc-by-sa-4.0",
+             "Altered source versions must be plainly marked as such, and must not be misrepresented": "zlib",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit"}
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r["text"]: [n["label"] for n in r["licenses"]["notices"]] for r in scan_licenses(frame).collect()}
+    assert got == {t: [label] for t, label in texts.items()}
+
+
 def test_urls(spark):
     urls = ["http://A.Example.net/en/1?q=1", "https://example.net/de", "no-address", None, "http://x.fine.org/fr/1", "http://x.fine.org/de#/fr/",
             "http://bad.example.com/de/", "http://bad.example.com/en/", "http://links.to/x", "x://", "http://other.io"]
