@@ -119,5 +119,5 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The 10 documents that match every hundredth one's most telling words best."""
+    """The 10 documents that match the words of every hundredth one best."""
     return text_search.search_similar(_table(spark, root, "documents"), "doc_id", "text", "doc_id % 100 = 0")

@@ -1,16 +1,14 @@
-"""Exact top-k search of documents by BM25, with block-max WAND pruning in every shard.
+"""Exact top-k search of documents by BM25, with score bounds that prune in every shard.
 
-A shard is what one task reads: it builds an inverted index of its documents for the terms
-asked for, in blocks that know their highest score. A query steps through its terms' lists
-in document order and skips documents, and whole blocks, whose highest possible score cannot
-enter the best ``k`` any more. Document counts, term counts and the mean length come from all
-documents, so scores of different shards compare and merging the shards' best is exact.
+A shard is what one task reads: it builds an inverted index of its documents for the words
+asked for. A query adds up its words' lists, rarest words first, until the words left cannot
+lift a new document into the best ``k`` any more; from there on only documents that can
+still get there are looked up. Document counts, term counts and the mean length come from
+all documents, so scores of different shards compare and merging the shards' best is exact.
 """
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
 from typing import NamedTuple
 
 import numpy as np
@@ -22,72 +20,62 @@ from cadence.llm.text_arrays import WordReader, as_text_array, text_groups
 
 GROUP_BYTES = 4 << 20
 SHARD_ROWS = 20_000
-QUERY_ROWS = 20_000
-BLOCK = 64
+SHARD_POSTINGS = 4_000_000
+QUERY_BYTES = 32 << 20
 SLOT_BITS = 20
 NOT_WORD = [b for b in range(128) if not chr(b).isalnum()]
 K1, B = 1.2, 0.75
+# Bounds are sums in another order than scores, so they are taken a little higher.
+SLACK = 1 + 1e-9
 
 
 class Postings(NamedTuple):
-    """One term's documents in a shard, in order, with their scores; per block of ``BLOCK``
-    of them the last document and the highest score."""
+    """One term's documents in a shard, in order, with their scores and the highest of these."""
 
-    docs: list[int]
-    scores: list[float]
-    block_last: list[int]
-    block_high: list[float]
+    docs: np.ndarray
+    scores: np.ndarray
     high: float
 
 
 def postings(docs: np.ndarray, scores: np.ndarray) -> Postings:
-    starts = np.arange(0, len(docs), BLOCK)
-    highs = np.maximum.reduceat(scores, starts)
-    lasts = docs[np.minimum(starts + BLOCK, len(docs)) - 1]
-    return Postings(docs.tolist(), scores.tolist(), lasts.tolist(), highs.tolist(), float(highs.max()))
+    return Postings(docs, scores, float(scores.max()))
+
+
+def _floor(scores: np.ndarray, k: int) -> float:
+    """The ``k``-th highest score; 0 if there are fewer."""
+    return max(float(np.partition(scores, len(scores) - k)[len(scores) - k]), 0.0) if len(scores) >= k else 0.0
 
 
 def best_documents(lists: list[Postings], k: int, leave_out: int = -1) -> list[tuple[float, int]]:
-    """(score, document) of the ``k`` best by summed scores; of equal ones the lowest documents."""
-    best: list[tuple[float, int]] = []  # a heap of (score, -document)
-    floor = 0.0
-    at = [0] * len(lists)
-    live = list(range(len(lists)))
-    while True:
-        live = [i for i in live if at[i] < len(lists[i].docs)]
-        live.sort(key=lambda i: lists[i].docs[at[i]])
-        bound, pivot = 0.0, -1
-        for n, i in enumerate(live):
-            bound += lists[i].high
-            if bound * (1 + 1e-12) > floor:
-                pivot = n
-                break
-        if pivot < 0:
-            return sorted(((s, -d) for s, d in best), key=lambda x: (-x[0], x[1]))
-        doc = lists[live[pivot]].docs[at[live[pivot]]]
-        while pivot + 1 < len(live) and lists[live[pivot + 1]].docs[at[live[pivot + 1]]] == doc:
-            pivot += 1
-        ahead = live[: pivot + 1]
-        blocks = [(i, bisect_left(lists[i].block_last, doc)) for i in ahead]
-        blocks = [(i, b) for i, b in blocks if b < len(lists[i].block_last)]
-        if sum(lists[i].block_high[b] for i, b in blocks) * (1 + 1e-12) <= floor:
-            # Nothing up to the end of the nearest of these blocks can enter.
-            stop = min((lists[i].block_last[b] for i, b in blocks), default=doc) + 1
-            if pivot + 1 < len(live):
-                stop = min(stop, lists[live[pivot + 1]].docs[at[live[pivot + 1]]])
-            target = max(stop, doc + 1)
-        else:
-            score = 0.0
-            for i in sorted(ahead):
-                at[i] = bisect_left(lists[i].docs, doc, at[i])
-                if at[i] < len(lists[i].docs) and lists[i].docs[at[i]] == doc:
-                    score += lists[i].scores[at[i]]
-            if doc != leave_out and (len(best) < k or score > floor):
-                (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (score, -doc))
-                floor = best[0][0] if len(best) == k else 0.0
-            target = doc + 1
-        for i in ahead:
-            at[i] = bisect_left(lists[i].docs, target, at[i])
+    """(score, document) of the ``k`` best by summed scores; of equal ones the lowest documents.
+
+    Every document's score is summed in the order of ``lists``, so equal texts get equal
+    scores in all shards. Lists with high scores should come first.
+    """
+    size = max((int(one.docs[-1]) for one in lists), default=-1) + 1
+    total = np.zeros(size)
+    if 0 <= leave_out < size:
+        total[leave_out] = -np.inf
+    rest = np.append(np.cumsum([one.high for one in reversed(lists)])[::-1], 0.0) * SLACK
+    floor, added, n = 0.0, 0, 0
+    while n < len(lists) and rest[n] >= floor:
+        total[lists[n].docs] += lists[n].scores
+        added += len(lists[n].docs)
+        n += 1
+        if added > 2 * size or n == len(lists):
+            floor, added = _floor(total, k), 0
+    found = np.flatnonzero((total > 0) & (total + rest[n] >= floor))
+    score = total[found]
+    for i in range(n, len(lists)):
+        if (i - n) % 8 == 0:
+            floor = max(floor, _floor(score, k))
+            keep = score + rest[i] >= floor
+            found, score = found[keep], score[keep]
+        docs = lists[i].docs
+        at = np.minimum(np.searchsorted(docs, found), len(docs) - 1)
+        score += np.where(docs[at] == found, lists[i].scores[at], 0.0)
+    best = np.lexsort((found, -score))[:k]
+    return list(zip(score[best].tolist(), found[best].tolist()))
 
 
 def term_counts(reader: WordReader, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,21 +126,20 @@ def corpus_counts(docs: DataFrame) -> tuple[int, int, np.ndarray]:
     return rows_, words, np.concatenate([rows.get(i, np.zeros(size, np.int64)) for i in range(slices)])
 
 
-def query_terms(asking: DataFrame, total: int, slots: np.ndarray, most: int) -> list[tuple[int, np.ndarray]]:
-    """Each asking row's id and its ``most`` most telling terms that another text may hold."""
-    table = asking.sparkSession.sparkContext.broadcast(slots.astype(np.float32))
+def query_terms(asking: DataFrame, slots: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each asking row's id and all its distinct terms that another text may hold."""
+    shared = asking.sparkSession.sparkContext.broadcast(slots > 1)
 
     def pick(batches):
         reader = WordReader(NOT_WORD)
         for batch in batches:
             texts = as_text_array(batch.column(1))
             for a, b in text_groups(texts, GROUP_BYTES):
-                text, words, times, _ = term_counts(reader, texts[a:b])
-                held = table.value[_slots(words)]
-                weight = np.where(held > 1, np.log1p(total / np.maximum(held, 1)) * np.log1p(times), 0)
-                order = np.lexsort((words, -weight, text))
-                bounds = np.searchsorted(text[order], np.arange(b - a + 1))
-                terms = [words[order[i : min(i + most, j)]].tobytes() for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                text, words, _, _ = term_counts(reader, texts[a:b])
+                use = shared.value[_slots(words)]
+                text, words = text[use], words[use]
+                bounds = np.searchsorted(text, np.arange(b - a + 1)).tolist()
+                terms = [words[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(terms, pa.binary())], ["id", "terms"])
 
     rows = asking.select("id", "text").mapInArrow(pick, "id long, terms binary").collect()
@@ -176,37 +163,37 @@ def documents_holding(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["term", "docs"])
 
     found = np.zeros(len(terms), np.int64)
-    for term, count_ in docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs")).collect():
-        found[term] = count_
+    counts = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    found[counts.column("term").to_numpy()] = counts.column("docs").to_numpy()
     return found
 
 
-def search_similar(docs: DataFrame, id_col: str, text_col: str, is_query: str, *, k: int = 10, terms: int = 10) -> DataFrame:
+def search_similar(docs: DataFrame, id_col: str, text_col: str, is_query: str, *, k: int = 10, terms: int | None = None) -> DataFrame:
     """For each row that the SQL condition ``is_query`` picks, the ``k`` other documents that
-    match its ``terms`` most telling words best: ``query_id``, ``rank``, ``id_col``, ``score``.
+    match the words of its text best: ``query_id``, ``rank``, ``id_col``, ``score``.
 
-    Telling words are chosen from the whole text by their count and rarity; words that no
-    other document holds are not used. Queries are handled in blocks of about ``QUERY_ROWS``.
-    A document that shares none of the words is not returned, so a query may have fewer than
-    ``k`` answers, and one without words has none. Ties go to the smaller id. Rows with a
-    null id do not take part; null texts are empty. Ids should be unique.
+    All distinct words of the text count, or only the ``terms`` rarest if that is given; words
+    that no other document holds match nothing. Queries are handled in blocks of about
+    ``QUERY_BYTES`` of text. A document that shares none of the words is not returned, so a
+    query may have fewer than ``k`` answers, and one without words has none. Ties go to the
+    smaller id. Rows with a null id do not take part; null texts are empty. Ids should be unique.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.expr(is_query).alias("asks")).where("id is not null")
     total, words, slots = corpus_counts(rows)
     mean = max(words / max(total, 1), 1e-9)
     asking = rows.where("asks")
     found = None
-    blocks = max(1, -(-asking.count() // QUERY_ROWS))
+    blocks = max(1, -(-(asking.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // QUERY_BYTES))
     for block in range(blocks):
         part = asking.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
-        part_found = _search_block(rows, query_terms(part, total, slots, 3 * terms), total, mean, k, terms)
+        part_found = _search_block(rows, query_terms(part, slots), total, mean, k, terms)
         found = part_found if found is None else found.unionByName(part_found)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("found").alias(id_col), "score")
 
 
-def _search_block(rows: DataFrame, queries: list[tuple[int, np.ndarray]], total: int, mean: float, k: int, terms: int) -> DataFrame:
+def _search_block(rows: DataFrame, queries: list[tuple[int, np.ndarray]], total: int, mean: float, k: int, terms: int | None) -> DataFrame:
     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for _, t in queries)]))
     held = documents_holding(rows, known) if len(known) else np.zeros(0, np.int64)
     weight = np.log1p((total - held + 0.5) / (held + 0.5))
@@ -214,15 +201,13 @@ def _search_block(rows: DataFrame, queries: list[tuple[int, np.ndarray]], total:
     for query, own in queries:
         at = np.searchsorted(known, own)
         at = at[held[at] > 1]
-        asked.append((query, np.sort(at[np.lexsort((known[at], -weight[at]))][:terms])))
-    used = np.unique(np.concatenate([np.zeros(0, np.int64), *(t for _, t in asked)]))
-    plan = rows.sparkSession.sparkContext.broadcast(
-        (known[used], weight[used], [(q, np.searchsorted(used, t).tolist()) for q, t in asked]))
+        asked.append((query, at[np.argsort(-weight[at], kind="stable")][:terms].astype(np.int32)))
+    plan = rows.sparkSession.sparkContext.broadcast((known, weight, asked))
 
     def search(batches):
         reader = WordReader(NOT_WORD)
         terms, weights, asked = plan.value
-        ids, parts, rows_ = [], [], 0
+        ids, parts, rows_, held = [], [], 0, 0
         for batch in batches:
             texts = as_text_array(batch.column(1))
             for a, b in text_groups(texts, GROUP_BYTES):
@@ -230,33 +215,39 @@ def _search_block(rows: DataFrame, queries: list[tuple[int, np.ndarray]], total:
                 if len(terms):
                     at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
                     use = terms[at] == words
-                    at, text, times = at[use], text[use], times[use]
+                    at, text, times = at[use].astype(np.int32), text[use], times[use]
                     score = weights[at] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[text] / mean))
-                    parts.append((at, text + rows_, score))
+                    parts.append((at, (text + rows_).astype(np.int32), score))
+                    held += len(at)
                 ids.append(batch.column(0)[a:b].to_numpy())
                 rows_ += b - a
-                if rows_ >= SHARD_ROWS:
-                    yield answer(ids, parts, asked)
-                    ids, parts, rows_ = [], [], 0
+                if rows_ >= SHARD_ROWS or held >= SHARD_POSTINGS:
+                    yield answer(ids, parts, asked, len(terms))
+                    ids, parts, rows_, held = [], [], 0, 0
         if rows_:
-            yield answer(ids, parts, asked)
+            yield answer(ids, parts, asked, len(terms))
 
-    def answer(ids, parts, asked):
+    def answer(ids, parts, asked, n_terms):
         ids = np.concatenate(ids)
         order = np.argsort(ids, kind="stable")
-        place = np.empty(len(ids), np.int64)
+        place = np.empty(len(ids), np.int32)
         place[order] = np.arange(len(ids))
         ids = ids[order]
         term, doc, score = (np.concatenate([p[i] for p in parts]) for i in range(3)) if parts else (np.zeros(0, np.int64),) * 3
         doc = place[doc]
         order = np.lexsort((doc, term))
         term, doc, score = term[order], doc[order], score[order]
-        cuts = np.flatnonzero(np.diff(term, prepend=-1)).tolist()
-        lists = {int(term[a]): postings(doc[a:b], score[a:b]) for a, b in zip(cuts, [*cuts[1:], len(term)])}
+        cuts = np.flatnonzero(np.diff(term, prepend=-1))
+        high = np.maximum.reduceat(score, cuts) if len(cuts) else score
+        ends = np.append(cuts[1:], len(term))
+        list_of = np.full(n_terms, -1, np.int32)
+        list_of[term[cuts]] = np.arange(len(cuts))
         out = []
         for query, own in asked:
-            present = [lists[t] for t in own if t in lists]
-            if present:
+            at = list_of[own]
+            at = at[at >= 0]
+            if len(at):
+                present = [Postings(doc[a:b], score[a:b], h) for a, b, h in zip(cuts[at].tolist(), ends[at].tolist(), high[at].tolist())]
                 self_at = int(np.searchsorted(ids, query))
                 own_row = self_at if self_at < len(ids) and ids[self_at] == query else -1
                 out += [(query, int(ids[d]), s) for s, d in best_documents(present, k, own_row)]

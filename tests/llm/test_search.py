@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from cadence.llm import text_search
 from cadence.llm.neighbours import nearest
@@ -53,13 +54,14 @@ def test_pruned_search_equals_scoring_every_document():
         assert text_search.best_documents(lists, 10, left_out) == exact
 
 
-def test_text_search_scores_by_bm25(spark):
+@pytest.mark.parametrize("options", [{}, {"terms": 200}])
+def test_text_search_scores_by_bm25(spark, options):
     # Texts made up for the test.
     rng = random.Random(5)
     rows = [(i, " ".join(f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(rng.randrange(5, 60)))) for i in range(200)]
     rows += [(200, None), (201, ""), (202, "unique")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    found = text_search.search_similar(frame, "doc_id", "text", "doc_id % 50 = 0", k=5, terms=200).collect()
+    found = text_search.search_similar(frame, "doc_id", "text", "doc_id % 50 = 0", k=5, **options).collect()
     words = {i: re.findall(r"\w+", t or "") for i, t in rows}
     held = {}
     for own in words.values():
