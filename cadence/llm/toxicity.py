@@ -76,12 +76,26 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return np.clip(1.0 / (1.0 + np.exp(-np.clip(z, -30, 30))), 1e-9, 1 - 1e-9)
 
 
-def fit_weights(table: pa.Table, steps: int, least_docs: int, penalty: float) -> dict[str, np.ndarray]:
+def evidence(held: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How surely toxic documents hold a feature more often than others do.
+
+    Of ``held`` documents with the feature ``toxic`` are toxic, of all documents ``share``.
+    By chance alone, so many or more are toxic with a probability of at most exp(-evidence).
+    """
+    own = toxic / np.maximum(held, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        found = np.where(toxic > 0, toxic * np.log(own / share), 0.0) + np.where(held > toxic, (held - toxic) * np.log((1 - own) / (1 - share)), 0.0)
+    return np.where(own > share, found, 0.0)
+
+
+def fit_weights(table: pa.Table, steps: int, penalty: float) -> dict[str, np.ndarray]:
     """Word weights and bias that make the labels of ``table`` (``text``, ``label``) likeliest.
 
-    Features that fewer than ``least_docs`` documents hold keep a weight of 0. Weights are
-    never negative: no harmless word makes up for an offence. ``penalty`` is how many
-    unexplained toxic documents a feature must account for to get any weight.
+    A feature gets a weight only if chance would hardly lead to one like it among all
+    features, so a small table needs no more than a few documents with a clear offence.
+    Weights are never negative: no harmless word makes up for an offence. ``penalty`` is how
+    many documents must speak against a feature's first weight to move it by 1, so offences
+    that stand together do not push each other out.
     """
     weights, bias = np.zeros(1 << SLOT_BITS), -6.0
     texts, reader = as_text_array(table.column("text")), WordReader(NOT_WORD)
@@ -98,7 +112,8 @@ def fit_weights(table: pa.Table, steps: int, least_docs: int, penalty: float) ->
     # Start from how much likelier toxic documents are to hold the feature; one that they
     # hold no more often than others do has nothing to learn.
     rate = (toxic + 0.5) / (label.sum() + 1) * (len(label) - label.sum() + 1) / (spread - toxic + 0.5)
-    weights = np.where(spread >= least_docs, np.maximum(np.log(rate) - 1.0, 0.0), 0.0)
+    clear = evidence(spread, toxic, label.mean() if len(label) else 0.0) > np.log(max(np.count_nonzero(spread), 2))
+    weights = np.where(clear, np.maximum(np.log(rate) - 1.0, 0.0), 0.0)
     # Only those features are kept of the texts, so the sample takes little memory.
     kept, counts, ends = [np.zeros((2, 0), np.int64)], 0, [np.zeros(1, np.int64)]
     for a, b in groups:
@@ -113,6 +128,7 @@ def fit_weights(table: pa.Table, steps: int, least_docs: int, penalty: float) ->
         return {"weights": weights.astype(np.float32), "bias": np.array([bias])}
     slot, slots = np.unique(slots, return_inverse=True)
     own = weights[slot]
+    begun = own.copy()
     text = np.searchsorted(bounds, np.arange(counts), "right") - 1
     moment, square = np.zeros(len(own) + 1), np.zeros(len(own) + 1)
     for step in range(1, steps + 1):
@@ -123,7 +139,7 @@ def fit_weights(table: pa.Table, steps: int, least_docs: int, penalty: float) ->
         # far it is explained already; -p for label 0.
         pull = np.where(label > 0, np.exp(none) / some, -1.0)[text] * p
         gradient = np.append(np.bincount(slots, pull[sentence], len(own)), pull.sum())
-        gradient[:-1] -= penalty
+        gradient[:-1] -= penalty * (own - begun)
         moment = 0.9 * moment + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         change = 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
@@ -140,7 +156,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, key_col: str, text_col: str, label_col: str, *,
-            most_rows: int = 20_000, steps: int = 60, least_docs: int = 20, penalty: float = 3.0) -> ToxicityModel:
+            most_rows: int = 20_000, steps: int = 60, penalty: float = 1.0) -> ToxicityModel:
         """Learn from at most about ``most_rows`` rows, chosen by a hash of their key.
 
         Rows with a null text or label take no part. Without any rows, every text scores
@@ -149,7 +165,7 @@ class ToxicityModel:
         rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
         sample = bounded_sample(rows, key_col, most_rows).select(
             F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("label"))
-        return cls(fit_on_one_task(sample, lambda table: fit_weights(table, steps, least_docs, penalty)))
+        return cls(fit_on_one_task(sample, lambda table: fit_weights(table, steps, penalty)))
 
     def score(self, text: Column, least_score: float = 0.5) -> Column:
         """A struct of ``score`` (0 to 1) and ``sentences``: start, stop (bytes of the UTF-8

@@ -54,6 +54,16 @@ def test_toxicity_learns_from_document_labels_and_finds_the_sentence(spark):
             assert any(w in r["text"].encode()[s["start"] : s["stop"]].decode() for w in ("vile", "rotten", "grubby"))
 
 
+@pytest.mark.parametrize("scale, least", [("sf0.01", 0.6)])
+def test_toxicity_on_held_out_documents(spark, data_root, scale, least):
+    root = os.path.join(data_root, scale)
+    truth = spark.read.parquet(f"{root}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
+    rows = queries.toxicity_scores(spark, root).where("held_out").join(truth, "doc_id")
+    toxic, found, others, flagged = rows.agg(
+        *[F.count_if(F.expr(c)) for c in ("toxic = 1", "toxic = 1 and predicted = 1", "toxic = 0", "toxic = 0 and predicted = 1")]).first()
+    assert found >= least * toxic and flagged <= 0.01 * others
+
+
 def test_toxicity_without_labels_scores_low(spark):
     empty = spark.createDataFrame([], "i int, text string, y int")
     model = ToxicityModel.fit(empty, "i", "text", "y")
