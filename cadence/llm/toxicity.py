@@ -76,6 +76,12 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return np.clip(1.0 / (1.0 + np.exp(-np.clip(z, -30, 30))), 1e-9, 1 - 1e-9)
 
 
+def chances(sums: np.ndarray, bias: float) -> np.ndarray:
+    """Each sentence's probability from the sum of its weights; 0 without any weight, so that
+    harmless sentences add up to nothing, however many a text has."""
+    return np.where(sums > 0, _sigmoid(sums + bias), 0.0)
+
+
 def evidence(held: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """How surely toxic documents hold a feature more often than others do.
 
@@ -132,7 +138,7 @@ def fit_weights(table: pa.Table, steps: int, penalty: float) -> dict[str, np.nda
     text = np.searchsorted(bounds, np.arange(counts), "right") - 1
     moment, square = np.zeros(len(own) + 1), np.zeros(len(own) + 1)
     for step in range(1, steps + 1):
-        p = _sigmoid(np.bincount(sentence, own[slots], counts) + bias)
+        p = chances(np.bincount(sentence, own[slots], counts), bias)
         none = combine(p, bounds)
         some = np.maximum(-np.expm1(none), 1e-9)
         # d log-likelihood / d z of a sentence: p for a document of label 1, scaled by how
@@ -159,8 +165,7 @@ class ToxicityModel:
             most_rows: int = 20_000, steps: int = 60, penalty: float = 1.0) -> ToxicityModel:
         """Learn from at most about ``most_rows`` rows, chosen by a hash of their key.
 
-        Rows with a null text or label take no part. Without any rows, every text scores
-        close to 0.
+        Rows with a null text or label take no part. Without any rows, every text scores 0.
         """
         rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
         sample = bounded_sample(rows, key_col, most_rows).select(
@@ -181,7 +186,7 @@ class ToxicityModel:
             for a, b in text_groups(texts, GROUP_BYTES):
                 part = texts[a:b]
                 slots, first, bounds, start = sentences(reader, part)
-                p = _sigmoid(np.add.reduceat(weights[slots].astype(float), first) + bias) if len(first) else np.zeros(0)
+                p = chances(np.add.reduceat(weights[slots].astype(float), first), bias) if len(first) else np.zeros(0)
                 total = -np.expm1(combine(p, bounds))
                 hit = np.flatnonzero(p >= least_score)
                 text_at = utf8(part)[1]

@@ -45,6 +45,8 @@ def test_toxicity_learns_from_document_labels_and_finds_the_sentence(spark):
     fresh = [document(i % 2) for i in range(100)] + [None, "", "..."]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(fresh)], "i int, text string").select(
         "i", "text", model.score(F.col("text")).alias("s")).collect()
+    long = spark.createDataFrame([("w1 w2 w3. " * 300_000,)], "t string").select(model.score(F.col("t"))["score"]).first()[0]
+    assert long == 0
     right = sum((r["s"]["score"] >= 0.5) == bool(r["i"] % 2) for r in rows if r["i"] < 100)
     assert right >= 97
     for r in rows:
