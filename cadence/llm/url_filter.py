@@ -1,17 +1,20 @@
 """Judge pages by address rules and, where none fits, by their host's place in the link graph.
 
-Trust spreads from the hosts of allowing rules along links, as a personalised PageRank;
-distrust spreads from the hosts of blocking rules against the links, to the hosts that
+A host counts as trusted or distrusted if at least half of its pages fall under allowing or
+blocking rules; one without pages, if a rule covers all of it. Trust spreads from there along
+links, as a personalised PageRank; distrust spreads against the links, to the hosts that
 point there. Hosts also count as linked with their parent domain, in both directions, so a
-site's subdomains share its standing. A host is blocked when distrust makes up at least
-``threshold`` of what has reached it.
+site's subdomains share its standing; domains under which anyone can register, such as
+``com`` and ``co.uk``, link nobody. A host is blocked when distrust makes up at least
+``threshold`` of the trust and distrust that reached it and at least ``least_share`` of what
+would have reached it if every host were distrusted.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.shared_tables import stored
@@ -19,6 +22,9 @@ from cadence.llm.shared_tables import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINKED_HOST = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
+# Top-level domains, and their usual second levels under a country.
+OPEN_DOMAIN = r"^([^.]*|(ac|co|com|edu|go|gob|gov|gv|mil|ne|net|or|org)[.][a-z]{2})$"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -62,27 +68,42 @@ def host_graph(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     # Every domain above a host: a.b.c has b.c and c.
     above = F.expr("transform(sequence(1, size(split(src, '[.]'))), i -> substring_index(src, '.', -i))")
     chain = hosts.select(F.explode(above).alias("src")).distinct()
-    parent = chain.where("instr(src, '.') > 0").select("src", F.expr("substring(src, instr(src, '.') + 1)").alias("dst"))
+    parent = chain.where("instr(src, '.') > 0").select("src", F.expr("substring(src, instr(src, '.') + 1)").alias("dst")).where(~F.col("dst").rlike(OPEN_DOMAIN))
     family = parent.union(parent.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     every = links.unionByName(family.withColumn("weight", F.lit(1.0)))
     return every.where("src != '' and dst != '' and src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def spread(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``rank`` after ``steps`` steps from ``seeds``."""
+    """Personalised PageRank after ``steps`` steps, for each column of ``seeds`` but ``host``."""
+    names = [c for c in seeds.columns if c != "host"]
     out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = stored(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")), "host_shares")
-    start = seeds.select("host", (F.lit(1.0 - damping) * F.col("rank")).alias("rank"))
+    start = seeds.select("host", *[(F.lit(1.0 - damping) * F.col(c)).alias(c) for c in names])
     ranks = seeds
     for _ in range(steps):
         passed = ranks.join(shares, ranks["host"] == shares["src"]).select(
-            F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        ranks = passed.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank"))
+            F.col("dst").alias("host"), *[(F.col(c) * F.col("share") * damping).alias(c) for c in names])
+        ranks = passed.unionByName(start).groupBy("host").agg(*[F.sum(c).alias(c) for c in names])
     return ranks
 
 
+def host_seeds(edges: DataFrame, judged: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Every ``host`` with ``trust``, ``distrust`` and ``expected``: 1 over the number of hosts
+    where the rules settle that the host is trusted or distrusted, and for all hosts."""
+    own = judged.groupBy("host").agg(*[
+        F.avg(F.when(F.col("hit.verdict") == v, 1.0).otherwise(0.0)).alias(v) for v in ("allow", "block")])
+    hosts = edges.select(F.col("src").alias("host")).union(edges.select("dst")).union(own.select("host")).distinct().where("host != ''")
+    whole = fitting_rule(F.col("host"), F.lit("/"), rules)["verdict"]
+    shares = stored(hosts.join(own, "host", "left").select("host", *[
+        F.coalesce(v, F.when(whole == v, 1.0).otherwise(0.0)).alias(v) for v in ("allow", "block")]), "host_seeds")
+    each = 1.0 / max(shares.count(), 1)
+    return shares.select("host", F.when(F.col("allow") >= 0.5, each).otherwise(0.0).alias("trust"),
+                         F.when(F.col("block") >= 0.5, each).otherwise(0.0).alias("distrust"), F.lit(each).alias("expected"))
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", html_col: str = "html", *,
-               steps: int = 8, damping: float = 0.85, threshold: float = 0.5) -> DataFrame:
+               steps: int = 8, damping: float = 0.85, threshold: float = 0.5, least_share: float = 0.1) -> DataFrame:
     """One row per page: ``id_col``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
 
     The longest fitting rule decides; without one, the host's ranks do. A host that neither
@@ -90,24 +111,19 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     null pages count as empty; repeated rows are each judged. Rules are a hand-kept list
     and take part in the plan as constants.
     """
-    spark: SparkSession = pages.sparkSession
     edges = stored(host_graph(pages, url_col, html_col), "host_graph")
 
-    def seeds(verdict: str) -> DataFrame:
-        hosts = sorted({r.host for r in rules if r.verdict == verdict})
-        return spark.createDataFrame([(h, 1.0 / len(hosts)) for h in hosts], "host string, rank double")
+    parsed = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
+    hit = parsed.withColumn("hit", fitting_rule(F.col("host"), F.col("path"), rules))
+    seeds = host_seeds(edges, hit, rules)
 
-    trust = spread(edges, seeds("allow"), steps, damping)
+    trust = spread(edges, seeds.select("host", "trust"), steps, damping)
     backward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    distrust = spread(backward, seeds("block"), steps, damping)
-    ranks = stored(
-        trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host", "full")
-        .na.fill(0.0, ["trust", "distrust"]), "host_ranks")
+    distrust = spread(backward, seeds.select("host", "distrust", "expected"), steps, damping)
+    ranks = stored(trust.join(distrust, "host", "full").na.fill(0.0, ["trust", "distrust", "expected"]), "host_ranks")
 
-    parsed = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    hit = parsed.withColumn("hit", fitting_rule(F.col("host"), F.col("path"), rules))
     trust_, distrust_ = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
-    blocked = (distrust_ > 0) & (distrust_ >= F.lit(threshold) * (trust_ + distrust_))
+    blocked = (distrust_ > 0) & (distrust_ >= F.lit(threshold) * (trust_ + distrust_)) & (distrust_ >= F.lit(least_share) * F.col("expected"))
     return hit.join(ranks, "host", "left").select(
         F.col(id_col), "host", "path", "hit.rule",
         F.coalesce("hit.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),

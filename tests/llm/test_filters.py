@@ -57,6 +57,14 @@ def test_urls(spark):
         assert (r["h"], r["p"]) == ((m[1].lower(), m[2]) if m else ("", ""))
 
 
+def test_a_rule_for_one_path_leaves_other_hosts_and_paths_alone(spark):
+    urls = ["http://example.com/de/1", "http://example.com/en/1", "http://example.com/en/2", "http://other.com/", "http://a.co.uk/", "http://spam.co.uk/"]
+    frame = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = [Rule("block", "example.com", "/de/"), Rule("block", "spam.co.uk"), Rule("allow", "example.org")]
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(frame, rules).collect()}
+    assert [got[i] for i in range(6)] == ["block", "allow", "allow", "allow", "allow", "block"]
+
+
 def test_targets_share_out_what_capped_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10, 1), ("b", 1000, 1), ("c", 500, 1), (None, 0, 1)], "source string, source_size long, source_rows long")
     got = {r["source"]: r["target"] for r in source_targets(sizes, (5.0, 2.0, 1.0), 3.0).collect()}
