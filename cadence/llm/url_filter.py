@@ -22,6 +22,8 @@ from cadence.llm.shared_tables import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINKED_HOST = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
+STEPS = 8
+
 # Top-level domains, and their usual second levels under a country.
 OPEN_DOMAIN = r"^([^.]*|(ac|co|com|edu|go|gob|gov|gv|mil|ne|net|or|org)[.][a-z]{2})$"
 
@@ -74,17 +76,26 @@ def host_graph(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     return every.where("src != '' and dst != '' and src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Personalised PageRank after ``steps`` steps, for each column of ``seeds`` but ``host``."""
+def spread(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Personalised PageRank for each column of ``seeds`` but ``host``.
+
+    Ranks are written every ``STEPS`` steps, until all hosts together change by no more than
+    ``tolerance`` between two writes.
+    """
     names = [c for c in seeds.columns if c != "host"]
     out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = stored(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")), "host_shares")
     start = seeds.select("host", *[(F.lit(1.0 - damping) * F.col(c)).alias(c) for c in names])
-    ranks = seeds
-    for _ in range(steps):
-        passed = ranks.join(shares, ranks["host"] == shares["src"]).select(
-            F.col("dst").alias("host"), *[(F.col(c) * F.col("share") * damping).alias(c) for c in names])
-        ranks = passed.unionByName(start).groupBy("host").agg(*[F.sum(c).alias(c) for c in names])
+    ranks, change = seeds, tolerance + 1
+    while change > tolerance:
+        before = ranks
+        for _ in range(STEPS):
+            passed = ranks.join(shares, ranks["host"] == shares["src"]).select(
+                F.col("dst").alias("host"), *[(F.col(c) * F.col("share") * damping).alias(c) for c in names])
+            ranks = passed.unionByName(start).groupBy("host").agg(*[F.sum(c).alias(c) for c in names])
+        ranks = stored(ranks, "host_ranks")
+        moved = before.select("host", *[(-F.col(c)).alias(c) for c in names]).unionByName(ranks).groupBy("host").agg(*[F.sum(c).alias(c) for c in names])
+        change = max(c or 0.0 for c in moved.agg(*[F.sum(F.abs(c)) for c in names]).first())
     return ranks
 
 
@@ -103,7 +114,7 @@ def host_seeds(edges: DataFrame, judged: DataFrame, rules: list[Rule]) -> DataFr
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", html_col: str = "html", *,
-               steps: int = 8, damping: float = 0.85, threshold: float = 0.5, least_share: float = 0.1) -> DataFrame:
+               tolerance: float = 0.001, damping: float = 0.85, threshold: float = 0.5, least_share: float = 0.1) -> DataFrame:
     """One row per page: ``id_col``, ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust``.
 
     The longest fitting rule decides; without one, the host's ranks do. A host that neither
@@ -117,9 +128,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     hit = parsed.withColumn("hit", fitting_rule(F.col("host"), F.col("path"), rules))
     seeds = host_seeds(edges, hit, rules)
 
-    trust = spread(edges, seeds.select("host", "trust"), steps, damping)
+    trust = spread(edges, seeds.select("host", "trust"), damping, tolerance)
     backward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    distrust = spread(backward, seeds.select("host", "distrust", "expected"), steps, damping)
+    distrust = spread(backward, seeds.select("host", "distrust", "expected"), damping, tolerance)
     ranks = stored(trust.join(distrust, "host", "full").na.fill(0.0, ["trust", "distrust", "expected"]), "host_ranks")
 
     trust_, distrust_ = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))

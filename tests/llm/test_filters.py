@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cadence.llm.licenses import scan_licenses
 from cadence.llm.mixing import mix_sources, source_targets
 from cadence.llm.sharding import shuffle_into_shards, write_shards
-from cadence.llm.url_filter import Rule, host_of, judge_urls, path_of
+from cadence.llm.url_filter import Rule, host_of, judge_urls, path_of, spread
 
 
 def test_notices_and_suppression(spark):
@@ -65,6 +65,13 @@ def test_a_rule_for_one_path_leaves_other_hosts_and_paths_alone(spark):
     assert [got[i] for i in range(6)] == ["block", "allow", "allow", "allow", "allow", "block"]
 
 
+def test_ranks_reach_hosts_many_links_away(spark):
+    edges = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1.0) for i in range(14)], "src string, dst string, weight double")
+    seeds = spark.createDataFrame([("h0", 1.0)], "host string, rank double")
+    got = {r["host"]: r["rank"] for r in spread(edges, seeds, 0.85, 0.001).collect()}
+    assert all(abs(got[f"h{i}"] - 0.15 * 0.85**i) < 0.001 for i in range(15))
+
+
 def test_targets_share_out_what_capped_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10, 1), ("b", 1000, 1), ("c", 500, 1), (None, 0, 1)], "source string, source_size long, source_rows long")
     got = {r["source"]: r["target"] for r in source_targets(sizes, (5.0, 2.0, 1.0), 3.0).collect()}
