@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import bpe, jaccard_join, language, licenses, mixing, neighbours, sharding, text_search, toxicity, url_filter
+from cadence.llm import bpe, filter_audit, jaccard_join, language, licenses, mixing, neighbours, sharding, text_search, toxicity, url_filter
 from cadence.session import configure, new_run_dir
 
 
@@ -121,3 +121,11 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 10 documents that match the words of every hundredth one best."""
     return text_search.search_similar(_table(spark, root, "documents"), "doc_id", "text", "doc_id % 100 = 0")
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they could run in."""
+    marks = _table(spark, root, "labels").select(
+        "doc_id", (F.col("quality") == 1).cast("int").alias("good"), (F.col("toxic") == 1).cast("int").alias("toxic"))
+    counts = filter_audit.count_failures(_table(spark, root, "documents"), "doc_id", "text", "source", marks)
+    return filter_audit.audit_orders(counts, "ABCDE")
