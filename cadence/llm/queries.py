@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import bpe, filter_audit, jaccard_join, language, licenses, mixing, neighbours, sharding, text_search, toxicity, url_filter
+from cadence.llm import bpe, filter_audit, jaccard_join, language, licenses, line_quality, mixing, neighbours, sharding, text_search, toxicity, url_filter
 from cadence.session import configure, new_run_dir
 
 
@@ -100,6 +100,20 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.sentences")
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is good text, and which of its lines are not.
+
+    Learned from the labelled documents outside the fold held out for measuring."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    wanted = labels.where(_fold(5) != 0).where("quality is not null").select("doc_id", "quality")
+    labelled = docs.select("doc_id", "text").join(wanted, "doc_id")
+    model = line_quality.LineQualityModel.fit(labelled, "doc_id", "text", "quality")
+    scored = docs.select("doc_id", model.score(F.col("text")).alias("found"))
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "found.score",
+        (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.bad_lines")
+
+
 def language_model(spark: SparkSession, root: str) -> language.LanguageModel:
     """Learned from the documents outside the fold held out for measuring."""
     docs = _table(spark, root, "documents").where(_fold(3) != 1)

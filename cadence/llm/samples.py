@@ -6,20 +6,27 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(rows: DataFrame, key_col: str, most_rows: int) -> DataFrame:
-    """At most about ``most_rows`` rows of ``rows``, chosen by a hash of their key.
+def bounded_sample(
+    rows: DataFrame, key_col: str, most_rows: int, size: Column | None = None, most_size: int = 0
+) -> DataFrame:
+    """At most about ``most_rows`` rows of ``rows``, chosen by a hash of their key, and with
+    ``size`` given, rows of about ``most_size`` together at most.
 
-    A table of fewer rows is taken whole.
+    A table within these bounds is taken whole, and one of any greater size in part.
     """
-    total = rows.count()
-    if total <= most_rows:
-        return rows
-    steps = 1 << 20
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key_col), F.lit(steps)) < int(steps * most_rows / total))
+    sums = rows.agg(F.count(F.lit(1)), F.sum(F.lit(0) if size is None else size)).first()
+    share = min(most_rows / max(sums[0], 1), most_size / max(sums[1] or 0, 1) if size is not None else 1.0)
+    return rows if share >= 1 else chosen_share(rows, key_col, share)
+
+
+def chosen_share(rows: DataFrame, key_col: str, share: float) -> DataFrame:
+    """About ``share`` (0 to 1) of the rows, however small: those whose key hashes lowest."""
+    steps = 1 << 62
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key_col), F.lit(steps)) < F.lit(int(steps * share)))
 
 
 def fit_on_one_task(sample: DataFrame, fit: Callable[[pa.Table], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
