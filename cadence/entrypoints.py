@@ -456,11 +456,11 @@ def extract_rejects(spark: SparkSession, root: str) -> DataFrame:
 def _keyed(spark: SparkSession, root: str, name: str) -> str:
     """Build one lookup table and store it for its key; returns its name in the catalog."""
     configure(spark)
-    build, key, clustering = jobs.SERVING_LAYOUT[name]
+    build, lookup = jobs.SERVING_BUILDERS[name], serving.LOOKUPS[name]
     path = new_run_dir(spark, name)
     table = f"{_namespace('serving')}.{name}"
     sinks.create_namespace(spark, table.split(".")[0], f"{path}/_namespace")
-    sinks.write_keyed(build(_extract(spark, root)), table, f"{path}/{name}", key, clustering)
+    sinks.write_keyed(build(_extract(spark, root)), table, f"{path}/{name}", lookup.partition_key, lookup.clustering)
     return table
 
 

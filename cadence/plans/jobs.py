@@ -20,8 +20,9 @@ from cadence.operators.merge import new_keys_only, upsert_columns
 from cadence.operators.relational import filter_known_users
 from cadence.plans import serving, star
 from cadence.schemas import (
-    EVENT_JSON_PATHS, REFRESH_TABLES, STAGING_EVENTS, STAGING_SONGS, UPSERT_TABLES, WAREHOUSE_TABLES,
+    EVENT_JSON_PATHS, LISTEN_LOG, REFRESH_TABLES, SONG_RECORDS, STAGING_EVENTS, STAGING_SONGS, UPSERT_TABLES, WAREHOUSE_TABLES,
 )
+from cadence.sources import files
 from cadence.sources.staging import stage_by_name, stage_by_paths
 
 LAKE_SONGS_SCHEMA = "song_id string, title string, artist_id string, year bigint, duration double"
@@ -70,9 +71,6 @@ def lake_job(
 
     ``source_format='parquet'`` reads landed tables (``song_records``/``listen_log``
     layout); ``'json'`` reads raw ``song_data`` and ``log_data`` trees."""
-    from cadence.schemas import LISTEN_LOG, SONG_RECORDS
-    from cadence.sources import files
-
     if source_format == "parquet":
         records = spark.read.schema(SONG_RECORDS).parquet(catalog_path)
         log = spark.read.schema(LISTEN_LOG).parquet(log_path)
@@ -234,27 +232,38 @@ class ServingOutput:
     tables: dict[str, str]
 
 
-SERVING_LAYOUT = {
-    # table: (builder, partition key, clustering key)
-    "play_information": (serving.play_information, ["session_id", "item_in_session"], []),
-    "user_plays": (serving.user_plays, ["user_id", "session_id"], ["item_in_session"]),
-    "songs_played": (serving.songs_played, ["song"], ["user_id"]),
+SERVING_BUILDERS = {
+    "play_information": serving.play_information, "user_plays": serving.user_plays, "songs_played": serving.songs_played,
 }
 
 
 def run_serving(
     spark: SparkSession, csv_rows: DataFrame, namespace: str, root: str, buckets: int | None = None
 ) -> ServingOutput:
-    """Consolidate CSV event rows into the extract (written as quoted CSV) and load the
-    three lookup tables, each bucketed on its partition key and sorted for its lookup."""
+    """Consolidate CSV event rows into the extract (written as quoted CSV, with its number of
+    rows beside it in ``event_datafile_rows``) and load the three lookup tables, each bucketed
+    on its partition key and sorted for its lookup."""
     sinks.create_namespace(spark, namespace, f"{root}/_namespace")
     extract = serving.event_extract(csv_rows, keep_position=True)
     extract_path = f"{root}/event_datafile"
     sinks.write_csv_quoted(extract.orderBy(*serving.POSITION).select(*serving.EXTRACT_FIELDS), extract_path)
-    rows = serving.extract_row_count(extract).first()["row_count"]
+    serving.extract_row_count(extract).write.mode("overwrite").json(f"{root}/event_datafile_rows")
+    rows = spark.read.schema("row_count long").json(f"{root}/event_datafile_rows").first()["row_count"]
     tables = {}
-    for name, (build, key, clustering) in SERVING_LAYOUT.items():
-        path = f"{root}/{name}"
-        sinks.write_keyed(build(extract), f"{namespace}.{name}", path, key, clustering, buckets)
+    for name, build in SERVING_BUILDERS.items():
+        lookup = serving.LOOKUPS[name]
+        sinks.write_keyed(build(extract), f"{namespace}.{name}", f"{root}/{name}", lookup.partition_key, lookup.clustering, buckets)
         tables[name] = f"{namespace}.{name}"
     return ServingOutput(extract_path, rows, tables)
+
+
+def run_serving_files(
+    spark: SparkSession, csv_root: str, namespace: str, root: str, buckets: int | None = None
+) -> ServingOutput:
+    """``run_serving`` straight from a tree of raw CSV event files.
+
+    The files are parsed once: their rows with an artist are landed as Parquet under ``root``
+    with their place in the files, and everything else is built from those."""
+    landed = f"{root}/event_rows"
+    serving.event_extract(files.scan_csv_tree(spark, csv_root), keep_position=True).write.mode("overwrite").parquet(landed)
+    return run_serving(spark, spark.read.parquet(landed), namespace, root, buckets)

@@ -14,6 +14,9 @@ the tables that need those fields only; ``extract_rejects`` reports it with the
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,39 +41,73 @@ def _typed(extract: DataFrame) -> DataFrame:
     })
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A lookup table: its key, what it holds, and the columns its files are divided by."""
+
+    keys: tuple[str, ...]
+    values: tuple[str, ...]
+    partition_key: tuple[str, ...]
+
+    @property
+    def clustering(self) -> tuple[str, ...]:
+        return self.keys[len(self.partition_key):]
+
+
+LOOKUPS = {
+    "play_information": Lookup(("session_id", "item_in_session"), ("artist", "song", "length"), ("session_id", "item_in_session")),
+    "user_plays": Lookup(
+        ("user_id", "session_id", "item_in_session"), ("artist", "song", "firstname", "lastname"), ("user_id", "session_id")),
+    "songs_played": Lookup(("song", "user_id"), ("firstname", "lastname"), ("song",)),
+}
+
+
+def usable_rows(extract: DataFrame, name: str) -> DataFrame:
+    """The extract rows a lookup table can use: its key and values, typed, and the row's position."""
+    typed = _typed(extract)
+    for field in NEEDED_FIELDS[name]:
+        typed = typed.where(F.col(TYPED[field]).isNotNull())
+    renamed = {"user_id": "_user", "session_id": "_session", "item_in_session": "_item", "length": "_length",
+               "firstname": "firstName", "lastname": "lastName"}
+    lookup = LOOKUPS[name]
+    return typed.select(*[F.col(renamed.get(c, c)).alias(c) for c in (*lookup.keys, *lookup.values)], *POSITION)
+
+
+def _latest(extract: DataFrame, name: str) -> DataFrame:
+    lookup = LOOKUPS[name]
+    return last_per_key(usable_rows(extract, name), list(lookup.keys), list(POSITION), list(lookup.values))
+
+
 def play_information(extract: DataFrame) -> DataFrame:
     """(session_id, item_in_session) -> artist, song, length; the latest row per key wins."""
-    usable = _typed(extract).where(
-        F.col("_session").isNotNull() & F.col("_item").isNotNull() & F.col("_length").isNotNull()
-    ).select(
-        F.col("_session").alias("session_id"), F.col("_item").alias("item_in_session"), *POSITION,
-        "artist", "song", F.col("_length").alias("length"),
-    )
-    return last_per_key(usable, ["session_id", "item_in_session"], list(POSITION), ["artist", "song", "length"])
+    return _latest(extract, "play_information")
 
 
 def user_plays(extract: DataFrame) -> DataFrame:
     """(user_id, session_id, item_in_session) -> artist, song, user's name; latest row wins."""
-    usable = _typed(extract).where(
-        F.col("_user").isNotNull() & F.col("_session").isNotNull() & F.col("_item").isNotNull()
-    ).select(
-        F.col("_user").alias("user_id"), F.col("_session").alias("session_id"),
-        F.col("_item").alias("item_in_session"), *POSITION, "artist", "song",
-        F.col("firstName").alias("firstname"), F.col("lastName").alias("lastname"),
-    )
-    return last_per_key(
-        usable, ["user_id", "session_id", "item_in_session"], list(POSITION),
-        ["artist", "song", "firstname", "lastname"],
-    )
+    return _latest(extract, "user_plays")
 
 
 def songs_played(extract: DataFrame) -> DataFrame:
     """(song, user_id) -> user's name; repeat listens by one user collapse to one row."""
-    usable = _typed(extract).where(F.col("_user").isNotNull()).select(
-        "song", F.col("_user").alias("user_id"), *POSITION,
-        F.col("firstName").alias("firstname"), F.col("lastName").alias("lastname"),
-    )
-    return last_per_key(usable, ["song", "user_id"], list(POSITION), ["firstname", "lastname"])
+    return _latest(extract, "songs_played")
+
+
+LOOKUP_ROW = (
+    "table_name string, user_id int, session_id int, item_in_session int, song string, artist string, "
+    "length decimal(18,5), firstname string, lastname string"
+)
+
+
+def all_lookups(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several lookup tables together; ``table_name`` says whose a row is, and
+    columns that its table lacks are null."""
+    parts = []
+    for name, table in tables.items():
+        kinds = [c.split(" ", 1) for c in LOOKUP_ROW.split(", ")[1:]]
+        parts.append(table.select(F.lit(name).alias("table_name"), *[
+            (F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Fields each lookup table needs, and the order in which a failing field is reported.
@@ -80,17 +117,17 @@ NEEDED_FIELDS = {
     "songs_played": ("userId",),
 }
 REASON_ORDER = ("userId", "sessionId", "itemInSession", "length")
+TYPED = {"userId": "_user", "sessionId": "_session", "itemInSession": "_item", "length": "_length"}
 
 
 def extract_rejects(extract: DataFrame) -> DataFrame:
     """One row per extract row and lookup table that skipped it, with the first failing field."""
     typed = _typed(extract)
-    ok = {"userId": "_user", "sessionId": "_session", "itemInSession": "_item", "length": "_length"}
     per_target = []
     for target, needed in NEEDED_FIELDS.items():
         reason = None
         for f in reversed([f for f in REASON_ORDER if f in needed]):
-            reason = F.when(F.col(ok[f]).isNull(), F.lit(f)).otherwise(reason if reason is not None else F.lit(None))
+            reason = F.when(F.col(TYPED[f]).isNull(), F.lit(f)).otherwise(reason if reason is not None else F.lit(None))
         per_target.append(F.struct(F.lit(target).alias("target"), reason.alias("reason")))
     return (
         typed.select(*POSITION, F.explode(F.array(*per_target)).alias("_r"))

@@ -6,7 +6,7 @@ the source file of each row from the file metadata so later steps can audit the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,21 +79,35 @@ def scan_first_record(spark: SparkSession, root: str, schema: T.StructType = SON
     )
 
 
-def scan_csv_tree(spark: SparkSession, root: str, multiline: bool = False) -> DataFrame:
-    """Every CSV file under ``root`` at any depth, header skipped per file, all fields as text.
+# Quoted fields may hold line breaks, so a file is read whole by one task, in line order.
+CSV_TREE_OPTIONS = {
+    "recursiveFileLookup": True, "pathGlobFilter": "*.csv", "header": True, "quote": '"', "escape": '"', "multiLine": True,
+    "encoding": "UTF-8", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "mode": "PERMISSIVE",
+}
+CSV_TREE_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in CSV_FIELDS])
 
-    Empty fields stay empty strings (not NULL) so that text round-trips exactly."""
+
+def csv_file_name() -> Column:
+    """The file a row comes from: its name, then its folder, so that files sort by name
+    wherever in the tree they lie and two files of one name stay apart."""
+    path = F.col("_metadata.file_path")
+    return F.concat_ws(" ", F.regexp_extract(path, "[^/]*$", 0), F.regexp_extract(path, "^(.*)/", 1))
+
+
+def csv_text(rows: DataFrame) -> list[Column]:
+    """The CSV fields as text; a field left empty is an empty string, never NULL."""
+    return [F.coalesce(rows[c], F.lit("")).alias(c) for c in CSV_FIELDS]
+
+
+def scan_csv_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV file under ``root`` at any depth, header skipped per file, all fields as text,
+    with ``csv_file`` and ``line_no``.
+
+    Fields come back as they were written, with spaces, quotes and line breaks. ``line_no``
+    grows from line to line of a file but skips numbers."""
     configure(spark)
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in CSV_FIELDS])
-    reader = (
-        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-        .option("header", True).option("escape", '"').option("quote", '"')
-        .option("multiLine", multiline).option("encoding", "UTF-8")
-        .option("emptyValue", "").option("nullValue", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-    )
-    return reader.schema(schema).csv(root).withColumn("csv_file", F.col("_metadata.file_path"))
+    rows = spark.read.options(**CSV_TREE_OPTIONS).schema(CSV_TREE_SCHEMA).csv(root)
+    return rows.select(csv_file_name().alias("csv_file"), F.monotonically_increasing_id().alias("line_no"), *csv_text(rows))
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

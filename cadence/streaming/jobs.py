@@ -213,9 +213,11 @@ def dimension_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
+        batch = batch.select("user_id", "ts", *star.PLAY_ORDER[:2], "itemInSession", "firstName", "lastName", "gender", "level").persist()
         versions.write_version(user_delta(batch), f"{users_root}/runs", batch_id)
         if (batch_id + 1) % compact_every == 0:
             versions.write_version(_users_now(sp, users_root, known_users, batch_id), f"{users_root}/bases", batch_id)
+            versions.expire(sp, users_root, batch_id)
 
         times = batch.select("ts").distinct().select(
             epoch_nanos("ts").alias("start_time"), *calendar_parts(event_time_millis("ts"), "monday0"),
@@ -233,6 +235,7 @@ def dimension_stream(
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
         times.write.mode("overwrite").partitionBy("event_date").parquet(f"{time_root}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = plays.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, once)
@@ -276,6 +279,7 @@ def serving_stream(
         versions.write_version(delta, f"{table_root}/runs", batch_id)
         if (batch_id + 1) % compact_every == 0:
             versions.write_version(_merged(sp, table_root, schema, batch_id), f"{table_root}/bases", batch_id)
+            versions.expire(sp, table_root, batch_id)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _run(writer, once)

@@ -14,14 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cadence.schemas import CSV_FIELDS, EVENT_CSV_ROWS, LISTEN_LOG, LOG_JSON
+from cadence.schemas import EVENT_CSV_ROWS, LISTEN_LOG, LOG_JSON
 from cadence.session import configure
+from cadence.sources.files import CSV_TREE_OPTIONS, CSV_TREE_SCHEMA, csv_file_name, csv_text
 
 
 def _reader(spark: SparkSession, max_files: int | None):
-    r = spark.readStream.option("latestFirst", False)
+    # By default a file much older than the newest one seen is skipped; late files must count.
+    r = spark.readStream.option("latestFirst", False).option("maxFileAge", "36500d")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r
@@ -44,20 +45,18 @@ def log_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_file
 def csv_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
     """CSV event rows as a stream (``event_csv_rows`` columns: file, line number, fields).
 
-    Raw CSV files carry no line numbers, so for ``fmt='csv'`` rows are numbered by their
-    byte offset order within the file, which preserves line order."""
+    A stream cannot number rows, so for ``fmt='csv'`` (a tree of raw files) ``line_no`` is
+    missing; ``number_lines`` adds it to each batch."""
     configure(spark)
     r = _reader(spark, max_files)
     if fmt == "parquet":
         return r.schema(EVENT_CSV_ROWS).parquet(landing)
     if fmt == "csv":
-        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in CSV_FIELDS])
-        raw = (
-            r.option("header", True).option("escape", '"').option("recursiveFileLookup", True)
-            .option("nullValue", "\u0000").schema(schema).csv(landing)
-        )
-        return raw.select(
-            F.col("_metadata.file_path").alias("csv_file"),
-            F.monotonically_increasing_id().alias("line_no"), *CSV_FIELDS,
-        )
+        rows = r.options(**CSV_TREE_OPTIONS).schema(CSV_TREE_SCHEMA).csv(landing)
+        return rows.select(csv_file_name().alias("csv_file"), *csv_text(rows))
     raise ValueError("fmt must be 'parquet' or 'csv'")
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """A batch of raw CSV rows, as it was read, with ``line_no`` growing along each file."""
+    return batch.withColumn("line_no", F.monotonically_increasing_id())

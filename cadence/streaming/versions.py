@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.operators.folders import remove_written, written
+
 
 def all_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
@@ -44,4 +46,41 @@ def latest(spark: SparkSession, root: str, schema: T.StructType, before: int | N
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(written(f"{root}/batch_id={batch_id}"))
+
+
+def _ids(spark: SparkSession, root: str, schema: T.StructType) -> list[int]:
+    found = all_versions(spark, root, schema)
+    return [] if found is None else version_ids(found)
+
+
+def since_base(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Rows of the newest base under ``<root>/bases`` and of the batches under ``<root>/runs``
+    after it, as of batch ``upto``; of several bases only one older than ``upto`` is read."""
+    none = spark.createDataFrame([], schema)
+    bases = [i for i in _ids(spark, f"{root}/bases", schema) if upto is None or i < upto]
+    base = none if not bases else all_versions(spark, f"{root}/bases", schema).where(F.col("batch_id") == bases[-1])
+    runs = all_versions(spark, f"{root}/runs", schema)
+    if runs is None:
+        return base.select(*schema.names)
+    later = F.col("batch_id") > (bases[-1] if bases else -1)
+    if upto is not None:
+        later &= F.col("batch_id") <= upto
+    return base.select(*schema.names).unionByName(runs.where(later).select(*schema.names))
+
+
+def expire(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Remove what a base stored by batch ``batch_id`` makes superfluous.
+
+    The base before it and the batches since that one stay: a replay of this batch needs them,
+    and so does a reader that began before it ended. Only folders that this process wrote are
+    removed."""
+    schema = T.StructType([])
+    older = [i for i in _ids(spark, f"{root}/bases", schema) if i < batch_id]
+    if not older:
+        return
+    for i in older[:-1]:
+        remove_written(spark, f"{root}/bases/batch_id={i}")
+    for i in _ids(spark, f"{root}/runs", schema):
+        if i <= older[-1]:
+            remove_written(spark, f"{root}/runs/batch_id={i}")
