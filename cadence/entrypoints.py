@@ -18,7 +18,7 @@ from cadence.operators import quality, sinks
 from cadence.operators.merge import insert_ignore, upsert_columns
 from cadence.operators.relational import average_plays_per_user as _average
 from cadence.operators.relational import filter_known_users, filter_plays
-from cadence.plans import audits, jobs, reports, serving, star
+from cadence.plans import audits, jobs, related, reports, serving, star, suggestions
 from cadence.schemas import (
     EVENT_JSON_PATHS, EXTRACT_FIELDS, STAGING_EVENTS, STAGING_SONGS, TEXT_WIDTH, WAREHOUSE_TABLES,
 )
@@ -513,3 +513,18 @@ def session_gaps(spark: SparkSession, root: str) -> DataFrame:
 def listener_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly listeners and the share who return the following week."""
     return reports.listener_retention(tables.listen_log(spark, root))
+
+
+def related_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The ten songs most often played in the same sessions as each song."""
+    return related.related_songs(tables.listen_log(spark, root))
+
+
+def listener_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten songs that each listener has not played yet."""
+    return related.listener_recommendations(tables.listen_log(spark, root))
+
+
+def catalog_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog songs named most like each song that the catalog lacks under its played name."""
+    return suggestions.catalog_name_suggestions(tables.listen_log(spark, root), tables.song_records(spark, root))
