@@ -18,7 +18,7 @@ from cadence.operators import quality, sinks
 from cadence.operators.merge import insert_ignore, upsert_columns
 from cadence.operators.relational import average_plays_per_user as _average
 from cadence.operators.relational import filter_known_users, filter_plays
-from cadence.plans import audits, jobs, related, reports, serving, star, suggestions
+from cadence.plans import audits, erasure, jobs, related, reports, serving, star, suggestions
 from cadence.schemas import (
     EVENT_JSON_PATHS, EXTRACT_FIELDS, STAGING_EVENTS, STAGING_SONGS, TEXT_WIDTH, WAREHOUSE_TABLES,
 )
@@ -528,3 +528,22 @@ def listener_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def catalog_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """The catalog songs named most like each song that the catalog lacks under its played name."""
     return suggestions.catalog_name_suggestions(tables.listen_log(spark, root), tables.song_records(spark, root))
+
+
+def listener_erasure(spark: SparkSession, root: str, ids: tuple[int, ...] = (15,)) -> DataFrame:
+    """Store the tables that name listeners, erase the listeners ``ids`` from all of them, and
+    report how many rows went and how many stay."""
+    configure(spark)
+    out, namespace = new_run_dir(spark, "erasure"), _namespace("erasure")
+    log, records = tables.listen_log(spark, root), tables.song_records(spark, root)
+    sinks.write_parquet(star.users_distinct(log), f"{out}/users")
+    fact = star.fact_lake(log, star.songs_distinct(records), star.artists_distinct(records))
+    sinks.write_partitioned(fact, f"{out}/songplays", ["year", "month"])
+    served = jobs.run_serving(spark, tables.event_csv_rows(spark, root), namespace, out)
+    stored = [
+        erasure.parquet_folder(spark, "songplays", f"{out}/songplays", "user_id", ["year", "month"]),
+        erasure.parquet_folder(spark, "users", f"{out}/users", "user_id"),
+        erasure.quoted_csv(spark, "event_extract", served.extract_path, "userId", EXTRACT_FIELDS),
+        *[erasure.keyed_table(spark, name, served.tables[name], "user_id", serving.LOOKUPS[name]) for name in ("user_plays", "songs_played")],
+    ]
+    return erasure.erase_listeners(spark, stored, ids)

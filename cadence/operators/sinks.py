@@ -8,6 +8,7 @@ data has been checked.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators.folders import remove_written, written
 from cadence.schemas import TableSpec
 
 
@@ -124,7 +126,11 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def _fresh_version(base: str) -> str:
-    return f"{base}/_v-{uuid.uuid4().hex[:12]}"
+    return written(f"{base}/_v-{uuid.uuid4().hex[:12]}")
+
+
+# Table property that lists the stored versions of a table: their numbers and folders.
+VERSIONS = "cadence.versions"
 
 
 @dataclass
@@ -145,10 +151,38 @@ def write_version(spark: SparkSession, table: str, df: DataFrame) -> NewVersion:
     return NewVersion(table, path, spark.read.schema(target).parquet(path))
 
 
-def repoint(spark: SparkSession, version: NewVersion) -> None:
-    """Make a written version the table's content."""
-    spark.sql(f"ALTER TABLE {version.table} SET LOCATION '{version.path}'")
-    spark.catalog.refreshTable(version.table)
+def stored_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folders of a table's stored versions by number; the highest is the current one."""
+    listed = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(VERSIONS, "{}")
+    return {int(number): path for number, path in json.loads(listed).items()}
+
+
+def repoint(spark: SparkSession, version: NewVersion, number: int | None = None, keep: int = 2) -> None:
+    """Make a written version the table's content, as its version ``number`` (by default the next).
+
+    The latest ``keep`` versions stay, so that running readers of the one before can finish;
+    files of older ones are removed if this process wrote them."""
+    table, known = version.table, stored_versions(spark, version.table)
+    number = max(known, default=0) + 1 if number is None else number
+    before = table_location(spark, table)
+    superseded = [known.pop(number)] if number in known else []
+    if before not in (*known.values(), *superseded) and spark.table(table).isEmpty():
+        superseded.append(before)  # the folder that the table was created with
+    elif before not in (*known.values(), *superseded):
+        known[number - 1] = before
+    known[number] = version.path
+    while len(known) > keep:
+        superseded.append(known.pop(min(known)))
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version.path}'")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{VERSIONS}' = '{json.dumps(known)}')")
+    spark.catalog.refreshTable(table)
+    for path in superseded:
+        remove_written(spark, path)
+
+
+def discard(spark: SparkSession, version: NewVersion) -> None:
+    """Remove a written version that will not become the table's content."""
+    remove_written(spark, version.path)
 
 
 def replace_table(
@@ -161,7 +195,11 @@ def replace_table(
     rows as read back."""
     version = write_version(spark, table, df)
     if check is not None:
-        check(version.rows)
+        try:
+            check(version.rows)
+        except Exception:
+            discard(spark, version)
+            raise
     repoint(spark, version)
     return version.rows
 

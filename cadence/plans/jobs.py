@@ -11,6 +11,7 @@ in ``star`` and ``serving``, and writes them; a job never overwrites a path it i
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,13 +144,15 @@ def refresh_tables(fact: DataFrame, records: DataFrame, log: DataFrame) -> dict[
 
 def run_refresh(
     spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str, root: str,
-    minimum: int = 1, time_mode: str = "replace",
+    minimum: int = 1, time_mode: str = "replace", number: int | None = None,
 ) -> DataFrame:
     """Hourly full reload: restage, build all five star tables, check them, then replace them.
 
     Every table is written beside its live one and all five are checked before the first is
-    repointed, so a failed run leaves the whole star as it was. ``time_mode='append'`` keeps
-    appending time rows on every run, as a scheduler that never clears them would."""
+    repointed, so a failed run leaves the whole star as it was and stores no version.
+    ``number`` names the version that the run stores (by default the next); the one before
+    stays readable and older ones are removed. ``time_mode='append'`` keeps appending time
+    rows on every run, as a scheduler that never clears them would."""
     if time_mode not in ("replace", "append"):
         raise ValueError("time_mode must be 'replace' or 'append'")
     sinks.create_tables(spark, namespace, REFRESH_TABLES, root)
@@ -160,15 +163,35 @@ def run_refresh(
     for name in REFRESH_NAMES[1:]:
         versions[name] = sinks.write_version(spark, t + name, built[name])
     report = quality.check_min_rows({name: v.rows for name, v in versions.items()}, minimum)
-    quality.gate(spark, report, "row counts before replacing")
+    try:
+        quality.gate(spark, report, "row counts before replacing")
+    except quality.QualityError:
+        for version in versions.values():
+            sinks.discard(spark, version)
+        raise
     for name, version in versions.items():
         if name == "time" and time_mode == "append":
             sinks.load_dimension(spark, t + name, version.rows, "append")
         else:
-            sinks.repoint(spark, version)
+            sinks.repoint(spark, version, number)
     return spark.table(t + "songplays")
 
 
+def version_report(spark: SparkSession, namespace: str) -> DataFrame:
+    """The stored versions of the refresh star: their rows, counted in storage, and whether current."""
+    rows = []
+    for name in REFRESH_NAMES:
+        table = f"{namespace}.{name}"
+        stored = sinks.stored_versions(spark, table)
+        for number, path in stored.items():
+            version = spark.read.schema(spark.table(table).schema).parquet(path)
+            rows.append(version.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), F.lit(number).alias("version"), "row_count",
+                F.lit(number == max(stored)).alias("is_current")))
+    return reduce(DataFrame.unionByName, rows) if rows else spark.createDataFrame(
+        [], "table_name string, version int, row_count bigint, is_current boolean")
+
+
 # ---------------------------------------------------------------- row-wise upsert
 
 
