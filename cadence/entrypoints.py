@@ -18,7 +18,7 @@ from cadence.operators import quality, sinks
 from cadence.operators.merge import insert_ignore, upsert_columns
 from cadence.operators.relational import average_plays_per_user as _average
 from cadence.operators.relational import filter_known_users, filter_plays
-from cadence.plans import audits, erasure, jobs, related, reports, serving, star, suggestions
+from cadence.plans import audits, erasure, history, jobs, related, reports, serving, star, suggestions
 from cadence.schemas import (
     EVENT_JSON_PATHS, EXTRACT_FIELDS, STAGING_EVENTS, STAGING_SONGS, TEXT_WIDTH, WAREHOUSE_TABLES,
 )
@@ -547,3 +547,17 @@ def listener_erasure(spark: SparkSession, root: str, ids: tuple[int, ...] = (15,
         *[erasure.keyed_table(spark, name, served.tables[name], "user_id", serving.LOOKUPS[name]) for name in ("user_plays", "songs_played")],
     ]
     return erasure.erase_listeners(spark, stored, ids)
+
+
+def listener_history_star(spark: SparkSession, root: str) -> DataFrame:
+    """Store the users dimension with every past profile, and the plays with the profile that
+    held at each; return the plays."""
+    configure(spark)
+    out, log = new_run_dir(spark, "history"), tables.listen_log(spark, root)
+    for name, build in {
+        "moments": lambda: history.profile_moments(log),
+        "users": lambda: history.listener_versions(spark.read.parquet(f"{out}/moments")),
+        "songplays": lambda: history.plays_with_versions(log, spark.read.parquet(f"{out}/moments"), spark.read.parquet(f"{out}/users")),
+    }.items():
+        sinks.write_parquet(build(), f"{out}/{name}")
+    return spark.read.parquet(f"{out}/songplays")

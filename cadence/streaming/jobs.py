@@ -89,12 +89,23 @@ def distinct_events_stream(
 ) -> StreamingQuery:
     """Deliver log rows with repeated lines removed, appending one folder per batch.
 
-    Repeated lines are copies of a line within one log file (the file name is part of
-    the row), and a file is always read whole within one micro-batch, so removing
-    duplicates within each batch removes them all without keeping every row ever seen
-    in state. A replayed batch rewrites its own folder."""
+    Repeated lines belong to one log file (the file name is part of the row). A log file may
+    come in several batches, so each batch's log files are noted; where an earlier batch had
+    one of them, its delivered rows are subtracted. Other batches are never read again. A
+    replayed batch rewrites its own folder."""
+    noted = StructType.fromDDL("log_file string")
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        sp, files, rows = batch.sparkSession, f"{sink}/_files", batch.distinct()
+        versions.write_version(batch.select("log_file").distinct(), files, batch_id)
+        seen = versions.all_versions(sp, files, noted)
+        now = seen.where(F.col("batch_id") == batch_id).select("log_file")
+        again = seen.where(F.col("batch_id") < batch_id).join(now, "log_file", "left_semi").select("batch_id").distinct()
+        earlier = [r["batch_id"] for r in again.collect()]
+        if earlier:
+            delivered = versions.all_versions(sp, sink, LISTEN_LOG).where(F.col("batch_id").isin(earlier)).select(batch.columns)
+            rows = rows.subtract(delivered.join(now, "log_file", "left_semi").select(batch.columns))
+        versions.write_version(rows, sink, batch_id)
 
     writer = log.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     return _run(writer, once)
