@@ -23,6 +23,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINKED_HOST = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 STEPS = 8
+EDGES_PER_TASK = 1_000_000
+TURNED = "/"  # stands in no host
 
 # Top-level domains, and their usual second levels under a country.
 OPEN_DOMAIN = r"^([^.]*|(ac|co|com|edu|go|gob|gov|gv|mil|ne|net|or|org)[.][a-z]{2})$"
@@ -76,24 +78,30 @@ def host_graph(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     return every.where("src != '' and dst != '' and src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
+def _turned(host: str) -> Column:
+    return F.concat(F.lit(TURNED), F.col(host))
+
+
 def spread(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Personalised PageRank for each column of ``seeds`` but ``host``.
 
     Ranks are written every ``STEPS`` steps, until all hosts together change by no more than
-    ``tolerance`` between two writes.
+    ``tolerance`` between two writes. A step takes as many tasks as the edges need, so a small
+    graph does not leave thousands of tiny shuffle files.
     """
     names = [c for c in seeds.columns if c != "host"]
+    tasks = 1 + edges.count() // EDGES_PER_TASK
     out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = stored(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")), "host_shares")
-    start = seeds.select("host", *[(F.lit(1.0 - damping) * F.col(c)).alias(c) for c in names])
-    ranks, change = seeds, tolerance + 1
+    shares = stored(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")).coalesce(tasks), "host_shares").coalesce(tasks)
+    start = seeds.select("host", *[(F.lit(1.0 - damping) * F.col(c)).alias(c) for c in names]).coalesce(tasks)
+    ranks, change = seeds.coalesce(tasks), tolerance + 1
     while change > tolerance:
         before = ranks
         for _ in range(STEPS):
             passed = ranks.join(shares, ranks["host"] == shares["src"]).select(
                 F.col("dst").alias("host"), *[(F.col(c) * F.col("share") * damping).alias(c) for c in names])
-            ranks = passed.unionByName(start).groupBy("host").agg(*[F.sum(c).alias(c) for c in names])
-        ranks = stored(ranks, "host_ranks")
+            ranks = passed.unionByName(start).groupBy("host").agg(*[F.sum(c).alias(c) for c in names]).coalesce(tasks)
+        ranks = stored(ranks, "host_ranks").coalesce(tasks)
         moved = before.select("host", *[(-F.col(c)).alias(c) for c in names]).unionByName(ranks).groupBy("host").agg(*[F.sum(c).alias(c) for c in names])
         change = max(c or 0.0 for c in moved.agg(*[F.sum(F.abs(c)) for c in names]).first())
     return ranks
@@ -128,10 +136,14 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     hit = parsed.withColumn("hit", fitting_rule(F.col("host"), F.col("path"), rules))
     seeds = host_seeds(edges, hit, rules)
 
-    trust = spread(edges, seeds.select("host", "trust"), damping, tolerance)
-    backward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    distrust = spread(backward, seeds.select("host", "distrust", "expected"), damping, tolerance)
-    ranks = stored(trust.join(distrust, "host", "full").na.fill(0.0, ["trust", "distrust", "expected"]), "host_ranks")
+    # Trust follows links and distrust goes against them. Both spread in one pass: the second
+    # walks over a copy of the graph whose hosts are marked and whose links are turned round.
+    turned = edges.select(_turned("dst").alias("src"), _turned("src").alias("dst"), "weight")
+    none = F.lit(0.0)
+    starts = seeds.select("host", "trust", none.alias("distrust"), none.alias("expected")).unionByName(
+        seeds.select(_turned("host").alias("host"), none.alias("trust"), "distrust", "expected"))
+    ranks = spread(edges.unionByName(turned), starts, damping, tolerance)
+    ranks = ranks.groupBy(F.ltrim(F.col("host"), F.lit(TURNED)).alias("host")).agg(*[F.sum(c).alias(c) for c in ("trust", "distrust", "expected")])
 
     trust_, distrust_ = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
     blocked = (distrust_ > 0) & (distrust_ >= F.lit(threshold) * (trust_ + distrust_)) & (distrust_ >= F.lit(least_share) * F.col("expected"))
