@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
+# In a small block a share of the vectors is too few to hold the nearest ones.
+LEAST_VERIFIED = 1_000
 
 
 def matrix(column) -> np.ndarray:
@@ -35,21 +37,25 @@ def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, *, k: int,
-                 projections: int, threshold: float, enough: float, longest: float, seed: int = 5) -> list[tuple]:
-    """(query, id, score) of the ``k`` best vectors found in one block for each query."""
+                 projections: int, threshold: float, enough: float, largest: float, longest: float, seed: int = 5) -> list[tuple]:
+    """(query, id, score) of the ``k`` best vectors found in one block for each query.
+
+    ``largest`` is the greatest absolute component of all vectors, and ``longest`` the length of
+    the longest one after division by it, so no finite vector is too large to be searched."""
     n, size = vectors.shape
-    stretch = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0.0))
+    scaled, scaled_queries = vectors / largest, queries / largest
+    stretch = np.sqrt(np.maximum(longest**2 - (scaled**2).sum(axis=1), 0.0))
     directions = np.random.default_rng(seed).standard_normal((size + 1, projections))
-    placed = np.ascontiguousarray((np.column_stack([vectors, stretch]) @ directions).astype(np.float32).T)
+    placed = np.ascontiguousarray((np.column_stack([scaled, stretch]) @ directions).astype(np.float32).T)
     order = np.argsort(placed, axis=1, kind="stable")
     arrays = np.take_along_axis(placed, order, axis=1)
     # A query keeps its direction and takes the common length, without the extra coordinate.
-    scale = longest / np.maximum(np.sqrt((queries**2).sum(axis=1, keepdims=True)), 1e-300)
-    centres = ((queries * scale) @ directions[:size]).astype(np.float32)
-    least, wanted = int(np.ceil(threshold * projections)), min(n, max(4 * k, int(enough * n)))
+    scale = longest / np.maximum(np.sqrt((scaled_queries**2).sum(axis=1, keepdims=True)), 1e-300)
+    centres = ((scaled_queries * scale) @ directions[:size]).astype(np.float32)
+    least, wanted = int(np.ceil(threshold * projections)), min(n, max(LEAST_VERIFIED, 4 * k, int(enough * n)))
     found = []
     for q, (own, centre) in enumerate(zip(query_ids, centres)):
-        width = 0.4 * longest
+        width = 0.8 * longest
         low = high = [int(np.searchsorted(arrays[j], centre[j])) for j in range(projections)]
         hits = np.zeros(n, np.int64)
         while True:
@@ -63,6 +69,9 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
                 break
             width *= 1.2
         near = near[ids[near] != own]
+        if len(near) > k:  # sums in any order differ in the last digits only; nothing that close is left out
+            rough = scaled[near] @ scaled_queries[q]
+            near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * longest**2]
         score = exact_products(vectors[near], queries[q])
         best = np.lexsort((ids[near], -score))[:k]
         found.append((np.full(len(best), own), ids[near][best], score[best]))
@@ -87,8 +96,9 @@ def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: str, *,
     usual = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = usual["size"] if usual else 0
     rows = rows.where(F.size("v") == size)
-    total, asking, longest = rows.agg(
-        F.count("*"), F.count_if(F.col("asks")), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))).first()
+    total, asking, largest = rows.agg(
+        F.count("*"), F.count_if(F.col("asks")), F.max(F.array_max(F.transform("v", F.abs)))).first()
+    longest = rows.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / F.lit(largest)) ** 2)))).first()[0]
     blocks, query_blocks = max(1, -(-total // BLOCK_ROWS)), max(1, -(-asking // QUERY_ROWS))
 
     def part(n: int, salt: str):
@@ -106,7 +116,7 @@ def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: str, *,
         order = np.argsort(ids, kind="stable")
         asks, ids, data = asks[order], ids[order], data[order]
         found = search_block(ids[~asks], data[~asks], ids[asks], data[asks], k=k, projections=projections,
-                             threshold=threshold, enough=enough, longest=longest) if (~asks).any() else []
+                             threshold=threshold, enough=enough, largest=largest, longest=longest) if (~asks).any() else []
         kinds = (np.int64, np.int64, np.float64)
         columns = [np.concatenate([np.zeros(0, kind), *(f[i] for f in found)]) for i, kind in enumerate(kinds)]
         return pa.table(dict(zip(("query_id", "found", "score"), columns)))
