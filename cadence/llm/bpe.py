@@ -23,13 +23,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.llm.samples import hand_back_memory
 from cadence.llm.text_arrays import as_text_array, list_array, text_groups
 
 # The split pattern that belongs to the vocabulary files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pre-tokens of LONG bytes or more have a queue of their own; a worker remembers about
 # KNOWN_PIECES of the others. Texts are encoded in groups of about GROUP_BYTES.
-LONG, KNOWN_PIECES, GROUP_BYTES = 100, 300_000, 2 << 20
+LONG, KNOWN_PIECES, GROUP_BYTES = 100, 150_000, 1 << 20
 
 
 _BIT = [1 << i for i in range(1024)]
@@ -260,6 +261,7 @@ class Vocabulary:
             texts = as_text_array(texts)
             found = [encoder.encode(texts[a:b]) for a, b in text_groups(texts, GROUP_BYTES)]
             values, sizes = ([np.concatenate(x) for x in zip(*found)] if found else (np.zeros(0, np.int32), []))
+            hand_back_memory()
             return list_array(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
         # Deterministic functions are copied into every expression over their result, such as

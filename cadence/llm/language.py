@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.llm.samples import bounded_sample, fit_on_one_task
+from cadence.llm.samples import bounded_sample, fit_on_one_task, hand_back_memory
 from cadence.llm.text_arrays import as_text_array, text_groups
 
 DIMENSIONS = 1024
 LETTERS = 256  # 0 stands for the gap between words; a-z have their own, other letters share the rest
 GROUP_BYTES = 1 << 20
+TEXTS_AT_ONCE = 512
 UNKNOWN = "und"
 
 
@@ -55,22 +56,25 @@ class Letters:
     def profiles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's vector, and whether it holds a letter."""
         strings = texts.to_pylist()
-        data = np.frombuffer("\n\n".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32)
+        # Every text stands between gaps, so its vector does not depend on its neighbours.
+        data = np.frombuffer(("\n" + "\n\n".join(strings) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
         letters = self.table[data].astype(np.int64)
-        lengths = np.array([len(s) for s in strings])
-        bounds = np.concatenate([[0], np.cumsum(lengths + 2)])
-        text = np.repeat(np.arange(len(strings)), lengths + 2)[: len(letters)]
-        code = (letters[:-2] << 16) | (letters[1:-1] << 8) | letters[2:]
+        bounds = np.concatenate([[0], np.cumsum(np.array([len(s) for s in strings], np.int64) + 2)])
+        has = np.diff(np.searchsorted(np.flatnonzero(letters), bounds)) > 0
         # Triples with a letter in the middle: a gap counts once, at a word's start and end.
         use = np.flatnonzero(letters[1:-1] > 0)
-        has = np.diff(np.searchsorted(np.flatnonzero(letters), bounds)) > 0
-        if not len(use):
-            return np.zeros((len(strings), DIMENSIONS), np.float32), has
-        kinds, kind = np.unique(code[use], return_inverse=True)
-        counts = np.bincount(text[use + 1] * len(kinds) + kind, minlength=len(strings) * len(kinds))
+        kinds, kind = np.unique((letters[use] << 16) | (letters[use + 1] << 8) | letters[use + 2], return_inverse=True)
         a, b, c = self.vectors
-        bound = a[kinds >> 16] * b[(kinds >> 8) & 255] * c[kinds & 255]
-        return counts.reshape(len(strings), -1).astype(np.float32) @ bound.astype(np.float32), has
+        bound = (a[kinds >> 16] * b[(kinds >> 8) & 255] * c[kinds & 255]).astype(np.float32)
+        found = np.zeros((len(strings), DIMENSIONS), np.float32)
+        ends = np.searchsorted(use + 1, bounds)
+        for at in range(0, len(strings), TEXTS_AT_ONCE):  # so that many short texts need no large table
+            to = min(at + TEXTS_AT_ONCE, len(strings))
+            own = slice(ends[at], ends[to])
+            text = np.repeat(np.arange(to - at), np.diff(ends[at : to + 1]))
+            counts = np.bincount(text * len(kinds) + kind[own], minlength=(to - at) * len(kinds))
+            found[at:to] = counts.reshape(to - at, -1).astype(np.float32) @ bound if len(kinds) else 0
+        return found, has
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -85,11 +89,12 @@ class LanguageModel:
         self.prototypes = arrays["prototypes"]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, key_col: str, text_col: str, lang_col: str, *, most_rows: int = 20_000) -> LanguageModel:
-        """Learn from at most about ``most_rows`` rows with a text and a language, chosen by
-        a hash of their key. Without any rows, every text is ``und``."""
+    def fit(cls, labelled: DataFrame, key_col: str, text_col: str, lang_col: str, *, most_rows: int = 20_000,
+            most_bytes: int = 64 << 20) -> LanguageModel:
+        """Learn from about ``most_rows`` rows with a text and a language, or ``most_bytes`` of
+        text, whichever is less, chosen by a hash of their key. Without any rows, every text is ``und``."""
         rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-        sample = bounded_sample(rows, key_col, most_rows).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+        sample = bounded_sample(rows, key_col, most_rows, F.octet_length(text_col), most_bytes).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
 
         def fit(table: pa.Table) -> dict[str, np.ndarray]:
             lang, texts = np.array(table.column("lang").to_pylist(), object), as_text_array(table.column("text"))
@@ -121,6 +126,7 @@ class LanguageModel:
                 best = cosine.argmax(axis=1)
                 langs += [names[i] if ok else UNKNOWN for i, ok in zip(best.tolist(), has.tolist())]
                 scores.append(np.where(has, np.clip(cosine.max(axis=1), 0, 1), 0.0))
+            hand_back_memory()
             return pa.StructArray.from_arrays(
                 [pa.array(langs, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]).astype(float))], ["lang", "score"])
 

@@ -156,7 +156,7 @@ class LineQualityModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, key_col: str, text_col: str, label_col: str, *,
-            most_rows: int = 20_000, most_bytes: int = 64 << 20, steps: int = 100, penalty: float = 1e-4) -> LineQualityModel:
+            most_rows: int = 20_000, most_bytes: int = 64 << 20, size_col: str | None = None, steps: int = 100, penalty: float = 1e-4) -> LineQualityModel:
         """Learn from about ``most_rows`` documents or ``most_bytes`` of text, whichever is
         less, chosen by a hash of their key. Only the lines' features reach the one task that
         fits. Rows with a null text or label take no part; without any, every line is good or
@@ -167,7 +167,7 @@ class LineQualityModel:
             return pa.array([own[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
 
         rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-        sample = bounded_sample(rows, key_col, most_rows, F.octet_length(text_col), most_bytes).select(
+        sample = bounded_sample(rows, key_col, most_rows, F.col(size_col) if size_col else F.octet_length(text_col), most_bytes).select(
             F.arrow_udf(describe, T.BinaryType())(F.col(text_col)).alias("lines"), (F.col(label_col) > 0).cast("int").alias("label"))
         return cls(fit_on_one_task(sample, lambda table: fit_field(table, steps, penalty)))
 

@@ -13,8 +13,15 @@ from cadence.llm import bpe, filter_audit, jaccard_join, language, licenses, lin
 from cadence.session import configure, new_run_dir
 
 
+# What a Python worker gets at once. Texts have no common length, so a batch of Spark's usual
+# 10,000 rows could hold any number of bytes, and so could what is made of it.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     configure(spark)
+    for key, value in BATCHES.items():
+        spark.conf.set(key, value)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -83,12 +90,17 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def _labelled(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """Labelled documents outside the fold held out for measuring, with the ``bytes`` of their
+    texts, so that adding these up does not move the texts themselves."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", F.octet_length("text").alias("bytes"))
+    wanted = _table(spark, root, "labels").where(_fold(5) != 0).where(F.col(label).isNotNull()).select("doc_id", label)
+    return docs.join(wanted, "doc_id")
+
+
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """Learned from the labelled documents outside the fold held out for measuring."""
-    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    wanted = labels.where(_fold(5) != 0).where("toxic is not null").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(wanted, "doc_id")
-    return toxicity.ToxicityModel.fit(labelled, "doc_id", "text", "toxic")
+    return toxicity.ToxicityModel.fit(_labelled(spark, root, "toxic"), "doc_id", "text", "toxic", size_col="bytes")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -104,11 +116,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is good text, and which of its lines are not.
 
     Learned from the labelled documents outside the fold held out for measuring."""
-    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    wanted = labels.where(_fold(5) != 0).where("quality is not null").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(wanted, "doc_id")
-    model = line_quality.LineQualityModel.fit(labelled, "doc_id", "text", "quality")
-    scored = docs.select("doc_id", model.score(F.col("text")).alias("found"))
+    model = line_quality.LineQualityModel.fit(_labelled(spark, root, "quality"), "doc_id", "text", "quality", size_col="bytes")
+    scored = _table(spark, root, "documents").select("doc_id", model.score(F.col("text")).alias("found"))
     return scored.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "found.score",
         (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.bad_lines")

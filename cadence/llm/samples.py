@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
 import numpy as np
@@ -29,6 +30,15 @@ def chosen_share(rows: DataFrame, key_col: str, share: float) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key_col), F.lit(steps)) < F.lit(int(steps * share)))
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system. Spark keeps a worker for later tasks, and several at a
+    time, so what each once needed would otherwise add up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
+    if trim:
+        trim(0)
+
+
 def fit_on_one_task(sample: DataFrame, fit: Callable[[pa.Table], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """Run ``fit`` on the whole of a bounded sample in one executor task; its arrays come back.
 
@@ -43,7 +53,12 @@ def fit_on_one_task(sample: DataFrame, fit: Callable[[pa.Table], dict[str, np.nd
     def run(batches):
         batches = list(batches)
         table = pa.Table.from_batches(batches) if batches else nothing()
-        for name, array in fit(table.sort_by([(c, "ascending") for c in names])).items():
+        del batches
+        table = table.sort_by([(c, "ascending") for c in names])
+        arrays = fit(table)
+        del table
+        hand_back_memory()
+        for name, array in arrays.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name]), pa.array([str(array.dtype)]), pa.array([list(array.shape)], pa.list_(pa.int64())), pa.array([array.tobytes()], pa.binary())],
                 ["name", "kind", "shape", "data"])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.llm.samples import bounded_sample, fit_on_one_task
+from cadence.llm.samples import bounded_sample, fit_on_one_task, hand_back_memory
 from cadence.llm.text_arrays import WordReader, as_text_array, mix, text_groups, utf8
 
 SLOT_BITS = 18
@@ -162,13 +162,14 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, key_col: str, text_col: str, label_col: str, *,
-            most_rows: int = 20_000, steps: int = 60, penalty: float = 1.0) -> ToxicityModel:
-        """Learn from at most about ``most_rows`` rows, chosen by a hash of their key.
+            most_rows: int = 20_000, most_bytes: int = 64 << 20, size_col: str | None = None, steps: int = 60, penalty: float = 1.0) -> ToxicityModel:
+        """Learn from about ``most_rows`` rows or ``most_bytes`` of text, whichever is less, chosen
+        by a hash of their key.
 
         Rows with a null text or label take no part. Without any rows, every text scores 0.
         """
         rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-        sample = bounded_sample(rows, key_col, most_rows).select(
+        sample = bounded_sample(rows, key_col, most_rows, F.col(size_col) if size_col else F.octet_length(text_col), most_bytes).select(
             F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("label"))
         return cls(fit_on_one_task(sample, lambda table: fit_weights(table, steps, penalty)))
 
@@ -198,6 +199,7 @@ class ToxicityModel:
                     ["start", "stop", "score"])
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(hit, bounds).astype(np.int32)), found)
                 done.append(pa.StructArray.from_arrays([pa.array(total), lists], ["score", "sentences"]))
+            hand_back_memory()
             return pa.concat_arrays(done) if done else pa.array([], FOUND_ARROW)
 
         return F.arrow_udf(scores, FOUND)(text)

@@ -79,3 +79,26 @@ def test_text_search_scores_by_bm25(spark, options):
         got = sorted((r["rank"], r["doc_id"], r["score"]) for r in found if r["query_id"] == q)
         assert [i for _, i, _ in got] == exact
         assert all(abs(s - score[i]) < 1e-9 for _, i, s in got)
+
+
+def test_recall_on_plain_and_huge_vectors(spark, data_root):
+    import os
+
+    import numpy as np
+
+    from cadence.llm.neighbours import nearest
+
+    table = spark.read.parquet(os.path.join(data_root, "sf0.01", "embeddings.parquet")).select("vec_id", "embedding")
+    got = {}
+    for r in nearest(table, "vec_id", "embedding", "vec_id % 20 = 0").collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    rows = [r for r in table.collect() if r["embedding"] and all(x is not None and np.isfinite(x) for x in r["embedding"]) and any(r["embedding"])]
+    ids, vectors = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows], float)
+    found = 0
+    for query, near in got.items():
+        score = vectors @ vectors[ids == query][0]
+        score[ids == query] = -np.inf
+        found += len(near & set(ids[np.argsort(-score)[:20]].tolist()))
+    assert found >= 0.9 * 20 * len(got) > 0
+    huge = spark.createDataFrame([(i, [1e170 * (i + 1), 1.0]) for i in range(5)], "vec_id long, embedding array<double>")
+    assert nearest(huge, "vec_id", "embedding", "vec_id = 0").count() == 4

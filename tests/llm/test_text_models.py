@@ -93,3 +93,25 @@ def test_language_on_held_out_documents(spark, data_root, scale):
     rows = queries.languages(spark, root).where("held_out").join(truth, "doc_id").where("lang is not null")
     right, total = rows.agg(F.count_if(F.col("lang") == F.col("lang_pred")), F.count("*")).first()
     assert right >= 0.95 * total
+
+
+def test_a_profile_does_not_depend_on_its_neighbours():
+    import pyarrow as pa
+
+    from cadence.llm.language import Letters
+
+    texts = ["a", "", "der Hund", "a", "12", "un chat noir"] * 200 + ["a"]
+    vectors, has = Letters.get().profiles(pa.array(texts))
+    for text in set(texts):
+        alone, known = Letters.get().profiles(pa.array([text]))
+        same = [i for i, t in enumerate(texts) if t == text]
+        assert (vectors[same] == alone).all() and (has[same] == known).all() and known[0] == alone.any()
+
+
+def test_a_share_of_a_huge_table_is_not_nothing(spark):
+    from cadence.llm.samples import chosen_share
+
+    keys = spark.range(400_000)
+    assert 150 < chosen_share(keys, "id", 0.0005).count() < 250
+    plan = chosen_share(keys, "id", 20_000 / 50_000_000_000)._jdf.queryExecution().toString()
+    assert "< 1844674407370" in plan
