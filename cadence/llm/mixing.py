@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.llm.shared_tables import stored
+from cadence.llm.shared_tables import sent_if_small, stored
 from cadence.llm.text_arrays import marks_per_text, words_per_text
 
 RANGE_ROWS = 1000
@@ -76,15 +76,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words get a target of 0. An existing column ``mix`` is replaced; an empty table gives
     an empty result.
     """
+    others = F.struct(*[docs[c] for c in docs.columns if c.lower() != "mix"])  # whatever they are called
     own = F.when(docs[id_col].isNull(), F.xxhash64(docs[text_col])).otherwise(F.xxhash64(docs[id_col]))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own), 11)
-    u = (bits.cast("double") + 0.5) / float(1 << 53)
+    sized = docs.select(others.alias("row"), docs[source_col].alias("source"), text_size(docs[text_col]).alias("text_size"),
+                        ((bits.cast("double") + 0.5) / float(1 << 53)).alias("u"))
     # u ** (1 / weight) falls as -ln(u) / weight grows and stays between 0 and 1.
-    sized = docs.withColumn("mix", text_size(docs[text_col]))
-    order = 1.0 - F.pow(u, 1.0 / prose_weight(F.col("mix")))
-    measured = sized.withColumn("mix", F.struct(F.col("mix.words").alias("size"), order.alias("order")))
+    order = 1.0 - F.pow("u", 1.0 / prose_weight(F.col("text_size")))
+    measured = sized.select("row", "source", F.col("text_size.words").alias("size"), order.alias("order"))
 
-    narrow = stored(measured.select(F.col(source_col).alias("source"), "mix.size", "mix.order"), "mix_sizes")
+    narrow = stored(measured.select("source", "size", "order"), "mix_sizes")
     totals = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     plan = (
         source_targets(totals, weights, most_repeats)
@@ -93,12 +94,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .withColumn("ranges", F.ceil(F.col("source_rows") / RANGE_ROWS))
     )
     plan = stored(plan, "mix_plan")
+    sources = plan.count()
 
-    def with_plan(rows: DataFrame, source: Column, table: DataFrame) -> DataFrame:
-        return rows.join(table, source.eqNullSafe(table["plan_source"]), "left")
+    def with_plan(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(sent_if_small(table, sources), rows["source"].eqNullSafe(table["plan_source"]), "left")
 
     named = plan.withColumnRenamed("source", "plan_source")
-    ranged = with_plan(narrow, narrow["source"], named).withColumn("range", F.floor(F.col("order") * F.col("ranges")))
+    ranged = with_plan(narrow, named).withColumn("range", F.floor(F.col("order") * F.col("ranges")))
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
     reached = (
@@ -106,7 +108,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .agg(F.min(F.struct("range", (F.col("upto") - F.col("words")).alias("before"))).alias("cut"))
         .select(F.col("source").alias("plan_source"), "cut")
     )
-    inside = with_plan(ranged.drop("plan_source"), F.col("source"), reached).where("range = cut.range")
+    inside = with_plan(ranged.drop("plan_source"), reached).where("range = cut.range")
     so_far = F.sum("size").over(Window.partitionBy("source").orderBy("order")) + F.col("cut.before")
     chosen = inside.withColumn("so_far", so_far).where("so_far - size / 2 <= rest")
     # The last range is taken up to this key; without one, up to where the range begins.
@@ -116,11 +118,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .join(last, F.col("plan_source").eqNullSafe(F.col("cut_source")), "left")
         .select("plan_source", "source_size", "target", "epochs", "ranges", F.col("cut.range").alias("cut_range"), "last")
     )
-    cuts = stored(cuts, "mix_cuts")
-    place = F.floor(F.col("mix.order") * F.col("ranges"))
-    extra = F.when(place < F.col("cut_range"), 1).when((place == F.col("cut_range")) & (F.col("mix.order") <= F.col("last")), 1).otherwise(0)
-    joined = measured.join(cuts, measured[source_col].eqNullSafe(cuts["plan_source"]), "left").withColumn("copies_", F.col("epochs") + extra)
-    out = F.struct("mix.size", "source_size", "target", F.col("copies_").alias("copies"),
-                   (F.col("copies_") * F.col("mix.size")).alias("taken"))
-    others = [measured[c] for c in docs.columns if c.lower() != "mix"]
-    return joined.select(*others, out.alias("mix"))
+    place = F.floor(F.col("order") * F.col("ranges"))
+    extra = F.when(place < F.col("cut_range"), 1).when((place == F.col("cut_range")) & (F.col("order") <= F.col("last")), 1).otherwise(0)
+    taken = with_plan(measured, stored(cuts, "mix_cuts")).withColumn("copies", F.col("epochs") + extra)
+    return taken.select("row.*", F.struct("size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")).alias("mix"))

@@ -61,14 +61,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", te
                                  "position": pa.array(np.arange(at, at + len(part)) + offset)}).to_batches()
 
     text_at = [c.lower() for c in kept].index(text_col.lower())
-    position = F.col("position")
     shard = F.expr(f"((position + 1) * {shards} - 1) div {max(rows, 1)}").cast("int")
-    return (
-        scattered.mapInArrow(permute, schema)
-        .select("row.*", shard.alias("shard"), position.alias("position"))
-        .select(*[F.col(f"`{c}`") for c in kept], "shard",
-                (F.col("position") - F.expr(f"(shard * {rows}L) div {shards}")).alias("slot"))
-    )
+    slot = F.col("position") - F.expr(f"(shard * {rows}L) div {shards}")
+    permuted = scattered.mapInArrow(permute, schema).select("row", "position", shard.alias("shard"))
+    return permuted.select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
