@@ -37,16 +37,24 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Groups are formed of rows, not of ids. So rows that repeat an id, or have none, are judged
+    by their own text, and of equal rows one stays. Texts without words are never duplicates.
+    """
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*_columns(docs)).alias("doc")), "numbered")
+    groups = jaccard_join.near_duplicates(numbered.select("row", "doc.text"), "row")
+    ids = numbered.select("row", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    chosen = groups.join(ids, "row").groupBy("component_id").agg(first.alias("row")).select("row")
+    return numbered.join(chosen, "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it; some not at all."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.withColumn("_copy", F.explode(F.expr("sequence(1, greatest(mix.copies, 1))"))).where("mix.copies > 0").select(docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct(*_columns(docs)).alias("doc"))
+    copies = mixing.mix_sources(rows).where("mix.copies > 0").select("doc", F.explode(F.expr("sequence(1, mix.copies)")))
+    return copies.select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
