@@ -147,6 +147,79 @@ openrail; 3; rail; (?:creativeml |bigscience |bigcode )?open ?rail(?: [ms+]+)?(?
 llama; 3; llama; llama(?: [0-9]){0,2} community licen[sc]e
 gpl-classpath; 4; classpath; gnu classpath exception
 gpl-classpath; 3; classpath; with the classpath exception
+mit; 4; merchantability; the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability
+mit; 4; portions; the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+mit; 3; opensource; opensource org licenses mit(?: license)?
+bsd; 4; exemplary; in no event shall the (?:copyright (?:holders?|owners?)|regents) or contributors be liable for any direct indirect incidental special exemplary or consequential damages
+bsd; 4; redistributions; redistributions of source code must retain the above copyright notice(?: this list of conditions and the following disclaimer)?
+bsd; 4; redistributions; redistributions in binary form must reproduce the above copyright notice
+bsd-3-clause-clear; 3; clear; (?:bsd 3 clause clear|clear bsd) licen[sc]e
+bsd-2-clause-patent; 3; patent; bsd(?: 2 clause)? plus patent(?: licen[sc]e)?
+bsd-3-clause; 3; opensource; opensource org licenses bsd 3 clause
+bsd-2-clause; 3; opensource; opensource org licenses bsd 2 clause
+apache-2.0; 4; compliance; you may not use this file except in compliance with the license
+apache-2.0; 4; basis; distributed on an as is basis without warranties or conditions of any kind
+apache-2.0; 3; asl; asl 2 0
+apache-2.0-llvm; 4; llvm; apache(?: license)?(?: v ?| version )?2 0 with llvm exceptions?
+gpl; 4; redistribute; this program is free software you can redistribute it and or modify it under the terms of the gnu general public license
+gpl-2.0+; 4; foundation; gnu general public license as published by the free software foundation(?: inc)? either version 2 of the license or at your option any later version
+gpl-3.0+; 4; foundation; gnu general public license as published by the free software foundation(?: inc)? either version 3 of the license or at your option any later version
+lgpl-2.1+; 4; foundation; gnu lesser general public license as published by the free software foundation(?: inc)? either version 2 1 of the license or at your option any later version
+lgpl-3.0+; 4; foundation; gnu lesser general public license as published by the free software foundation(?: inc)? either version 3 of the license or at your option any later version
+agpl-3.0+; 4; foundation; gnu affero general public license as published by the free software foundation(?: inc)? either version 3 of the license or at your option any later version
+gpl; 4; hope; this program is distributed in the hope that it will be useful but without any warranty
+lgpl; 4; hope; this library is distributed in the hope that it will be useful but without any warranty
+gpl-font; 4; font; as a special exception if you create a document which uses this font
+gpl-gcc; 3; gcc; gcc runtime library exception
+gpl-autoconf; 3; autoconf; autoconf(?: configure script)? exception
+gpl-openssl; 3; openssl; openssl(?: linking)? exception
+mpl-2.0; 4; mpl; if a copy of the mpl was not distributed with this file you can obtain one at
+epl; 4; accompanying; this program and the accompanying materials are made available under the terms of the eclipse public license
+boost-1.0; 3; boost; boost org license 1 0
+unlicense; 3; unlicense; unlicense org
+cc0-1.0; 4; waived; to the extent possible under law .{1,120}? (?:has|have) waived all copyright
+cc; 3; creative; this work is licen[sc]ed under a creative commons
+nasa-1.3; 3; nasa; nasa open source agreement(?: (?:version |v )?1 3)?
+rpl-1.5; 3; reciprocal; reciprocal public licen[sc]e(?: (?:version |v )?1 [15])?
+nposl-3.0; 3; profit; non profit open software licen[sc]e
+sissl; 3; sun; sun industry standards source licen[sc]e
+sun-pl; 3; sun; sun public licen[sc]e
+sun-scsl; 3; sun; sun community source licen[sc]e
+npl; 3; netscape; netscape public licen[sc]e(?: (?:version |v )?1 [01])?
+nokia; 3; nokia; nokia open source licen[sc]e
+watcom; 3; watcom; (?:sybase )?open watcom public licen[sc]e
+rpsl; 3; realnetworks; realnetworks public source licen[sc]e
+lucent; 3; lucent; lucent public licen[sc]e(?: (?:version |v )?1 0(?: 2)?)?
+entessa; 3; entessa; entessa public licen[sc]e
+frameworx; 3; frameworx; frameworx open licen[sc]e
+naumen; 3; naumen; naumen public licen[sc]e
+catosl; 3; trusted; computer associates trusted open source licen[sc]e
+cpal-1.0; 3; attribution; common public attribution licen[sc]e(?: (?:version |v )?1 0)?
+cnri-python; 3; cnri; cnri(?: python)?(?: open source)? licen[sc]e
+bittorrent; 3; bittorrent; bittorrent open source licen[sc]e
+simpl-2.0; 3; simple; simple public licen[sc]e(?: 2 0)?
+ssleay; 3; ssleay; (?:original )?ssleay licen[sc]e
+tcl; 3; tcl; tcl(?: tk)? licen[sc]e
+ijg; 3; jpeg; independent jpeg group(?: s)?(?: jpeg)? (?:software|licen[sc]e)
+freetype; 3; freetype; freetype(?: project)? licen[sc]e
+imagemagick; 3; imagemagick; imagemagick licen[sc]e
+blue-oak; 3; oak; blue oak model licen[sc]e(?: 1 0 0)?
+hippocratic; 3; hippocratic; hippocratic licen[sc]e(?: [1-3] [0-9])?
+anti-996; 3; 996; anti 996 licen[sc]e
+parity; 3; parity; parity public licen[sc]e
+prosperity; 3; prosperity; prosperity public licen[sc]e
+functional-source; 3; functional; functional source licen[sc]e
+opubl; 3; publication; open publication licen[sc]e
+free-art; 3; art; free art licen[sc]e(?: 1 [0-3])?
+design-science; 3; science; design science licen[sc]e
+gust-font; 3; gust; gust font(?: source)? licen[sc]e
+ubuntu-font; 3; ubuntu; ubuntu font licen[sc]e(?: 1 0)?
+cern-ohl; 3; cern; cern open hardware licen[sc]e
+tapr-ohl; 3; tapr; tapr open hardware licen[sc]e
+solderpad; 3; solderpad; solderpad(?: hardware)? licen[sc]e
+etalab; 3; ouverte; licence ouverte
+dl-de; 3; datenlizenz; datenlizenz deutschland
+gemma; 3; gemma; gemma terms of use
 copyleft; 1; copyleft; copyleft
 proprietary; 3; proprietary; (?:proprietary and confidential|proprietary licen[sc]e)
 proprietary; 3; redistribution; redistribution (?:is )?(?:not permitted|prohibited|forbidden)

@@ -20,7 +20,8 @@ OTHERS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 # Phrases whose every occurrence is counted, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-_PLACES = "array<struct<start:int,stop:int>>"
+# Kept notices are gathered in blocks of this many, as adding to an array copies it.
+BLOCK = 256
 
 
 def spaced_words(text: Column) -> Column:
@@ -33,74 +34,66 @@ def whole_words(pattern: str) -> str:
 
 
 def places(words: str, pattern: str) -> str:
-    """SQL for where ``pattern`` matches in ``words``: what lies between the matches and the
-    matches themselves, in turn, add up to their places."""
-    return f"""
-      aggregate(
-        zip_with(split({words}, {pattern}, -1), regexp_extract_all({words}, {pattern}, 0), (gap, hit) -> struct(gap, hit)),
-        struct(0 as at, cast(array() as {_PLACES}) as found),
-        (a, x) -> if(x.hit is null, a, struct(
-          a.at + length(x.gap) + length(x.hit) as at,
-          concat(a.found, array(struct(a.at + length(x.gap) as start, a.at + length(x.gap) + length(x.hit) as stop))) as found)),
-        a -> a.found)"""
-
-
-def _grouped(rules: list[Signature]) -> Column:
-    """The signatures as one constant array: per keyword, its signatures."""
-    groups: dict[str, list[Signature]] = {}
-    for rule in rules:
-        groups.setdefault(rule.keyword, []).append(rule)
-    return F.array(*[
-        F.struct(F.lit(keyword).alias("keyword"), F.array(*[
-            F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.lit(whole_words(r.pattern)).alias("pattern"))
-            for r in group]).alias("rules"))
-        for keyword, group in groups.items()])
+    """SQL for where ``pattern`` matches in ``words``: the numbers of its first word and of the
+    one after its last. Control characters, which no word holds, mark the matches' ends."""
+    marked = rf"regexp_replace({words}, {pattern}, '\u0001$0\u0002')"
+    return rf"""
+      transform(array(split({marked}, ' ')), marked -> zip_with(
+        filter(transform(marked, (w, i) -> if(startswith(w, '\u0001'), i, null)), i -> i is not null),
+        filter(transform(marked, (w, i) -> if(endswith(w, '\u0002'), i + 1, null)), i -> i is not null),
+        (start, stop) -> struct(start, stop)))[0]"""
+
+
+def _matching(rules: list[Signature]) -> Column:
+    """The numbers of the signatures that match ``_w``, each tried only where its keyword occurs."""
+    groups: dict[str, list[Column]] = {}
+    for i, rule in enumerate(rules):
+        groups.setdefault(rule.keyword, []).append(F.when(F.col("_w").rlike(whole_words(rule.pattern)), F.lit(i)))
+    tried = [F.when(F.col("_w").contains(keyword), F.array(*group)).otherwise(F.array().cast("array<int>")) for keyword, group in groups.items()]
+    return F.filter(F.flatten(F.array(*tried)), lambda i: i.isNotNull())
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", rules: list[Signature] | None = None) -> DataFrame:
     """Every row of ``docs`` with ``licenses``, a struct of ``n_words``, ``phrases`` (counted
     phrase places: label, start and stop) and ``notices`` (kept signature matches: start,
-    stop, priority, label), ``words`` (what the places, in characters, refer to).
+    stop, priority, label). Places are numbers of words, from 0.
 
     Each row is judged by its text alone, so nothing is shuffled and repeated rows get the
     same result. A null or empty text has no words and no notices. An existing column
-    ``licenses`` is replaced.
+    ``licenses`` is replaced; other columns may have any name.
     """
-    others = [docs[c] for c in docs.columns if c.lower() != "licenses"]
-    spaced = docs.select(*others, spaced_words(docs[text_col]).alias("_s"))
-    base = spaced.withColumn("_n", F.regexp_count("_s", F.lit("[^ ]+")).cast("long")).withColumn(
-        "_w", F.trim(F.regexp_replace("_s", " {2,}", " ")))
+    rules = rules or signatures()
+    others = F.struct(*[docs[c] for c in docs.columns if c.lower() != "licenses"])
+    words = F.trim(F.regexp_replace(spaced_words(docs[text_col]), " {2,}", " "))
+    constants = F.array(*[
+        F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.lit(whole_words(r.pattern)).alias("pattern")) for r in rules])
 
     counted = F.expr("flatten(array(" + ",".join(
         f"if(contains(_w, '{phrase}'), transform({places('_w', repr(whole_words(phrase)))}, p -> struct('{label}' as label, p.start, p.stop)),"
         " cast(array() as array<struct<label:string,start:int,stop:int>>))"
         for phrase, label in PHRASES.items()) + "))")
     found = F.expr(f"""
-      array_sort(flatten(transform(
-        filter(flatten(transform(filter(_rules, g -> contains(_w, g.keyword)), g -> g.rules)), r -> _w rlike r.pattern),
+      array_sort(flatten(transform(transform(_hits, i -> _rules[i]),
         r -> transform({places('_w', 'r.pattern')},
                        p -> struct(p.start as start, -p.stop as before, -r.priority as rank, r.label as label)))))""")
     # In order of start, longest first: a match lies within an earlier one exactly if that
     # one ends no sooner. reach holds, per priority from 4 down to 1, the furthest end so far.
-    kept = F.expr("""
-      aggregate(_found,
-        struct(array(-1, -1, -1, -1) as reach,
-               cast(array() as array<struct<start:int,stop:int,priority:int,label:string>>) as kept),
-        (a, d) -> if(array_max(slice(a.reach, 1, 5 + d.rank)) >= -d.before, a, struct(
-          transform(a.reach, (e, i) -> if(i = 4 + d.rank, greatest(e, -d.before), e)) as reach,
-          concat(a.kept, array(struct(d.start as start, -d.before as stop, -d.rank as priority, d.label as label))) as kept)),
-        a -> a.kept)""")
+    notices = "array<struct<start:int,stop:int,priority:int,label:string>>"
+    kept = F.expr(f"""
+      aggregate(
+        transform(sequence(0, size(_found) div {BLOCK}), b -> slice(_found, b * {BLOCK} + 1, {BLOCK})),
+        struct(array(-1, -1, -1, -1) as reach, cast(array() as array<{notices}>) as blocks),
+        (all, block) -> aggregate(block,
+          struct(all.reach as reach, cast(array() as {notices}) as kept),
+          (a, d) -> if(array_max(slice(a.reach, 1, 5 + d.rank)) >= -d.before, a, struct(
+            transform(a.reach, (e, i) -> if(i = 4 + d.rank, greatest(e, -d.before), e)) as reach,
+            concat(a.kept, array(struct(d.start as start, -d.before as stop, -d.rank as priority, d.label as label))) as kept)),
+          a -> struct(a.reach as reach, concat(all.blocks, array(a.kept)) as blocks)),
+        all -> flatten(all.blocks))""")
     steps = (
-        base.withColumn("_phrases", counted)
-        .withColumn("_rules", _grouped(rules or signatures()))
+        docs.select(others.alias("row"), words.alias("_w"))
+        .withColumn("_hits", _matching(rules)).withColumn("_rules", constants)
         .withColumn("_found", found)
-        .withColumn("_kept", kept)
     )
-    result = F.struct(F.col("_n").alias("n_words"), F.col("_w").alias("words"), F.col("_phrases").alias("phrases"), F.col("_kept").alias("notices"))
-    return steps.withColumn("licenses", result).drop("_s", "_n", "_w", "_phrases", "_rules", "_found", "_kept")
-
-
-def word_index(words: Column, start: Column) -> Column:
-    """Which word, from 0, begins at character ``start`` of ``words``."""
-    before = F.substring(words, F.lit(1), start)
-    return (F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit("")))).cast("long")
+    count = F.regexp_count("_w", F.lit("[^ ]+")).cast("long")
+    return steps.select("row.*", F.struct(count.alias("n_words"), counted.alias("phrases"), kept.alias("notices")).alias("licenses"))

@@ -68,8 +68,8 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     base, own = F.expr("transform(phrases, p -> p.label)"), F.expr("transform(notices, d -> d.label)")
     return scanned.select(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
-        licenses.word_index(F.col("words"), F.array_min(starts)).alias("first_word"),
-        licenses.word_index(F.col("words"), F.array_max(starts)).alias("last_word"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, own)), ",").alias("labels"),
         F.coalesce(F.expr("array_max(transform(notices, d -> d.priority)) / 4.0D"), F.lit(0.0)).alias("score"))

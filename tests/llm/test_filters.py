@@ -1,10 +1,14 @@
 """Licence notices, address rules, mixing and sharding on small made-up rows."""
 
+import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from cadence.llm.licenses import scan_licenses
+from cadence.llm import license_rules
+from cadence.llm.license_rules import signatures
+from cadence.llm.licenses import PHRASES, scan_licenses, whole_words
 from cadence.llm.mixing import mix_sources, source_targets
 from cadence.llm.sharding import shuffle_into_shards, write_shards
 from cadence.llm.url_filter import Rule, host_of, judge_urls, path_of, spread
@@ -16,7 +20,7 @@ def test_notices_and_suppression(spark):
     frame = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "i int, text string, licenses int")
     rows = {r["i"]: r["licenses"] for r in scan_licenses(frame).select("i", "licenses").collect()}
     assert [n["label"] for n in rows[0]["notices"]] == ["apache-2.0"]
-    assert [(p["label"], p["start"]) for p in rows[1]["phrases"]] == [("mit", 0), ("mit", 12)]
+    assert [(p["label"], p["start"]) for p in rows[1]["phrases"]] == [("mit", 0), ("mit", 2)]
     assert rows[1]["n_words"] == 6
     for i in (2, 3, 4):
         assert rows[i]["phrases"] == [] and rows[i]["notices"] == []
@@ -37,6 +41,42 @@ def test_short_notices_without_the_word_licence(spark):
     assert got == {t: [label] for t, label in texts.items()}
 
 
+def test_notices_equal_a_plain_scan_of_every_signature(spark):
+    rng = random.Random(5)
+    parts = ["Apache License", "MIT license", "GNU General Public License", "version 2.0", "v3", "or any later version", "BSD 3-Clause",
+             "licensed under the", "CC BY-SA 4.0", "é", "all rights reserved;", "words", "mit", "license", "\n", "the unlicense"]
+    texts = [" ".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(150)] + [" ".join(rng.choices(parts, k=2000))]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in scan_licenses(frame).collect():
+        words = re.sub("[^a-z0-9\x80-\U0010ffff]+", " ", re.sub("[A-Z]", lambda m: m[0].lower(), row["text"])).strip()
+        found = [(words[: m.start()].count(" "), words[: m.end()].count(" ") + 1, r.priority, r.label)
+                 for r in signatures() for m in re.finditer(whole_words(r.pattern), words)]
+        found.sort(key=lambda n: (n[0], -n[1], -n[2], n[3]))
+        kept = []
+        for start, stop, priority, label in found:
+            if not any(e >= stop and p >= priority for _, e, p, _ in kept):
+                kept.append((start, stop, priority, label))
+        assert [tuple(n) for n in row["licenses"]["notices"]] == kept
+        assert row["licenses"]["n_words"] == len(words.split())
+        phrases = sorted((p["label"], p["start"]) for p in row["licenses"]["phrases"])
+        w = words.split()
+        assert phrases == sorted((label, i) for phrase, label in PHRASES.items() for i in range(len(w))
+                                 if w[i : i + len(phrase.split())] == phrase.split())
+
+
+def test_many_notices_in_one_text_take_time_in_proportion(spark):
+    frame = spark.createDataFrame([("MIT License " * 32_000,)], "text string")
+    begun = time.monotonic()
+    row = scan_licenses(frame).select("licenses").first()[0]
+    assert len(row["phrases"]) == len(row["notices"]) == 32_000 and row["notices"][-1]["start"] == 63_998
+    assert time.monotonic() - begun < 40
+
+
+def test_every_keyword_is_in_its_pattern_and_hundreds_are_written_by_hand():
+    assert all(s.keyword in s.pattern for s in signatures())
+    assert len(license_rules._HAND_WRITTEN.strip().splitlines()) >= 200
+
+
 def test_urls(spark):
     urls = ["http://A.Example.net/en/1?q=1", "https://example.net/de", "no-address", None, "http://x.fine.org/fr/1", "http://x.fine.org/de#/fr/",
             "http://bad.example.com/de/", "http://bad.example.com/en/", "http://links.to/x", "x://", "http://other.io"]
@@ -101,3 +141,12 @@ def test_shards_hold_every_row_once_in_gapless_slots(spark, scratch):
         slots = sorted(r["slot"] for r in back if r["shard"] == shard)
         assert slots == list(range(len(slots))) and len(slots) in (250, 251)
     assert shuffle_into_shards(frame.limit(0), 4).count() == 0
+
+
+def test_columns_named_like_the_operators_own_pass_through(spark):
+    names = ["target", "last", "epochs", "copies_", "copies", "size", "order", "range", "position", "row", "bucket", "place", "_s", "_w", "words"]
+    frame = spark.createDataFrame([(i, "some words here", "a", *names) for i in range(20)],
+                                  ["doc_id", "text", "source", *names])
+    for result, added in ((mix_sources(frame), ["mix"]), (shuffle_into_shards(frame, 3), ["shard", "slot"]), (scan_licenses(frame), ["licenses"])):
+        assert result.columns == frame.columns + added
+        assert {tuple(r) for r in result.select(*names).collect()} == {tuple(names)} and result.count() == 20
