@@ -7,6 +7,7 @@ or notice text, 3 a name with its version, 2 a name, 1 a mention that names no l
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 
@@ -17,6 +18,15 @@ class Signature(NamedTuple):
     pattern: str
 
 
+def fixed_parts(pattern: str) -> list[str]:
+    """The stretches of plain characters that every match of ``pattern`` holds, longest first."""
+    rest, before = re.sub(r"\[[^]]*\]", "()", pattern), ""
+    while rest != before:  # from the innermost groups outwards; \0 stands for what may vary
+        rest, before = re.sub(r"\([^()]*\)(?:[?+*]|\{[^}]*\})*", "\0", rest), rest
+    rest = re.sub(r".(?:[?*]|\{[^}]*\})+|[.+]", "\0", rest)
+    return [""] if "|" in rest or "\\" in rest else sorted(rest.split("\0"), key=len, reverse=True)
+
+
 # label; priority; keyword; pattern
 _HAND_WRITTEN = r"""
 mit; 4; permission; permission is hereby granted free of charge to any person obtaining a copy of this software

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.license_rules import Signature, signatures
+from cadence.llm.license_rules import Signature, fixed_parts, signatures
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A word is a run of ASCII letters and digits and of all non-ASCII characters.
@@ -20,6 +20,8 @@ OTHERS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 # Phrases whose every occurrence is counted, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+SHARED_PART = "licen"
+
 # Kept notices are gathered in blocks of this many, as adding to an array copies it.
 BLOCK = 256
 
@@ -44,13 +46,23 @@ def places(words: str, pattern: str) -> str:
         (start, stop) -> struct(start, stop)))[0]"""
 
 
+def _where_held(part: str, numbers: list[Column]) -> Column:
+    """The lists ``numbers`` joined if ``_w`` holds ``part``, else an empty list."""
+    return F.when(F.col("_w").contains(part), F.flatten(F.array(*numbers))).otherwise(F.array().cast("array<int>"))
+
+
 def _matching(rules: list[Signature]) -> Column:
-    """The numbers of the signatures that match ``_w``, each tried only where its keyword occurs."""
-    groups: dict[str, list[Column]] = {}
+    """The numbers of the signatures that match ``_w``, each tried only where its keyword and
+    then its longest fixed part occur. Most signatures hold ``licen``, so one look for that
+    spares texts without it the search for their keywords."""
+    groups: dict[str, dict[str, list[Column]]] = {}
     for i, rule in enumerate(rules):
-        groups.setdefault(rule.keyword, []).append(F.when(F.col("_w").rlike(whole_words(rule.pattern)), F.lit(i)))
-    tried = [F.when(F.col("_w").contains(keyword), F.array(*group)).otherwise(F.array().cast("array<int>")) for keyword, group in groups.items()]
-    return F.filter(F.flatten(F.array(*tried)), lambda i: i.isNotNull())
+        parts = fixed_parts(rule.pattern)
+        shared = SHARED_PART if any(SHARED_PART in part for part in parts) else ""
+        matches = F.col("_w").contains(parts[0]) & F.col("_w").rlike(whole_words(rule.pattern))
+        groups.setdefault(shared, {}).setdefault(rule.keyword, []).append(F.array(F.when(matches, F.lit(i)).otherwise(F.lit(-1))))
+    tried = [_where_held(shared, [_where_held(k, g) for k, g in keywords.items()]) for shared, keywords in groups.items()]
+    return F.array_remove(F.flatten(F.array(*tried)), -1)
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", rules: list[Signature] | None = None) -> DataFrame:

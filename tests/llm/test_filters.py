@@ -74,6 +74,8 @@ def test_many_notices_in_one_text_take_time_in_proportion(spark):
 
 def test_every_keyword_is_in_its_pattern_and_hundreds_are_written_by_hand():
     assert all(s.keyword in s.pattern for s in signatures())
+    parts = {r"ab(?: c(?:d|e)?)? fgh[xy]z": " fgh", "a.{1,9}? bcd": " bcd", "colou?r": "colo", "ab|cd": "", "x{2}yz+": "yz"}
+    assert {p: license_rules.fixed_parts(p)[0] for p in parts} == parts
     assert len(license_rules._HAND_WRITTEN.strip().splitlines()) >= 200
 
 
