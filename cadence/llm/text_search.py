@@ -1,9 +1,8 @@
 """Exact top-k search of documents by BM25, with score bounds that prune in every shard.
 
 A shard is what one task reads: it builds an inverted index of its documents for the words
-asked for. A query adds up its words' lists, rarest words first, until the words left cannot
-lift a new document into the best ``k`` any more; from there on only documents that can
-still get there are looked up. Document counts, term counts and the mean length come from
+asked for. Rough sums for many queries at once leave out the documents that cannot be among a
+query's best ``k``, and only the others are scored exactly. Document counts, term counts and the mean length come from
 all documents, so scores of different shards compare and merging the shards' best is exact.
 """
 
@@ -25,57 +24,103 @@ QUERY_BYTES = 32 << 20
 SLOT_BITS = 20
 NOT_WORD = [b for b in range(128) if not chr(b).isalnum()]
 K1, B = 1.2, 0.75
-# Bounds are sums in another order than scores, so they are taken a little higher.
-SLACK = 1 + 1e-9
+# Terms that more than one in OFTEN documents hold are added by a matrix product, the most
+# frequent MATRIX_TERMS at most, for QUERY_ROWS queries at once.
+OFTEN, MATRIX_TERMS, QUERY_ROWS = 10, 512, 128
+# First sums are in single precision; with up to MATRIX_TERMS terms they are off by less than this.
+ROUGH = 1 - 5e-4
 
 
 class Postings(NamedTuple):
-    """One term's documents in a shard, in order, with their scores and the highest of these."""
+    """One term's documents in a shard, in order, with their scores."""
 
     docs: np.ndarray
     scores: np.ndarray
-    high: float
 
 
 def postings(docs: np.ndarray, scores: np.ndarray) -> Postings:
-    return Postings(docs, scores, float(scores.max()))
+    return Postings(docs, scores)
 
 
-def _floor(scores: np.ndarray, k: int) -> float:
-    """The ``k``-th highest score; 0 if there are fewer."""
-    return max(float(np.partition(scores, len(scores) - k)[len(scores) - k]), 0.0) if len(scores) >= k else 0.0
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The positions in all ranges from ``starts`` up to ``ends``, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def best_documents(lists: list[Postings], k: int, leave_out: int = -1) -> list[tuple[float, int]]:
-    """(score, document) of the ``k`` best by summed scores; of equal ones the lowest documents.
+class Shard:
+    """An index of documents by term, and of terms by document, that answers many queries.
 
-    Every document's score is summed in the order of ``lists``, so equal texts get equal
-    scores in all shards. Lists with high scores should come first.
+    A first sum finds what could be among the best. Words that many of the documents hold are
+    added for ``QUERY_ROWS`` queries at once by a matrix product, the others from their lists.
+    Only documents close enough to the best are then summed exactly, term by term in the order
+    of the terms' numbers, so equal texts get equal scores in all shards.
     """
-    size = max((int(one.docs[-1]) for one in lists), default=-1) + 1
-    total = np.zeros(size)
-    if 0 <= leave_out < size:
-        total[leave_out] = -np.inf
-    rest = np.append(np.cumsum([one.high for one in reversed(lists)])[::-1], 0.0) * SLACK
-    floor, added, n = 0.0, 0, 0
-    while n < len(lists) and rest[n] >= floor:
-        total[lists[n].docs] += lists[n].scores
-        added += len(lists[n].docs)
-        n += 1
-        if added > 2 * size or n == len(lists):
-            floor, added = _floor(total, k), 0
-    found = np.flatnonzero((total > 0) & (total + rest[n] >= floor))
-    score = total[found]
-    for i in range(n, len(lists)):
-        if (i - n) % 8 == 0:
-            floor = max(floor, _floor(score, k))
-            keep = score + rest[i] >= floor
-            found, score = found[keep], score[keep]
-        docs = lists[i].docs
-        at = np.minimum(np.searchsorted(docs, found), len(docs) - 1)
-        score += np.where(docs[at] == found, lists[i].scores[at], 0.0)
-    best = np.lexsort((found, -score))[:k]
-    return list(zip(score[best].tolist(), found[best].tolist()))
+
+    def __init__(self, term: np.ndarray, doc: np.ndarray, score: np.ndarray, n_terms: int, n_docs: int):
+        order = np.lexsort((doc, term))
+        self.docs, self.scores, self.n_docs = doc[order].astype(np.intp), score[order], n_docs
+        held = np.bincount(term, minlength=n_terms)
+        self.term_at = np.append(0, np.cumsum(held))
+        often = np.flatnonzero(held * OFTEN > n_docs)
+        often = often[np.argsort(-held[often], kind="stable")][:MATRIX_TERMS]
+        self.column = np.full(n_terms, -1, np.int32)
+        self.column[often] = np.arange(len(often))
+        self.common = np.zeros((len(often), n_docs), np.float32)
+        for row, t in enumerate(often.tolist()):
+            a, b = self.term_at[t], self.term_at[t + 1]
+            self.common[row, self.docs[a:b]] = self.scores[a:b]
+        order = np.lexsort((term, doc))
+        self.own_terms, self.own_scores = term[order], score[order]
+        self.doc_at = np.append(0, np.cumsum(np.bincount(doc, minlength=n_docs)))
+        self.asked = np.zeros(n_terms, bool)
+
+    def search(self, queries: list[np.ndarray], leave_out: list[int], k: int, floors: np.ndarray):
+        """For each query, given by its terms, the ``k`` best documents and their scores; of equal
+        ones the lowest. Documents below the query's floor may be missing; floors are raised to
+        the ``k``-th best score found."""
+        for first in range(0, len(queries), QUERY_ROWS):
+            some = queries[first : first + QUERY_ROWS]
+            picked = np.zeros((len(some), len(self.common)), np.float32)
+            for row, terms in enumerate(some):
+                column = self.column[terms]
+                picked[row, column[column >= 0]] = 1
+            rough = picked @ self.common
+            for row, terms in enumerate(some):
+                at = first + row
+                docs, scores = self._best(rough[row], terms, leave_out[at], k, float(floors[at]))
+                if len(docs) == k:
+                    floors[at] = max(floors[at], scores[-1])
+                yield docs, scores
+
+    def _best(self, rough: np.ndarray, terms: np.ndarray, leave_out: int, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        rare = terms[self.column[terms] < 0]
+        at = _spans(self.term_at[rare], self.term_at[rare + 1])
+        if len(at):
+            rough += np.bincount(self.docs[at], self.scores[at], self.n_docs)
+        if leave_out >= 0:
+            rough[leave_out] = 0
+        found = np.flatnonzero(rough >= floor * ROUGH if floor > 0 else rough > 0)
+        if len(found) > k:
+            near = rough[found]
+            found = found[near >= np.partition(near, len(near) - k)[len(near) - k] * ROUGH]
+        starts, ends = self.doc_at[found], self.doc_at[found + 1]
+        at, of = _spans(starts, ends), np.repeat(np.arange(len(found)), ends - starts)
+        self.asked[terms] = True
+        use = self.asked[self.own_terms[at]]
+        self.asked[terms] = False
+        score = np.bincount(of[use], self.own_scores[at[use]], len(found))
+        best = np.lexsort((found, -score))[:k]
+        return found[best], score[best]
+
+
+def best_documents(lists: list[Postings], k: int, leave_out: int = -1) -> list[tuple[float, int]]:
+    """(score, document) of the ``k`` best by summed scores; of equal ones the lowest documents."""
+    docs, scores = (np.concatenate([one[i] for one in lists]) for i in range(2))
+    size = max(int(docs.max()), leave_out) + 1
+    shard = Shard(np.repeat(np.arange(len(lists)), [len(one.docs) for one in lists]), docs, scores, len(lists), size)
+    ((found, score),) = shard.search([np.arange(len(lists))], [leave_out], k, np.zeros(1))
+    return list(zip(score.tolist(), found.tolist()))
 
 
 def term_counts(reader: WordReader, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -197,17 +242,18 @@ def _search_block(rows: DataFrame, queries: list[tuple[int, np.ndarray]], total:
     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for _, t in queries)]))
     held = documents_holding(rows, known) if len(known) else np.zeros(0, np.int64)
     weight = np.log1p((total - held + 0.5) / (held + 0.5))
+    number = np.empty(len(known), np.int32)  # terms are numbered from the rarest on
+    number[np.argsort(-weight, kind="stable")] = np.arange(len(known))
     asked = []
     for query, own in queries:
         at = np.searchsorted(known, own)
-        at = at[held[at] > 1]
-        asked.append((query, at[np.argsort(-weight[at], kind="stable")][:terms].astype(np.int32)))
-    plan = rows.sparkSession.sparkContext.broadcast((known, weight, asked))
+        asked.append((query, np.sort(number[at[held[at] > 1]])[:terms]))
+    plan = rows.sparkSession.sparkContext.broadcast((known, weight, number, asked))
 
     def search(batches):
         reader = WordReader(NOT_WORD)
-        terms, weights, asked = plan.value
-        ids, parts, rows_, held = [], [], 0, 0
+        terms, weights, number, asked = plan.value
+        ids, parts, rows_, held, floors = [], [], 0, 0, np.zeros(len(asked))
         for batch in batches:
             texts = as_text_array(batch.column(1))
             for a, b in text_groups(texts, GROUP_BYTES):
@@ -215,44 +261,32 @@ def _search_block(rows: DataFrame, queries: list[tuple[int, np.ndarray]], total:
                 if len(terms):
                     at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
                     use = terms[at] == words
-                    at, text, times = at[use].astype(np.int32), text[use], times[use]
+                    at, text, times = at[use], text[use], times[use]
                     score = weights[at] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[text] / mean))
-                    parts.append((at, (text + rows_).astype(np.int32), score))
+                    parts.append((number[at], (text + rows_).astype(np.int32), score))
                     held += len(at)
                 ids.append(batch.column(0)[a:b].to_numpy())
                 rows_ += b - a
                 if rows_ >= SHARD_ROWS or held >= SHARD_POSTINGS:
-                    yield answer(ids, parts, asked, len(terms))
+                    yield answer(ids, parts, asked, len(terms), floors)
                     ids, parts, rows_, held = [], [], 0, 0
         if rows_:
-            yield answer(ids, parts, asked, len(terms))
+            yield answer(ids, parts, asked, len(terms), floors)
 
-    def answer(ids, parts, asked, n_terms):
+    def answer(ids, parts, asked, n_terms, floors):
         ids = np.concatenate(ids)
         order = np.argsort(ids, kind="stable")
         place = np.empty(len(ids), np.int32)
         place[order] = np.arange(len(ids))
         ids = ids[order]
         term, doc, score = (np.concatenate([p[i] for p in parts]) for i in range(3)) if parts else (np.zeros(0, np.int64),) * 3
-        doc = place[doc]
-        order = np.lexsort((doc, term))
-        term, doc, score = term[order], doc[order], score[order]
-        cuts = np.flatnonzero(np.diff(term, prepend=-1))
-        high = np.maximum.reduceat(score, cuts) if len(cuts) else score
-        ends = np.append(cuts[1:], len(term))
-        list_of = np.full(n_terms, -1, np.int32)
-        list_of[term[cuts]] = np.arange(len(cuts))
-        out = []
-        for query, own in asked:
-            at = list_of[own]
-            at = at[at >= 0]
-            if len(at):
-                present = [Postings(doc[a:b], score[a:b], h) for a, b, h in zip(cuts[at].tolist(), ends[at].tolist(), high[at].tolist())]
-                self_at = int(np.searchsorted(ids, query))
-                own_row = self_at if self_at < len(ids) and ids[self_at] == query else -1
-                out += [(query, int(ids[d]), s) for s, d in best_documents(present, k, own_row)]
-        columns = list(zip(*out)) or [[], [], []]
+        shard = Shard(term, place[doc], score, n_terms, len(ids))
+        queries = np.array([query for query, _ in asked], np.int64)
+        at = np.minimum(np.searchsorted(ids, queries), len(ids) - 1)
+        own_row = np.where(ids[at] == queries, at, -1)
+        found = list(shard.search([own for _, own in asked], own_row.tolist(), k, floors))
+        docs, scores = (np.concatenate([np.zeros(0, kind), *(f[i] for f in found)]) for i, kind in enumerate((np.int64, np.float64)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "found", "score"])
+            [pa.array(np.repeat(queries, [len(f[0]) for f in found])), pa.array(ids[docs]), pa.array(scores)], ["query_id", "found", "score"])
 
     return rows.select("id", "text").mapInArrow(search, "query_id long, found long, score double")

@@ -54,6 +54,26 @@ def test_pruned_search_equals_scoring_every_document():
         assert text_search.best_documents(lists, 10, left_out) == exact
 
 
+def test_many_queries_at_once_find_the_exact_best(monkeypatch):
+    rng = np.random.default_rng(3)
+    held = rng.random((60, 400)) < rng.choice([0.02, 0.1, 0.6], 60)[:, None]
+    held[:, 200:240] = held[:, :1]  # equal documents
+    score = np.where(held, rng.random((60, 1)), 0.0)
+    term, doc = np.nonzero(held)
+    queries = [np.flatnonzero(rng.random(60) < 0.4) for _ in range(50)]
+    monkeypatch.setattr(text_search, "QUERY_ROWS", 16)
+    shard = text_search.Shard(term, doc, score[term, doc], 60, 400)
+    floors = np.zeros(50)
+    for _ in range(2):  # again with the floors of the first time
+        for own, at, (docs, found) in zip(queries, range(50), shard.search(queries, list(range(50)), 10, floors)):
+            total = np.zeros(400)
+            for t in own:
+                total += score[t]
+            total[at] = 0
+            exact = [d for d in np.lexsort((np.arange(400), -total))[:10] if total[d] > 0]
+            assert docs.tolist() == exact and found.tolist() == total[exact].tolist()
+
+
 @pytest.mark.parametrize("options", [{}, {"terms": 200}])
 def test_text_search_scores_by_bm25(spark, options):
     # Texts made up for the test.
