@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import event_time_millis
+from cadence.operators.relational import equal_rows_together
 
 
 def duplicate_log_lines(log: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def duplicate_log_lines(log: DataFrame) -> DataFrame:
     Distinct rows are counted per file by grouping on the whole row with a multiplicity,
     so no file's rows need to sit in one task."""
     cols = log.columns
-    per_row = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = equal_rows_together(log).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.groupBy("log_file").agg(
         F.sum("_copies").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"),
     ).withColumn("repeated", F.col("lines") - F.col("distinct_lines"))

@@ -92,3 +92,21 @@ def test_scan_csv_typed(spark, scratch):
         f.write("a,b\n1,2.5\nx,3\n")
     rows = files.scan_csv_typed(spark, path, spark.createDataFrame([], "a int, b double").schema).collect()
     assert sorted((r["a"] is None, r["b"]) for r in rows) == [(False, 2.5), (True, 3.0)]
+
+
+def test_equal_rows_are_brought_together_before_they_are_grouped(spark):
+    from cadence.plans.audits import duplicate_log_lines
+    from cadence.schemas import LISTEN_LOG
+
+    log = spark.createDataFrame([], LISTEN_LOG)
+    for report in (duplicate_log_lines(log),):
+        plan = report._jdf.queryExecution().sparkPlan().toString()
+        first = plan.rindex("Aggregate")  # the lowest one in the plan
+        assert "Exchange" in plan[first:] or "Repartition" in plan[first:]
+
+
+def test_equal_rows_with_signed_zeros_count_once(spark):
+    from cadence.operators.relational import equal_rows_together
+
+    rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (1, float("nan")), (1, float("nan")), (None, None), (None, None)], "a int, b double")
+    assert equal_rows_together(rows).distinct().count() == 3
