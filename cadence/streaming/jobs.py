@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from cadence.functions.columns import (
     calendar_parts, epoch_nanos, event_time_millis, is_play, strict_decimal, strict_int,
 )
-from cadence.operators.relational import filter_known_users
+from cadence.operators.relational import equal_rows_together, filter_known_users
 from cadence.plans import serving, star
 from cadence.schemas import LISTEN_LOG
 from cadence.streaming import versions
@@ -96,7 +96,7 @@ def distinct_events_stream(
     noted = StructType.fromDDL("log_file string")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        sp, files, rows = batch.sparkSession, f"{sink}/_files", batch.distinct()
+        sp, files, rows = batch.sparkSession, f"{sink}/_files", equal_rows_together(batch).distinct()
         versions.write_version(batch.select("log_file").distinct(), files, batch_id)
         seen = versions.all_versions(sp, files, noted)
         now = seen.where(F.col("batch_id") == batch_id).select("log_file")
