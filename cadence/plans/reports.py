@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import event_time_millis, is_play, trimmed_int, truncate_toward_zero
-from cadence.operators.relational import filter_known_users, filter_plays, lookup_first_match, song_lookup
+from cadence.operators.relational import equal_rows_together, filter_known_users, filter_plays, lookup_first_match, song_lookup
 from cadence.plans.star import artists_distinct, artists_first, catalog_pairs, songs_distinct, songs_first
 
 
 def distinct_plays(log: DataFrame) -> DataFrame:
     """Song plays with exact duplicate log lines removed (all columns compared)."""
-    return filter_plays(log).distinct()
+    return equal_rows_together(filter_plays(log)).distinct()
 
 
 def known_user_plays(log: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def level_changes(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     per-bucket aggregate."""
     order = [F.col(c).asc_nulls_first() for c in ("ts", "sessionId", "itemInSession")]
     plays = (
-        filter_known_users(log.distinct(), "bigint")
+        filter_known_users(equal_rows_together(log).distinct(), "bigint")
         .select("user_id", "ts", "sessionId", "itemInSession", "level")
         .withColumn("_bucket", F.floor(F.col("ts") / F.lit(bucket_ms)))
     )
