@@ -62,7 +62,7 @@ def artist_play_counts(log: DataFrame) -> DataFrame:
 
 def session_summary(log: DataFrame) -> DataFrame:
     """One row per session: listener, events, plays, distinct songs and time span."""
-    rows = log.where(F.col("sessionId").isNotNull()).distinct()
+    rows = equal_rows_together(log.where(F.col("sessionId").isNotNull())).distinct()
     play = is_play()
     return rows.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min(trimmed_int("userId")).alias("user_id"),

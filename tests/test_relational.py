@@ -96,11 +96,11 @@ def test_scan_csv_typed(spark, scratch):
 
 def test_equal_rows_are_brought_together_before_they_are_grouped(spark):
     from cadence.plans.audits import duplicate_log_lines
-    from cadence.plans.reports import artist_play_counts, daily_active_listeners, plays_by_hour_and_level, top_songs
+    from cadence.plans.reports import artist_play_counts, daily_active_listeners, plays_by_hour_and_level, session_summary, top_songs
     from cadence.schemas import LISTEN_LOG
 
     log = spark.createDataFrame([], LISTEN_LOG)
-    for report in (duplicate_log_lines(log), artist_play_counts(log), daily_active_listeners(log), top_songs(log), plays_by_hour_and_level(log)):
+    for report in (duplicate_log_lines(log), artist_play_counts(log), daily_active_listeners(log), top_songs(log), plays_by_hour_and_level(log), session_summary(log)):
         plan = report._jdf.queryExecution().sparkPlan().toString()
         first = plan.rindex("Aggregate")  # the lowest one in the plan
         assert "Exchange" in plan[first:] or "Repartition" in plan[first:]
