@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components
+from cadence.llm.samples import hand_back_memory
 from cadence.llm.shared_tables import sent_if_small, stored
 from cadence.llm.text_arrays import WordReader, as_text_array, mix, text_groups
 
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 COUNT_BITS = 20
 COUNT_SLICES = 64
 TILE_ROWS = 500
@@ -185,6 +186,7 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], pa.array(np.diff(bounds)), pa.array(set_ids(values, bounds)), pa.array(marks, pa.binary())],
                     ["id", "n", "set_id", "mark"])
+        hand_back_memory()
 
     return docs.mapInArrow(run, "id long, n long, set_id long, mark binary")
 
@@ -204,6 +206,8 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
                 values, _ = shingle_sets(reader, texts[a:b], width)
                 table += np.bincount((values >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(table))
         yield packed({k: table[k * per_slice : (k + 1) * per_slice] for k in range(COUNT_SLICES)})
+        del table
+        hand_back_memory()
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
@@ -251,6 +255,7 @@ def leading_shingles(docs: DataFrame, width: int, percent: int, counts: np.ndarr
                         [pa.array(np.concatenate(parts).view(np.int64)),
                          pa.array(np.repeat(sizes[at], taken)), pa.array(np.repeat(ids[at], taken))],
                         ["key", "n", "set_id"])
+        hand_back_memory()
 
     return docs.select("text").mapInArrow(run, "key long, n long, set_id long")
 
@@ -306,6 +311,7 @@ def meetings(leading: DataFrame, percent: int) -> DataFrame:
             if len(rows):
                 rows = np.unique(rows, axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(rows[:, i].copy()) for i in range(4)], ["kind", "a", "b", "band"])
+        hand_back_memory()
 
     ordered = leading.repartition("key").sortWithinPartitions("key", "n", "set_id")
     return ordered.mapInArrow(run, "kind long, a long, b long, band long").distinct()
@@ -368,6 +374,8 @@ def compare_tiles(docs: DataFrame, members: DataFrame, width: int, percent: int)
             at = np.flatnonzero(right[a:b]) + a
             at = at[np.unique(set_id[at], return_index=True)[1]]
             links += tile_links(ids[at], groups[at], [sets[i] for i in at.tolist()], percent)
+        del texts, sets, own
+        hand_back_memory()
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     return docs.join(wanted, "id").groupBy("task").applyInArrow(run, "a long, b long")

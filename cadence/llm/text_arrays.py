@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 ASCII_SPACES = (9, 10, 11, 12, 13, 32)

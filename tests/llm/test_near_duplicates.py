@@ -2,9 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
-from cadence.llm.jaccard_join import near_duplicates
+import pyarrow as pa
+
+from cadence.llm.jaccard_join import GROUP_BYTES, near_duplicates, shingle_sets
+from cadence.llm.text_arrays import WordReader, text_groups
 
 
 def brute_force(rows, percent=80, width=5):
@@ -57,3 +61,16 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shingling_a_batch_needs_little_memory():
+    texts = pa.array([" ".join(f"w{i}x{k}" for k in range(600)) for i in range(1000)])
+    reader = WordReader()
+    tracemalloc.start()
+    try:
+        for a, b in text_groups(texts, GROUP_BYTES):
+            shingle_sets(reader, texts[a:b], 5)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 5 * texts.nbytes
