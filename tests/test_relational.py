@@ -111,3 +111,11 @@ def test_equal_rows_with_signed_zeros_count_once(spark):
 
     rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (1, float("nan")), (1, float("nan")), (None, None), (None, None)], "a int, b double")
     assert equal_rows_together(rows).distinct().count() == 3
+
+
+def test_partitions_of_equal_rows_grow_in_number_with_the_data(spark):
+    from cadence.operators.relational import equal_rows_together
+
+    small, large = (equal_rows_together(spark.range(0, 1000, 1, splits)) for splits in (2, 20))
+    assert large.rdd.getNumPartitions() == 10 * small.rdd.getNumPartitions()
+    assert large.distinct().count() == 1000
