@@ -28,3 +28,8 @@ def test_a_folder_larger_than_a_batch_is_one_file(spark, scratch):
     sinks.write_partitioned(rows, f"{scratch}/one", ["year"], spread="hash")
     assert len(os.listdir(f"{scratch}/one/year=1")) == 1
     assert spark.read.parquet(f"{scratch}/one").distinct().count() == 25_000
+
+
+def test_a_single_row_is_written(spark, scratch):
+    sinks.write_partitioned(spark.createDataFrame([("t", 1)], "title string, year int"), f"{scratch}/row", ["year"], spread="hash")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/row").collect()] == [("t", 1)]
