@@ -6,6 +6,8 @@ are the same whatever the order of arrival, the size of the batches or the numbe
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,21 +29,14 @@ def _latest(rows: DataFrame, lookup: serving.Lookup) -> DataFrame:
     return picked.select(*lookup.keys, "_row.*")
 
 
-def _now(spark: SparkSession, root: str, lookup: serving.Lookup, upto: int | None = None) -> DataFrame:
-    """The newest base with the batches stored since, up to batch ``upto``. A base of that batch
-    itself is left out, because a replay writes it anew."""
-    rows = versions.since_base(spark, root, _schema(lookup), upto)
-    return _latest(rows, lookup)
-
-
 def lookup_tables_stream(
     spark: SparkSession, rows: DataFrame, root: str, checkpoint: str, once: bool = True, compact_every: int = 8
 ) -> StreamingQuery:
     """Merge each batch of CSV event rows into the three lookup tables under ``root``.
 
-    A batch stores its own latest row per key; every ``compact_every`` batches these are merged
-    into a new base, after which older ones are removed. Restarts go on from ``checkpoint``, and
-    a batch that runs again replaces what it stored."""
+    A batch stores its own latest row per key; every ``compact_every`` batches the latest ones
+    are merged, in tiers, so that the whole tables are seldom written anew. Restarts go on from
+    ``checkpoint``, and a batch that runs again replaces what it stored."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
@@ -49,9 +44,8 @@ def lookup_tables_stream(
         for name, lookup in serving.LOOKUPS.items():
             table = f"{root}/{name}"
             versions.write_version(_latest(serving.usable_rows(extract, name), lookup), f"{table}/runs", batch_id)
-            if (batch_id + 1) % compact_every == 0:
-                versions.write_version(_now(batch.sparkSession, table, lookup, batch_id), f"{table}/bases", batch_id)
-                versions.expire(batch.sparkSession, table, batch_id)
+            versions.merge_tiers(
+                batch.sparkSession, table, _schema(lookup), partial(_latest, lookup=lookup), batch_id, compact_every)
         extract.unpersist()
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -65,6 +59,6 @@ def lookup_tables_stream(
 def read_lookup_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables as of the last batch, by name."""
     return {
-        name: _now(spark, f"{root}/{name}", lookup).select(*lookup.keys, *lookup.values)
+        name: _latest(versions.tiers(spark, f"{root}/{name}", _schema(lookup)), lookup).select(*lookup.keys, *lookup.values)
         for name, lookup in serving.LOOKUPS.items()
     }

@@ -8,6 +8,7 @@ overwrites its own version, so replays are harmless; readers take the newest ver
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,3 +85,52 @@ def expire(spark: SparkSession, root: str, batch_id: int) -> None:
     for i in _ids(spark, f"{root}/runs", schema):
         if i <= older[-1]:
             remove_written(spark, f"{root}/runs/batch_id={i}")
+
+
+# Tables in tiers: a merge takes in the latest batches only, and now and then the merged ones
+# before it. A row is thus written anew a few times (the logarithm of the number of batches).
+# Merging must not mind rows that it meets twice, as picking the latest row per key does not.
+
+
+def _merged_by(batch_id: int, every: int) -> int:
+    """The batch before the first one that the merge after batch ``batch_id`` takes in."""
+    if every == 1:
+        return -1
+    span = every
+    while (batch_id + 1) % (span * every) == 0:
+        span *= every
+    return batch_id - span
+
+
+def tiers(spark: SparkSession, root: str, schema: T.StructType, after: int = -1, upto: int | None = None) -> DataFrame:
+    """All stored rows, some of them perhaps twice, or only those stored after batch ``after``
+    for a merge after batch ``upto``, which a replay of that batch writes anew."""
+    rows = spark.createDataFrame([], schema)
+    for kind, last in (("bases", None if upto is None else upto - 1), ("runs", upto)):
+        stored = all_versions(spark, f"{root}/{kind}", schema)
+        if stored is not None:
+            wanted = F.col("batch_id") > after
+            rows = rows.unionByName(stored.where(wanted if last is None else wanted & (F.col("batch_id") <= last)).select(*schema.names))
+    return rows
+
+
+# What the last merge of a table took in: its batch, and the folders.
+_taken_in: dict[str, tuple[int, list[str]]] = {}
+
+
+def merge_tiers(spark: SparkSession, root: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], batch_id: int, every: int) -> None:
+    """After each ``every`` batches, store what ``merge`` makes of the latest ones in their place.
+
+    What a merge took in stays until the next one, for a replay of its batch and for readers
+    that began before it ended. Only folders that this process wrote are removed."""
+    if (batch_id + 1) % every:
+        return
+    merged_at, folders = _taken_in.get(root, (batch_id, []))
+    if merged_at < batch_id:
+        for folder in folders:
+            remove_written(spark, folder)
+    after = _merged_by(batch_id, every)
+    taken = [f"{root}/{kind}/batch_id={i}" for kind, end in (("bases", batch_id - 1), ("runs", batch_id))
+             for i in _ids(spark, f"{root}/{kind}", T.StructType([])) if after < i <= end]
+    write_version(merge(tiers(spark, root, schema, after, batch_id)), f"{root}/bases", batch_id)
+    _taken_in[root] = batch_id, taken

@@ -84,3 +84,15 @@ def test_stream_in_any_order_and_after_a_replay(spark, scratch, order):
         os.remove(f"{scratch}/ck/commits/{f}")
     run()
     assert _rows(read_lookup_tables(spark, f"{scratch}/out")) == _expected()
+
+
+def test_stream_seldom_writes_whole_tables(spark, scratch):
+    batches = 6
+    for n in range(batches):  # each file brings one new song
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        with open(f"{scratch}/in/2018-11-{n + 1:02}.csv", "w", encoding="utf-8", newline="") as f:
+            csv.writer(f, lineterminator="\n").writerows([CSV_FIELDS, _row(1, n, 7, f"song {n}")])
+    lookup_tables_stream(spark, csv_stream(spark, f"{scratch}/in", "csv", max_files=1), f"{scratch}/out", f"{scratch}/ck", compact_every=2)
+    assert spark.read.parquet(f"{scratch}/out/songs_played/bases/batch_id=5").count() == 2  # not all six
+    songs = read_lookup_tables(spark, f"{scratch}/out")["songs_played"]
+    assert sorted(r["song"] for r in songs.collect()) == [f"song {n}" for n in range(batches)]
