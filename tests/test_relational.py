@@ -117,5 +117,6 @@ def test_partitions_of_equal_rows_grow_in_number_with_the_data(spark):
     from cadence.operators.relational import equal_rows_together
 
     small, large = (equal_rows_together(spark.range(0, 1000, 1, splits)) for splits in (2, 20))
-    assert large.rdd.getNumPartitions() == 10 * small.rdd.getNumPartitions()
+    # Above 200 partitions, a task holds its whole split in memory to sort it.
+    assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (32, 200)
     assert large.distinct().count() == 1000
