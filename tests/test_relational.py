@@ -120,3 +120,14 @@ def test_partitions_of_equal_rows_grow_in_number_with_the_data(spark):
     # Above 200 partitions, a task holds its whole split in memory to sort it.
     assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (32, 200)
     assert large.distinct().count() == 1000
+
+
+def test_plays_by_hour_of_a_log_in_many_splits_are_written_unsorted(spark):
+    import re
+
+    from cadence.plans.reports import plays_by_hour_and_level
+    from cadence.schemas import LISTEN_LOG
+
+    log = spark.range(0, 20, 1, 20).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in LISTEN_LOG])
+    plan = plays_by_hour_and_level(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert max(int(n) for n in re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan)) == 200
