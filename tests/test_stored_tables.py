@@ -76,6 +76,30 @@ def test_a_late_catalog_repairs_the_fact_once(spark, scratch):
     assert Counter(map(tuple, spark.table(f"{namespace}.songplays").collect())) == after
 
 
+def test_a_repair_reads_the_log_twice_and_keeps_repeats_and_plays_without_session(spark, scratch):
+    unnumbered = [("NextSong", 1541289600250, "1", None, 0, "free", "Dusk", "Ash", 240.25)] * 3
+    unnumbered += [("NextSong", 1541289600250, "1", None, 1, "free", "Dawn", "Ash", 200.25)] * 2
+    records, log, namespace = fixtures.catalog(spark), fixtures.log(spark, [*fixtures.EVENTS, *unnumbered]), _name("repair")
+    early = F.col("song_file") < "song_data/C"
+    jobs.run_refresh(spark, records.where(early), log, namespace, scratch)
+    before = Counter(map(tuple, spark.table(f"{namespace}.songplays").collect()))
+    after = Counter(map(tuple, star.fact_refresh(log, records).collect()))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    changes = apply_late_catalog(
+        spark, f"{namespace}.songplays", log.mapInArrow(counted, log.schema), records.where(early), records.where(~early))
+    assert rows_read.value == 2 * log.count()
+    got = Counter(map(tuple, changes.collect()))
+    assert got == Counter({("added", *k): n for k, n in (after - before).items()} | {("removed", *k): n for k, n in (before - after).items()})
+    assert max(got.values()) == 3
+    assert Counter(map(tuple, spark.table(f"{namespace}.songplays").collect())) == after
+
+
 def test_damaged_lines_are_set_aside(spark, scratch):
     good = ['{"song":"two\\nlines \\"é\\"","ts":5}', ' {"ts":null,"length":1.5,"other":[{}]} ', "{}"]
     bad = {'{"song":"a"': "not_json", '{"ts":1}{"ts":1}': "not_json", '{"ts":1},{"ts":2}': "not_json", '{"ts":1}],[{"ts":2}': "not_json",
