listener_recommendations: pairs of songs are counted by more and smaller tasks

Symptom: tasks that make pairs of songs ran out of memory and spilled; related_songs uses the same step.
Evidence: at ten times sf0.1 four tasks made 13 million pairs from 8 MB of blocks, since the planner chose their number by the size of the blocks; with 6 cores and a 2 GB heap they spilled 106 MB to disk. With 3 executors nothing spilled at this size, but the largest task took 558 MB.
Fix: the number of these tasks follows the number of pairs; blocks of songs are made once instead of once for each side of their join, and pairs are summed up once instead of once for each direction.
Effect: at 1 GB of input CPU 1494 -> 1293 s, shuffle 5.92 -> 6.47 GB, spill 1.12 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 847 -> 570 MB; at 6 GB of input CPU 7645 -> 6189 s, shuffle 36.26 -> 39.65 GB, spill 13.72 -> 5.42 GB, read 3.84 -> 3.84 GB, longest task 127 -> 64 s, peak JVM execution memory of a task 1879 -> 1711 MB.

@@ -6,6 +6,8 @@ in name order; names come back only for the few songs that are reported.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from cadence.session import shared_root
 
 MOST_RELATED = 10
 LEAST_SESSIONS = 2
+# A task that counts pairs keeps nearly all of them in memory, about 100 bytes each.
+PAIRS_OF_A_TASK = 500_000
 
 
 def number_songs(plays: DataFrame) -> DataFrame:
@@ -34,14 +38,18 @@ def together(heard: DataFrame, block: int = 200) -> DataFrame:
 
     A song of a single session shares no two with any other, so it makes no pairs. A session is
     cut into blocks of about ``block`` songs and each pair of blocks is a row of its own, so the
-    pairs of a very long session are made by many tasks."""
+    pairs of a very long session are made by many tasks. The number of tasks follows the number
+    of pairs: the planner would choose it by the size of the blocks, which is small."""
+    shared_root(heard.sparkSession)
     often = heard.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= LEAST_SESSIONS).select("id")
     heard = heard.join(often, "id")
     sizes = heard.groupBy("session").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     dealt = heard.join(sizes, "session").withColumn("at", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    blocks = dealt.groupBy("session", "blocks", "at").agg(F.collect_list("id").alias("ids"))
+    blocks = dealt.groupBy("session", "blocks", "at").agg(F.collect_list("id").alias("ids")).checkpoint()
+    made = blocks.agg(F.sum(F.pow(F.size("ids"), F.lit(2)) * F.col("blocks") / 2)).first()[0] or 0
     left = blocks.select("session", F.col("at").alias("first"), F.col("ids").alias("some"), F.explode(F.expr("sequence(at, blocks - 1)")).alias("at"))
     pairs = left.join(blocks.select("session", "at", "ids"), ["session", "at"])
+    pairs = pairs.repartition(ceil(made / PAIRS_OF_A_TASK) or 1, "session", "first", "at")
     pairs = pairs.select(F.col("first") == F.col("at"), F.explode("some").alias("a"), "ids").toDF("same", "a", "ids")
     pairs = pairs.select("same", "a", F.explode("ids").alias("b")).where("a < b or (a > b and not same)")
     counts = pairs.groupBy(F.least("a", "b").alias("id"), F.greatest("a", "b").alias("other")).agg(F.count(F.lit(1)).alias("sessions"))
@@ -57,7 +65,7 @@ def _first(rows: DataFrame, key: str, score: str, tie: str) -> DataFrame:
 def _related_ids(plays: DataFrame, songs: DataFrame) -> DataFrame:
     heard = plays.where("sessionId is not null").select(F.col("sessionId").alias("session"), "song", "artist").distinct()
     pairs = together(heard.join(songs, ["song", "artist"]).select("session", "id"))
-    both = pairs.unionByName(pairs.select(F.col("other").alias("id"), F.col("id").alias("other"), "sessions"))
+    both = pairs.select(F.stack(F.lit(2), "id", "other", "other", "id").alias("id", "other"), "sessions")
     return _first(both, "id", "sessions", "other")
 
 

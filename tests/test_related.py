@@ -1,9 +1,11 @@
 """Related songs in very long sessions, and catalog names found by their pieces, on made-up rows."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
+from cadence.plans import related
 from cadence.plans.related import together
 from cadence.plans.suggestions import catalog_name_suggestions
 
@@ -17,6 +19,17 @@ def test_long_sessions_are_cut_but_lose_no_pair(spark):
     assert {tuple(r) for r in together(heard.where("session is not null"), block=60).collect()} == expected
 
 
+def test_tasks_that_make_pairs_grow_in_number_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS_OF_A_TASK", 1000, raising=False)
+
+    def tasks(sessions, songs):
+        heard = spark.range(sessions * songs).selectExpr(f"id div {songs} as session", f"id % {songs} as id")
+        plan = together(heard)._jdf.queryExecution().optimizedPlan().toString()
+        return max(map(int, re.findall(r"RepartitionByExpression \[session.*\], (\d+)", plan)), default=0)
+
+    assert [tasks(0, 1), tasks(10, 20), tasks(10, 60), tasks(30, 60)] == [1, 2, 18, 54]  # of 60 songs, 1,800 pairs
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
