@@ -34,18 +34,16 @@ def lookup_tables_stream(
 ) -> StreamingQuery:
     """Merge each batch of CSV event rows into the three lookup tables under ``root``.
 
-    A batch stores its own latest row per key; every ``compact_every`` batches the latest ones
-    are merged, in tiers, so that the whole tables are seldom written anew. Restarts go on from
-    ``checkpoint``, and a batch that runs again replaces what it stored."""
+    A batch stores its own latest row per key; each ``compact_every``-th batch is merged with the
+    latest ones before it, in tiers, so that the whole tables are seldom written anew. Restarts go
+    on from ``checkpoint``, and a batch that runs again replaces what it stored."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
         extract = serving.event_extract(numbered, keep_position=True).persist()
         for name, lookup in serving.LOOKUPS.items():
-            table = f"{root}/{name}"
-            versions.write_version(_latest(serving.usable_rows(extract, name), lookup), f"{table}/runs", batch_id)
             versions.merge_tiers(
-                batch.sparkSession, table, _schema(lookup), partial(_latest, lookup=lookup), batch_id, compact_every)
+                serving.usable_rows(extract, name), f"{root}/{name}", _schema(lookup), partial(_latest, lookup=lookup), batch_id, compact_every)
         extract.unpersist()
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -58,7 +56,10 @@ def lookup_tables_stream(
 
 def read_lookup_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables as of the last batch, by name."""
-    return {
-        name: _latest(versions.tiers(spark, f"{root}/{name}", _schema(lookup)), lookup).select(*lookup.keys, *lookup.values)
-        for name, lookup in serving.LOOKUPS.items()
-    }
+    tables = {}
+    for name, lookup in serving.LOOKUPS.items():
+        # Stored batches seldom share a key, so rows are brought together before they are sorted for
+        # grouping; sorting them where they are read as well would not make them fewer.
+        stored = versions.tiers(spark, f"{root}/{name}", _schema(lookup)).repartition(*lookup.keys)
+        tables[name] = _latest(stored, lookup).select(*lookup.keys, *lookup.values)
+    return tables

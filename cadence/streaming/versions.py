@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,26 +106,29 @@ def _merged_by(batch_id: int, every: int) -> int:
 def tiers(spark: SparkSession, root: str, schema: T.StructType, after: int = -1, upto: int | None = None) -> DataFrame:
     """All stored rows, some of them perhaps twice, or only those stored after batch ``after``
     for a merge after batch ``upto``, which a replay of that batch writes anew."""
-    rows = spark.createDataFrame([], schema)
+    parts = []
     for kind, last in (("bases", None if upto is None else upto - 1), ("runs", upto)):
         stored = all_versions(spark, f"{root}/{kind}", schema)
         if stored is not None:
             wanted = F.col("batch_id") > after
-            rows = rows.unionByName(stored.where(wanted if last is None else wanted & (F.col("batch_id") <= last)).select(*schema.names))
-    return rows
+            parts.append(stored.where(wanted if last is None else wanted & (F.col("batch_id") <= last)).select(*schema.names))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 # What the last merge of a table took in: its batch, and the folders.
 _taken_in: dict[str, tuple[int, list[str]]] = {}
 
 
-def merge_tiers(spark: SparkSession, root: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], batch_id: int, every: int) -> None:
-    """After each ``every`` batches, store what ``merge`` makes of the latest ones in their place.
+def merge_tiers(rows: DataFrame, root: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], batch_id: int, every: int) -> None:
+    """Store what ``merge`` makes of a batch's ``rows``. Each ``every``-th batch is merged with the
+    latest ones before it and stored in their place, so its rows are written and shuffled once.
 
     What a merge took in stays until the next one, for a replay of its batch and for readers
     that began before it ended. Only folders that this process wrote are removed."""
     if (batch_id + 1) % every:
+        write_version(merge(rows), f"{root}/runs", batch_id)
         return
+    spark = rows.sparkSession
     merged_at, folders = _taken_in.get(root, (batch_id, []))
     if merged_at < batch_id:
         for folder in folders:
@@ -132,5 +136,6 @@ def merge_tiers(spark: SparkSession, root: str, schema: T.StructType, merge: Cal
     after = _merged_by(batch_id, every)
     taken = [f"{root}/{kind}/batch_id={i}" for kind, end in (("bases", batch_id - 1), ("runs", batch_id))
              for i in _ids(spark, f"{root}/{kind}", T.StructType([])) if after < i <= end]
-    write_version(merge(tiers(spark, root, schema, after, batch_id)), f"{root}/bases", batch_id)
+    earlier = tiers(spark, root, schema, after, batch_id)
+    write_version(merge(earlier.unionByName(rows.select(*schema.names))), f"{root}/bases", batch_id)
     _taken_in[root] = batch_id, taken

@@ -94,5 +94,6 @@ def test_stream_seldom_writes_whole_tables(spark, scratch):
             csv.writer(f, lineterminator="\n").writerows([CSV_FIELDS, _row(1, n, 7, f"song {n}")])
     lookup_tables_stream(spark, csv_stream(spark, f"{scratch}/in", "csv", max_files=1), f"{scratch}/out", f"{scratch}/ck", compact_every=2)
     assert spark.read.parquet(f"{scratch}/out/songs_played/bases/batch_id=5").count() == 2  # not all six
+    assert os.listdir(f"{scratch}/out/songs_played/runs") == ["batch_id=4"]  # a batch that is merged is stored only once
     songs = read_lookup_tables(spark, f"{scratch}/out")["songs_played"]
     assert sorted(r["song"] for r in songs.collect()) == [f"song {n}" for n in range(batches)]
